@@ -1,5 +1,6 @@
 """Latent-factor models of user and item ratings, trained, measured and served on Spark."""
 
+from tastegrid.kernels.sgd import DivergenceError
 from tastegrid.model import FactorModel
 from tastegrid.operators.evaluation import rmse
 from tastegrid.operators.ratings import as_ratings, split_ratings, usable_ratings
@@ -8,7 +9,6 @@ from tastegrid.sources.model_store import InvalidModelError, load_model, save_mo
 from tastegrid.sources.rating_text import read_ratings
 from tastegrid.training.application import train_and_evaluate
 from tastegrid.training.fit import Fit, fit
-from tastegrid.training.passes import DivergenceError
 from tastegrid.training.settings import SgdSettings
 
 __all__ = [

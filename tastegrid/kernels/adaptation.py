@@ -5,7 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.batches import Batches, columns, run_bounds, to_matrix, to_vectors
+from tastegrid.kernels.batches import (
+    Batches,
+    columns,
+    run_bounds,
+    to_matrix,
+    to_vectors,
+    with_columns,
+)
 
 
 def adapt_users(step: float, penalty: float, rows: Batches) -> Batches:
@@ -38,6 +45,6 @@ def _fold(step: float, penalty: float, batch: pa.RecordBatch) -> pa.RecordBatch:
         features[active] = user + 2 * step * (residual[:, None] * item - shrink[:, None] * user)
         turn += 1
 
-    changed = {"n_updates": n_updates[states] + lasts - states, "features": to_vectors(features[states])}
-    final = batch.take(lasts)
-    return pa.record_batch([changed.get(name, final[name]) for name in batch.schema.names], batch.schema)
+    total = n_updates[states] + lasts - states
+    folded = with_columns(batch.take(lasts), n_updates=total, features=to_vectors(features[states]))
+    return folded.cast(batch.schema)

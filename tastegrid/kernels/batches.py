@@ -30,15 +30,28 @@ class IdIndex:
         return np.where(self._ids[at] == ids, self._rows[at], -1)
 
 
-def to_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """A writable double matrix with one row for each of some equally long vectors."""
-    return np.array(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
+def to_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
+    """A writable matrix of some equally long vectors, given as lists or as blobs of ``dtype``."""
+    if pa.types.is_list(vectors.type):
+        values = vectors.flatten()
+    else:
+        blobs = vectors.cast(pa.binary(len(vectors[0].as_py())))
+        width = blobs.type.byte_width
+        data = blobs.buffers()[1].slice(blobs.offset * width, len(blobs) * width)
+        values = np.frombuffer(data, dtype)
+    return np.array(values, dtype).reshape(len(vectors), -1)
+
+
+def to_blobs(matrix: np.ndarray) -> pa.BinaryArray:
+    """The raw bytes of each row of a matrix, which Spark copies rather than converts."""
+    kind, data = pa.binary(matrix[0].nbytes), pa.py_buffer(matrix.ravel())
+    return pa.Array.from_buffers(kind, len(matrix), [None, data]).cast(pa.binary())
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """One vector for each row of a matrix."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    """One list of doubles for each row of a matrix."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
 
 
 def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -46,6 +59,11 @@ def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def with_columns(batch: pa.RecordBatch, **changed: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """The batch with some of its columns replaced."""
+    return pa.record_batch({name: changed.get(name, batch[name]) for name in batch.schema.names})
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The position at which each run of equal keys starts, followed by the number of rows."""
     edge = np.ones(len(keys[0]) + 1, dtype=bool)
@@ -96,17 +114,17 @@ def whole_groups(batches: Batches, *keys: str) -> Batches:
         yield held
 
 
-def feed_units(work: UnitWork, batches: Batches) -> Batches:
+def feed_units(
+    work: UnitWork, resident_names: list[str], streamed_names: list[str], batches: Batches
+) -> Batches:
     """Call ``work`` for each unit with its resident rows and a stream of its other rows."""
     for _, pieces in groups(batches, "unit"):
         held, rest = [], []
         for piece in pieces:
-            n_resident = piece["streamed"].null_count
-            held.append(piece["resident"].slice(0, n_resident))
+            n_resident = piece["streamed"].false_count
+            held.append(piece.select(resident_names).slice(0, n_resident))
             if n_resident < piece.num_rows:
                 rest = chain([piece.slice(n_resident)], pieces)
                 break
-        resident = pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
-        if resident.num_rows:
-            streamed = (pa.RecordBatch.from_struct_array(piece["streamed"]) for piece in rest)
-            yield from work(resident, streamed)
+        if held[0].num_rows:
+            yield from work(pa.concat_batches(held), (part.select(streamed_names) for part in rest))

@@ -1,0 +1,97 @@
+"""Merging copies of a vector that were trained on different ratings at the same time.
+
+Adding up the copies' moves overshoots once each has gone much of the way to the same optimum, and
+averaging them wastes most of the work while none has. Along a direction in which one visit closes
+the share ``pull`` of the gap, ``n`` visits close about ``1 - exp(-pull * n)`` of it. The summed
+moves are scaled, direction by direction, to close as much as all the visits in sequence would have.
+
+An item is pulled along its users' vectors, so its directions and pulls are the eigenvectors and
+eigenvalues of their second moments. Only very busy users have copies, and these are averaged.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from tastegrid.kernels.batches import (
+    Batches,
+    columns,
+    groups,
+    run_bounds,
+    to_blobs,
+    to_matrix,
+    to_vectors,
+    whole_groups,
+    with_columns,
+)
+from tastegrid.kernels.sgd import Steps
+
+# One item's users differ from all users. Overrating its pulls only slows it; underrating is unsafe.
+PULL_MARGIN = 1.5
+PULL_FLOOR = 0.015
+
+
+def merge_copies(steps: Steps, keep_copies: bool, copies: Batches) -> Batches:
+    """Merge sorted copies. Where there are several, the first is the vector they started from.
+
+    With ``keep_copies`` every row comes back with the merged vector, to be trained further, and
+    otherwise only the first. Either way the first counts all their updates in ``n_before``.
+    """
+    moments = {}
+    for (variant, is_item), side in groups(copies, "variant", "is_item"):
+        for batch in whole_groups(side, "id"):
+            features = to_matrix(batch["features"], steps.dtype)
+            ids, n_updates, n_before, pace = columns(batch, "id", "n_updates", "n_before", "pace")
+            bounds = run_bounds(ids)
+            firsts, sizes = bounds[:-1], np.diff(bounds)
+            if not is_item and variant not in moments:
+                # Ids are hashed to tasks, so any batch of users is a fair sample of them.
+                sample = features[firsts].astype(np.float64)
+                moments[variant] = np.linalg.eigh(sample.T @ sample / len(sample))
+
+            pulls, directions = np.ones(features.shape[1]), np.eye(features.shape[1])
+            if is_item and variant in moments:
+                strengths, directions = moments[variant]
+                pulls = PULL_MARGIN * strengths + PULL_FLOOR * strengths.sum()
+                pulls = (steps.rates(pace[0], np.ones(1)) * pulls).clip(np.finfo(np.float32).tiny, 1)
+            merged = _merged(features, n_updates, sizes, pulls, directions)
+
+            n_before = n_before[firsts] + np.add.reduceat(n_updates, firsts)
+            yield _result(batch, firsts, sizes if keep_copies else None, merged, n_before)
+
+
+def _merged(
+    features: np.ndarray,
+    n_updates: np.ndarray,
+    sizes: np.ndarray,
+    pulls: np.ndarray,
+    directions: np.ndarray,
+) -> np.ndarray:
+    merged = features[np.cumsum(sizes) - sizes]
+    split = sizes > 1
+    if split.any():
+        rows = np.repeat(split, sizes)
+        features, n_updates, sizes = features[rows], n_updates[rows], sizes[split]
+        firsts = np.cumsum(sizes) - sizes
+        moves = np.add.reduceat(features - np.repeat(features[firsts], sizes, axis=0), firsts)
+        counts, count_of_row = np.unique(n_updates, return_inverse=True)
+        closed_apart = np.add.reduceat(np.expm1(-np.outer(counts, pulls))[count_of_row], firsts)
+        closed_in_turn = np.expm1(-np.outer(np.add.reduceat(n_updates, firsts), pulls))
+        gains = closed_in_turn / np.where(closed_apart < 0, closed_apart, 1)
+        merged[split] += (moves @ directions * gains) @ directions.T
+    return merged
+
+
+def _result(
+    batch: pa.RecordBatch,
+    firsts: np.ndarray,
+    sizes: np.ndarray | None,
+    merged: np.ndarray,
+    n_before: np.ndarray,
+) -> pa.RecordBatch:
+    if sizes is None:
+        batch, features = batch.take(firsts), to_vectors(merged)
+    else:
+        features, n_before = to_blobs(np.repeat(merged, sizes, axis=0)), np.repeat(n_before, sizes)
+    return with_columns(batch, features=features, n_before=n_before, n_updates=0 * n_before)

@@ -33,21 +33,27 @@ def apply_by_unit(
     Units are dealt to the tasks in turn. Hashing a few units would leave some tasks idle, and
     adaptive execution would merge partitions that are small in bytes but heavy in arithmetic.
     """
-    rows = _nest(resident, "resident").unionByName(
-        _nest(streamed, "streamed"), allowMissingColumns=True
+    kinds = dict(resident.dtypes + streamed.dtypes)
+    rows = resident.selectExpr("false AS streamed", *_padded(resident, kinds)).union(
+        streamed.selectExpr("true AS streamed", *_padded(streamed, kinds))
     )
     return (
         rows.repartitionById(tasks, F.expr(f"int(pmod(unit, {tasks}))"))
-        .sortWithinPartitions(
-            "unit", F.isnull("resident"), *[f"streamed.{column}" for column in order]
-        )
-        .mapInArrow(partial(feed_units, work), schema)
+        .sortWithinPartitions("unit", "streamed", *order)
+        .mapInArrow(partial(feed_units, work, resident.columns, streamed.columns), schema)
     )
 
 
-def _nest(frame: DataFrame, name: str) -> DataFrame:
-    fields = ", ".join(column for column in frame.columns if column != "unit")
-    return frame.selectExpr("bigint(unit) AS unit", f"struct({fields}) AS {name}")
+def _padded(side: DataFrame, kinds: dict[str, str]) -> list[str]:
+    """Every column, with a filler for those of the other side.
+
+    Arrays are left empty, since converting a run of null arrays to Arrow takes quadratic time.
+    """
+    fillers = {
+        name: f"cast({'array()' if kind.startswith('array') else 'null'} AS {kind}) AS {name}"
+        for name, kind in kinds.items()
+    }
+    return [name if name in side.columns else filler for name, filler in fillers.items()]
 
 
 def cores(spark: SparkSession) -> int:

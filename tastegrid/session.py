@@ -1,0 +1,22 @@
+"""The Spark session of the command line. Library functions work with any session."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# Streams remember every event id, which is more than a state store on the heap could hold.
+DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def get_session(name: str) -> SparkSession:
+    """The running or a new session, with :data:`DEFAULTS` for settings that the cluster leaves."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    for setting, value in DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

@@ -12,9 +12,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
     Pass ``spark.read`` for the files that are there, or ``spark.readStream`` to follow a folder.
     """
-    return reader.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text")
-    )
+    # Spark gives the name as in a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.text(path).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Vector values hardly ever repeat, so trying to build a dictionary of them only costs time.
+PLAIN_VECTORS = {"parquet.enable.dictionary#features.list.element": "false"}
+
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a table, replacing the one at ``path``, and return a scan of what was written."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    frame.write.options(**PLAIN_VECTORS).parquet(path, "overwrite", list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ time is assumed, and old versions are left for the owner's retention policy to r
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -57,14 +57,10 @@ class Versions:
         if not files.exists(self.spark, self._manifest(number)):
             files.publish_manifest(self.spark, self._manifest(number), {**facts, "folder": folder})
 
-    def publish_table(
-        self, number: int, table: DataFrame, check: Callable | None = None, **facts
-    ) -> None:
-        """Publish a version of one table, unless ``check`` raises on what was written."""
+    def publish_table(self, number: int, table: DataFrame, **facts) -> None:
+        """Publish a version that consists of one table."""
         with self.publish(number, schema=table.schema.jsonValue(), **facts) as folder:
-            written = write_table(table, folder)
-            if check:
-                check(written)
+            write_table(table, folder)
 
     def table(self, number: int) -> DataFrame:
         """The table of a version written by :meth:`publish_table`."""

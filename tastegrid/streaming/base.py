@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegrid.plans.scratch import Scratch
 from tastegrid.sources import files
 
 
@@ -49,11 +50,8 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed only as far as a batch is read, and is reloaded for every reading.
-        batch.persist().count()
-        try:
-            self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with Scratch(self.spark) as scratch:
+            self.write_batch(scratch.table(batch), batch_id)
 
 
 class BatchTable:

@@ -18,11 +18,9 @@ from tastegrid.kernels.adaptation import adapt_users
 from tastegrid.model import FactorModel
 from tastegrid.operators.ratings import usable_events
 from tastegrid.plans.joins import attach
-from tastegrid.plans.scratch import Scratch
 from tastegrid.sources.versions import KeyedTable, Versions
 from tastegrid.streaming.base import StreamJob
-from tastegrid.training.fit import BlockTrainer
-from tastegrid.training.passes import require_finite
+from tastegrid.training.fit import fit
 from tastegrid.training.settings import DEFAULT_PENALTY, SgdSettings
 
 
@@ -107,10 +105,8 @@ class OnlineTraining(StreamJob):
         return usable_events(feed).selectExpr("event_id AS rating_id", "user_id", "item_id", "score")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            trainer = BlockTrainer(scratch, batch, self._settings, warm_start=self.read(batch_id))
-            vectors = trainer.finish().select(*self.COLUMNS)
-            self.versions.publish_table(batch_id, vectors, require_finite, rank=self._settings.rank)
+        fitted = fit(batch, self._settings, warm_start=self.read(before=batch_id))
+        self.versions.publish_table(batch_id, fitted.vectors.select(*self.COLUMNS), rank=fitted.rank)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The vectors of the latest version, or of the one before batch ``before``."""

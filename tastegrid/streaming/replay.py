@@ -25,7 +25,7 @@ class TableArchive:
 
     def portions(self, count: int) -> list[DataFrame]:
         """Consecutive ranges of about equal size that together hold every row."""
-        cuts = self.rows.approxQuantile(self.order, [at / count for at in range(1, count)], 0.01)
+        cuts = self.rows.approxQuantile(self.order, [at / count for at in range(count)], 0.01)[1:]
         portion = sum(((F.col(self.order) > cut).cast("int") for cut in cuts), F.lit(0))
         return [self.rows.where(portion == number) for number in range(count)]
 

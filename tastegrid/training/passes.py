@@ -1,64 +1,60 @@
-"""The two dataflows that all gradient training is made of: packing visits, and one pass."""
+"""The dataflows that all gradient training is made of: packing visits, a pass, and a merge."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
-from tastegrid.functions.sides import ITEM
-from tastegrid.functions.vectors import is_finite
-from tastegrid.kernels.sgd import Steps, pack_visits, train_cell
+from tastegrid.kernels import merging, sgd
+from tastegrid.kernels.sgd import DivergenceError, Steps
 from tastegrid.plans.units import apply_by_unit
 
-VISIT_COLUMNS = {
-    "stratum": "bigint",
-    "unit": "bigint",
-    "turn": "bigint",
-    "user_id": "bigint",
-    "user_slot": "int",
-    "item_id": "bigint",
-    "item_slot": "int",
-    "score": "double",
-}
-CHUNK_SCHEMA = """
-    stratum bigint, unit bigint, first_visit bigint, n_visits bigint,
-    ids array<bigint>, slots array<int>, users array<int>, items array<int>,
-    scores array<double>, places array<int>, wave_bounds array<int>
-"""
+CHUNK_SCHEMA = "stratum bigint, unit bigint, chunk_no bigint, n_visits bigint, chunk binary"
 
 # Units share a task until it would handle more than this many visits and vectors.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 1_000_000
 
 
-class DivergenceError(ArithmeticError):
-    """Training made a vector NaN or infinite."""
-
-
-def slot(side: Column, copy: Column | int = 0) -> Column:
-    """The number that tells a vector from the others of the same id within a unit."""
-    return (2 * F.lit(copy) + (side == ITEM).cast("int")).cast("int")
-
-
-def pack(visits: DataFrame, strata: Sequence[int], units: int, tasks: int) -> DataFrame:
-    """Sort the visits of the given strata by ``turn`` within each cell and pack them into chunks.
+def pack(
+    visits: DataFrame,
+    strata: Sequence[int],
+    units: int,
+    tasks: int,
+    longest_chain: int = sgd.VISITS_PER_CHUNK,
+) -> DataFrame:
+    """Sort ratings by ``turn`` within each ``stratum`` and ``unit``, and pack them into chunks.
 
     This is the only time that training shuffles ratings row by row; passes move whole chunks. A
     task gets consecutive cells, so a table partitioned by stratum has few files.
+
+    By default every update sees all earlier ones. With ``longest_chain``, a vector visited more
+    often than that in a chunk is trained in parallel lanes, which are averaged after the chunk.
     """
     cells = len(strata) * units
     tasks = min(tasks, cells)
-    position = F.expr(f"array_position(array({', '.join(map(str, strata))}), stratum) - 1")
+    listed = ", ".join(map(str, strata))
     return (
-        visits.selectExpr(*[f"{kind}({name}) AS {name}" for name, kind in VISIT_COLUMNS.items()])
-        .where(position >= 0)
-        .withColumn("cell", position * units + F.col("unit"))
+        visits.where(f"stratum IN ({listed})")
+        .selectExpr(
+            f"(array_position(array({listed}), int(stratum)) - 1) * {units} + unit AS cell",
+            "turn",
+            "bigint(stratum) AS stratum",
+            "bigint(unit) AS unit",
+            "user_id",
+            "item_id",
+            "score",
+        )
         .repartitionById(tasks, F.expr(f"int(cell * {tasks} DIV {cells})"))
         .sortWithinPartitions("cell", "turn")
         .drop("cell", "turn")
-        .mapInArrow(pack_visits, CHUNK_SCHEMA)
+        .mapInArrow(partial(sgd.pack_visits, longest_chain), CHUNK_SCHEMA)
     )
 
 
@@ -67,21 +63,61 @@ def stratum_sizes(chunks: DataFrame) -> dict[int, int]:
     return dict(chunks.groupBy("stratum").sum("n_visits").collect())
 
 
-def run_pass(vectors: DataFrame, chunks: DataFrame, steps: Steps, tasks: int) -> DataFrame:
+def run_pass(
+    vectors: DataFrame,
+    chunks: DataFrame,
+    stratum: int,
+    steps: Steps,
+    tasks: int,
+    as_blobs: bool = True,
+) -> DataFrame:
     """Train on one stratum: sequentially within each ``unit``, in parallel across them.
 
-    ``vectors`` needs ``unit``, ``id``, ``slot``, ``n_updates``, double ``features``, ``pace`` (a
-    factor on the step size) and ``shrink`` (the share of the penalty that one visit applies). It
-    comes back without ``unit``, with any other columns unchanged.
+    ``vectors`` needs ``unit``, ``is_item``, ``id``, ``n_updates``, ``features``, ``pace`` (a factor
+    on the step size) and ``shrink`` (the share of the penalty that one visit applies). Any other
+    columns pass through. With ``as_blobs``, features come back in the form that is fastest to hand
+    to the next task, rather than as arrays.
+    """
+    return apply_by_unit(
+        vectors,
+        chunks.where(f"stratum = {stratum}").selectExpr("unit", "chunk_no", "chunk"),
+        partial(sgd.train_cell, steps, as_blobs),
+        _schema(vectors, as_blobs),
+        tasks,
+        order=["chunk_no"],
+    )
+
+
+def rotated(vectors: DataFrame, blocks: int, by: int = 1) -> DataFrame:
+    """Move every item on to the unit that needs it ``by`` strata later. Users stay put."""
+    moved = f"unit - unit % {blocks} + pmod(unit - {by}, {blocks})"
+    return vectors.withColumn("unit", F.expr(f"if(is_item, {moved}, unit)"))
+
+
+def merge_copies(copies: DataFrame, steps: Steps, tasks: int, keep_copies: bool) -> DataFrame:
+    """Combine what the copies of each ``variant``, ``is_item`` and ``id`` have learned.
+
+    With ``keep_copies`` all of them go on from the result; otherwise one row with an array is left.
     """
-    schema = vectors.drop("unit").schema.toNullable()
-    work = partial(train_cell, steps)
-    return apply_by_unit(vectors, chunks, work, schema, tasks, order=["first_visit"])
+    return (
+        copies.repartition(tasks, "id", "is_item")
+        .sortWithinPartitions("variant", "is_item", "id", "n_updates")
+        .mapInArrow(partial(merging.merge_copies, steps, keep_copies), _schema(copies, keep_copies))
+    )
+
+
+def _schema(vectors: DataFrame, as_blobs: bool) -> StructType:
+    features = StructField("features", BinaryType() if as_blobs else ArrayType(DoubleType()))
+    fields = [features if field.name == features.name else field for field in vectors.schema]
+    return StructType(fields).toNullable()
 
 
-def require_finite(vectors: DataFrame) -> DataFrame:
-    """Return ``vectors``, a table already computed, unless any has diverged."""
-    finite = is_finite(F.array_min("features")) & is_finite(F.array_max("features"))
-    if diverged := vectors.where(~finite).count():
-        raise DivergenceError(f"{diverged} vectors are no longer finite; use smaller steps")
-    return vectors
+@contextmanager
+def reporting_divergence() -> Iterator[None]:
+    """Raise a task's :class:`DivergenceError` as such, not as the failure of a Spark job."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if DivergenceError.__name__ in str(error):
+            raise DivergenceError("a vector is no longer finite; use smaller steps") from error
+        raise
