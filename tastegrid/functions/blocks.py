@@ -25,6 +25,14 @@ def drawn_block(
     return random_below(blocks, "block", seed, side, id_, F.lit(iteration)).cast("int")
 
 
+def drawn_blocks(
+    side: Column | str, id_: Column | str, iterations: range, blocks: int, seed: int
+) -> Column:
+    """An array of the blocks drawn for some iterations."""
+    numbers = F.sequence(F.lit(iterations[0]), F.lit(iterations[-1]))
+    return F.transform(numbers, lambda iteration: drawn_block(side, id_, iteration, blocks, seed))
+
+
 def stratum_of(user_block: Column, item_block: Column, blocks: int | Column) -> Column:
     """The stratum of a cell. Stratum 0 is the diagonal."""
     return F.pmod(item_block - user_block, F.lit(blocks))

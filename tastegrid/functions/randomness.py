@@ -13,7 +13,7 @@ DEFAULT_SEED = 42
 
 def random_bits(purpose: str, seed: int, *keys: Column | str) -> Column:
     """A uniform 64-bit integer. Draws for different purposes are independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    return F.xxhash64(F.xxhash64(F.lit(f"{purpose}:{seed}")), *keys)
 
 
 def random_below(bound: int | Column, purpose: str, seed: int, *keys: Column | str) -> Column:
@@ -23,10 +23,14 @@ def random_below(bound: int | Column, purpose: str, seed: int, *keys: Column | s
 
 def random_fraction(purpose: str, seed: int, *keys: Column | str) -> Column:
     """A uniform double from 0 (included) to 1 (excluded)."""
-    return F.shiftrightunsigned(random_bits(purpose, seed, *keys), 11) * 2.0**-53
+    return _fraction(random_bits(purpose, seed, *keys))
 
 
 def random_vector(length: int | Column, purpose: str, seed: int, *keys: Column | str) -> Column:
     """An array of independent uniform doubles from 0 (included) to 1 (excluded)."""
-    positions = F.sequence(F.lit(1), F.lit(length))
-    return F.transform(positions, lambda at: random_fraction(purpose, seed, *keys, at))
+    row_bits = F.array_repeat(random_bits(purpose, seed, *keys), length)
+    return F.transform(row_bits, lambda bits, at: _fraction(F.xxhash64(bits, at)))
+
+
+def _fraction(bits: Column) -> Column:
+    return F.shiftrightunsigned(bits, 11) * 2.0**-53

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 INFINITY = float("inf")
 
-# Beyond this rank a dot product fused into one generated method is too long for the JIT compiler.
-MAX_FUSED_RANK = 32
-
 
 def is_finite(value: Column) -> Column:
     """True for a number that is neither NaN nor infinite, null for null."""
@@ -19,7 +16,7 @@ def is_finite(value: Column) -> Column:
 def is_usable(features: str, rank: int) -> Column:
     """True for a vector of exactly ``rank`` finite values, false for any other."""
     # array_contains gives null, not false, when it finds no NaN but meets a null element.
-    complete = F.array_contains(features, float("nan")).eqNullSafe(False)
+    complete = F.array_contains(features, F.expr("float('NaN')")).eqNullSafe(False)
     bounded = (F.array_min(features) > -INFINITY) & (F.array_max(features) < INFINITY)
     return (F.size(features) == rank) & complete & bounded
 
@@ -40,11 +37,10 @@ def dot(left: str, right: str, rank: int) -> Column:
     The terms are spelled out, which Spark compiles, whereas it interprets a fold over arrays at a
     fifth of the speed. They are added from first to last, so equal vectors give equal results.
     """
-    terms = [f"double(get({left}, {at})) * double(get({right}, {at}))" for at in range(rank)]
-    # Starting from an empty fold keeps the projection out of whole-stage code generation, and
-    # Spark then compiles the sum as many short methods.
-    zero = "0D" if rank <= MAX_FUSED_RANK else f"aggregate(slice({left}, 1, 0), 0D, (s, x) -> s)"
-    return F.expr(" + ".join([zero, *terms]))
+    terms = (f"double(get({left}, {at})) * double(get({right}, {at}))" for at in range(rank))
+    # Spark gives a repeated subexpression a method of its own. Naming each term twice so keeps
+    # the stage's main method short enough for the JIT compiler, which is worth a factor of five.
+    return F.expr(" + ".join(["0D", *(f"greatest({term}, {term})" for term in terms)]))
 
 
 def squared_norm(features: str | Column) -> Column:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
-UnitWork = Callable[[pa.RecordBatch, Batches], Batches]
 
 ROWS_PER_BATCH = 10_000
 
@@ -30,28 +29,15 @@ class IdIndex:
         return np.where(self._ids[at] == ids, self._rows[at], -1)
 
 
-def to_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
-    """A writable matrix of some equally long vectors, given as lists or as blobs of ``dtype``."""
-    if pa.types.is_list(vectors.type):
-        values = vectors.flatten()
-    else:
-        blobs = vectors.cast(pa.binary(len(vectors[0].as_py())))
-        width = blobs.type.byte_width
-        data = blobs.buffers()[1].slice(blobs.offset * width, len(blobs) * width)
-        values = np.frombuffer(data, dtype)
-    return np.array(values, dtype).reshape(len(vectors), -1)
-
-
-def to_blobs(matrix: np.ndarray) -> pa.BinaryArray:
-    """The raw bytes of each row of a matrix, which Spark copies rather than converts."""
-    kind, data = pa.binary(matrix[0].nbytes), pa.py_buffer(matrix.ravel())
-    return pa.Array.from_buffers(kind, len(matrix), [None, data]).cast(pa.binary())
+def to_matrix(vectors: pa.ListArray, dtype: type = np.float64) -> np.ndarray:
+    """A writable matrix with one row for each of some equally long vectors."""
+    return np.array(vectors.flatten(), dtype).reshape(len(vectors), -1)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """One list of doubles for each row of a matrix."""
+    """One vector for each row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -78,14 +64,15 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
 
 def sized(batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_BATCH) -> Batches:
     """The same rows in batches of ``rows`` rows; only the last may be shorter."""
-    held = None
+    held, n_held = [], 0
     for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        while held.num_rows >= rows:
-            yield held.slice(0, rows)
-            held = held.slice(rows)
-    if held is not None and held.num_rows:
-        yield held
+        while n_held + batch.num_rows >= rows:
+            yield pa.concat_batches([*held, batch.slice(0, rows - n_held)])
+            batch, held, n_held = batch.slice(rows - n_held), [], 0
+        held.append(batch)
+        n_held += batch.num_rows
+    if n_held:
+        yield pa.concat_batches(held)
 
 
 def groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
@@ -112,19 +99,3 @@ def whole_groups(batches: Batches, *keys: str) -> Batches:
             held = held.slice(last_start)
     if held is not None:
         yield held
-
-
-def feed_units(
-    work: UnitWork, resident_names: list[str], streamed_names: list[str], batches: Batches
-) -> Batches:
-    """Call ``work`` for each unit with its resident rows and a stream of its other rows."""
-    for _, pieces in groups(batches, "unit"):
-        held, rest = [], []
-        for piece in pieces:
-            n_resident = piece["streamed"].false_count
-            held.append(piece.select(resident_names).slice(0, n_resident))
-            if n_resident < piece.num_rows:
-                rest = chain([piece.slice(n_resident)], pieces)
-                break
-        if held[0].num_rows:
-            yield from work(pa.concat_batches(held), (part.select(streamed_names) for part in rest))

@@ -19,7 +19,6 @@ from tastegrid.kernels.batches import (
     columns,
     groups,
     run_bounds,
-    to_blobs,
     to_matrix,
     to_vectors,
     whole_groups,
@@ -41,13 +40,13 @@ def merge_copies(steps: Steps, keep_copies: bool, copies: Batches) -> Batches:
     moments = {}
     for (variant, is_item), side in groups(copies, "variant", "is_item"):
         for batch in whole_groups(side, "id"):
-            features = to_matrix(batch["features"], steps.dtype)
+            features = to_matrix(batch["features"])
             ids, n_updates, n_before, pace = columns(batch, "id", "n_updates", "n_before", "pace")
             bounds = run_bounds(ids)
             firsts, sizes = bounds[:-1], np.diff(bounds)
             if not is_item and variant not in moments:
                 # Ids are hashed to tasks, so any batch of users is a fair sample of them.
-                sample = features[firsts].astype(np.float64)
+                sample = features[firsts]
                 moments[variant] = np.linalg.eigh(sample.T @ sample / len(sample))
 
             pulls, directions = np.ones(features.shape[1]), np.eye(features.shape[1])
@@ -58,7 +57,14 @@ def merge_copies(steps: Steps, keep_copies: bool, copies: Batches) -> Batches:
             merged = _merged(features, n_updates, sizes, pulls, directions)
 
             n_before = n_before[firsts] + np.add.reduceat(n_updates, firsts)
-            yield _result(batch, firsts, sizes if keep_copies else None, merged, n_before)
+            if keep_copies:
+                merged, n_before = np.repeat(merged, sizes, axis=0), np.repeat(n_before, sizes)
+            yield with_columns(
+                batch if keep_copies else batch.take(firsts),
+                features=to_vectors(merged),
+                n_before=n_before,
+                n_updates=np.zeros_like(n_before),
+            )
 
 
 def _merged(
@@ -81,17 +87,3 @@ def _merged(
         gains = closed_in_turn / np.where(closed_apart < 0, closed_apart, 1)
         merged[split] += (moves @ directions * gains) @ directions.T
     return merged
-
-
-def _result(
-    batch: pa.RecordBatch,
-    firsts: np.ndarray,
-    sizes: np.ndarray | None,
-    merged: np.ndarray,
-    n_before: np.ndarray,
-) -> pa.RecordBatch:
-    if sizes is None:
-        batch, features = batch.take(firsts), to_vectors(merged)
-    else:
-        features, n_before = to_blobs(np.repeat(merged, sizes, axis=0)), np.repeat(n_before, sizes)
-    return with_columns(batch, features=features, n_before=n_before, n_updates=0 * n_before)

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.randomness import random_bits
 from tastegrid.functions.sides import ITEM, USER, one_side, per_side
+from tastegrid.kernels.contraction import local_roots
 from tastegrid.plans.joins import HotKeys, attach, lookup
 from tastegrid.plans.scratch import Scratch, materialize
 
+ENDS = ("near", "far")
+
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """For each ``side`` and ``id``: its component, named by its smallest user, and that one's size.
 
-    Every user first joins one of its items, which leaves a much smaller graph of items. That graph
-    is contracted by merging each node into a neighbour of random priority, which shrinks even a
-    long chain by a constant factor per step (Bögeholz, Brand and Todor, ICDE 2020).
+    Every user first joins one of its items, which leaves a smaller graph of items. That graph is
+    contracted step by step: each node merges into the node of least random priority that any one
+    batch of links connects it to. Even if a batch showed no more than a node's neighbours, a long
+    chain would shrink by a constant factor per step (Bögeholz, Brand and Todor, ICDE 2020).
     """
     with Scratch(ratings.sparkSession) as scratch:
         members = scratch.table(
@@ -57,15 +61,11 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, step: int) -> DataFrame:
-    """For each linked ``id``, the ``node`` of first priority among itself and its neighbours."""
-    near, far = (random_bits("merge", step, end) for end in ("near_id", "far_id"))
-    winner = F.when(near <= far, F.col("near_id")).otherwise(F.col("far_id"))
+    """The ``node`` that each linked ``id`` merges into. Different ids hash to different priorities."""
+    priorities = {f"{end}_priority": random_bits("merge", step, f"{end}_id") for end in ENDS}
     return (
-        links.select(
-            F.explode(F.array("near_id", "far_id")).alias("id"),
-            winner.alias("node"),
-            F.least(near, far).alias("priority"),
-        )
+        links.withColumns(priorities)
+        .mapInArrow(local_roots, "id bigint, node bigint, priority bigint")
         .groupBy("id")
         .agg(F.min_by("node", "priority").alias("node"))
     )
@@ -73,7 +73,7 @@ def _merge_targets(links: DataFrame, step: int) -> DataFrame:
 
 def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
     hot = HotKeys(links, "near_id", "far_id")
-    for end in ("near", "far"):
+    for end in ENDS:
         links = attach(links, end, targets, hot=hot)
     return links.selectExpr("near_node AS near_id", "far_node AS far_id")
 

@@ -19,14 +19,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tastegrid-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastegrid-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -39,52 +37,34 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, fresh_folder(frame.sparkSession, "table"))
 
 
-def cut_plan(frame: DataFrame) -> DataFrame:
-    """Start a new query plan, so that planning a step of a loop does not revisit earlier steps.
-
-    Spark writes out only the last of a chain of lazy checkpoints. Let that be
-    :meth:`Scratch.checkpoint`; until then, lost partitions are recomputed as usual.
-    """
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint(eager=False)
-
-
 class Scratch:
     """Intermediate tables of one computation, removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
-        self._paths: dict[DataFrame, str] = {}
+        self._folders: dict[DataFrame | None, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        files.delete(self._spark, self._folder)
-        for path in self._paths.values():
-            if not path.startswith(self._folder):
-                files.delete(self._spark, path)
+        for folder in self._folders.values():
+            files.delete(self._spark, folder)
 
     def table(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Compute a table now and return a scan of it."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        table = write_table(frame, path, *partition_by)
-        self._paths[table] = path
-        return table
-
-    def checkpoint(self, frame: DataFrame) -> DataFrame:
-        """Like :meth:`table` but faster to write, for rows that will always be read whole."""
-        table = frame.checkpoint()
-        self._paths[table] = table._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        # The folder is on record during the write too, in case that fails.
+        folder = self._folders[None] = fresh_folder(self._spark, "scratch")
+        table = write_table(frame, folder, *partition_by)
+        self._folders[table] = self._folders.pop(None)
         return table
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a checkpoint outlive the ``with`` block."""
-        del self._paths[table]
+        """Let a table outlive the ``with`` block."""
+        del self._folders[table]
         return table
 
-    def release(self, table: DataFrame) -> None:
+    def release(self, table: DataFrame | None) -> None:
         """Remove a superseded table early. One that was not made here is left alone."""
-        if table in self._paths:
-            files.delete(self._spark, self._paths.pop(table))
+        if table in self._folders:
+            files.delete(self._spark, self._folders.pop(table))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.kernels.batches import UnitWork, feed_units
+from tastegrid.kernels.units import UnitWork, feed_units
 
 # The most bytes of vectors that one unit is planned to hold.
 UNIT_BYTES = 256 << 20
@@ -28,7 +28,8 @@ def apply_by_unit(
 
     ``work`` gets a unit's resident rows as one batch and its streamed rows as an iterator of
     batches sorted by ``order``. A built-in cogroup would load both sides, whereas here Spark's
-    spilling sort holds the streamed one. Units without resident rows are skipped.
+    spilling sort holds the streamed one. Units without resident rows are skipped. Either table
+    may consist of slabs, whose rows ``work`` then gets.
 
     Units are dealt to the tasks in turn. Hashing a few units would leave some tasks idle, and
     adaptive execution would merge partitions that are small in bytes but heavy in arithmetic.

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Vector values hardly ever repeat, so trying to build a dictionary of them only costs time.
-PLAIN_VECTORS = {"parquet.enable.dictionary#features.list.element": "false"}
+# Vector values and slabs hardly ever repeat and are never searched for, so dictionaries and
+# statistics of them only cost time.
+PLAIN_VECTORS = {
+    f"parquet.{feature}#{column}": "false"
+    for feature in ("enable.dictionary", "column.statistics.enabled")
+    for column in ("features.list.element", "history.list.element", "slab")
+}
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -10,13 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tastegrid.kernels import merging, sgd
-from tastegrid.kernels.sgd import DivergenceError, Steps
+from tastegrid.kernels.sgd import DivergenceError, Move, Steps
+from tastegrid.kernels.units import SLAB_SCHEMA
 from tastegrid.plans.units import apply_by_unit
 
-CHUNK_SCHEMA = "stratum bigint, unit bigint, chunk_no bigint, n_visits bigint, chunk binary"
+CHUNK_SCHEMA = f"{SLAB_SCHEMA}, stratum bigint, n_visits bigint"
 
 # Units share a task until it would handle more than this many visits and vectors.
 ROWS_PER_TASK = 1_000_000
@@ -40,20 +41,13 @@ def pack(
     cells = len(strata) * units
     tasks = min(tasks, cells)
     listed = ", ".join(map(str, strata))
+    cell = f"(array_position(array({listed}), stratum) - 1) * {units} + unit"
     return (
-        visits.where(f"stratum IN ({listed})")
-        .selectExpr(
-            f"(array_position(array({listed}), int(stratum)) - 1) * {units} + unit AS cell",
-            "turn",
-            "bigint(stratum) AS stratum",
-            "bigint(unit) AS unit",
-            "user_id",
-            "item_id",
-            "score",
-        )
-        .repartitionById(tasks, F.expr(f"int(cell * {tasks} DIV {cells})"))
-        .sortWithinPartitions("cell", "turn")
-        .drop("cell", "turn")
+        visits.selectExpr("turn", "int(stratum)", "int(unit)", "user_id", "item_id", "score")
+        .where(f"stratum IN ({listed})")
+        .repartitionById(tasks, F.expr(f"int(({cell}) * {tasks} DIV {cells})"))
+        .sortWithinPartitions("turn")
+        .drop("turn")
         .mapInArrow(partial(sgd.pack_visits, longest_chain), CHUNK_SCHEMA)
     )
 
@@ -66,52 +60,45 @@ def stratum_sizes(chunks: DataFrame) -> dict[int, int]:
 def run_pass(
     vectors: DataFrame,
     chunks: DataFrame,
-    stratum: int,
     steps: Steps,
+    move: Move,
     tasks: int,
-    as_blobs: bool = True,
+    as_rows: StructType | None,
 ) -> DataFrame:
-    """Train on one stratum: sequentially within each ``unit``, in parallel across them.
-
-    ``vectors`` needs ``unit``, ``is_item``, ``id``, ``n_updates``, ``features``, ``pace`` (a factor
-    on the step size) and ``shrink`` (the share of the penalty that one visit applies). Any other
-    columns pass through. With ``as_blobs``, features come back in the form that is fastest to hand
-    to the next task, rather than as arrays.
+    """Train on one stratum's chunks: sequentially within each ``unit``, in parallel across them.
+
+    Args:
+        vectors: Slabs from the pass before, or rows of ``unit``, ``is_item``, ``id``, ``n_updates``,
+            ``features``, ``pace`` (a factor on the step size) and ``shrink`` (the share of the
+            penalty that one visit applies). Any other columns pass through.
+        chunks: The stratum's part of what :func:`pack` made.
+        steps: The step sizes.
+        move: Gives the trained vectors their units for the next pass.
+        tasks: The number of tasks.
+        as_rows: The schema of those rows to get them back, or None to get slabs.
     """
     return apply_by_unit(
         vectors,
-        chunks.where(f"stratum = {stratum}").selectExpr("unit", "chunk_no", "chunk"),
-        partial(sgd.train_cell, steps, as_blobs),
-        _schema(vectors, as_blobs),
+        chunks.selectExpr("unit", "slab_no", "slab"),
+        partial(sgd.train_cell, steps, move, as_rows is None),
+        SLAB_SCHEMA if as_rows is None else as_rows.toNullable(),
         tasks,
-        order=["chunk_no"],
+        order=["slab_no"],
     )
 
 
-def rotated(vectors: DataFrame, blocks: int, by: int = 1) -> DataFrame:
-    """Move every item on to the unit that needs it ``by`` strata later. Users stay put."""
-    moved = f"unit - unit % {blocks} + pmod(unit - {by}, {blocks})"
-    return vectors.withColumn("unit", F.expr(f"if(is_item, {moved}, unit)"))
-
-
 def merge_copies(copies: DataFrame, steps: Steps, tasks: int, keep_copies: bool) -> DataFrame:
     """Combine what the copies of each ``variant``, ``is_item`` and ``id`` have learned.
 
-    With ``keep_copies`` all of them go on from the result; otherwise one row with an array is left.
+    With ``keep_copies`` all of them go on from the result; otherwise one row is left.
     """
     return (
         copies.repartition(tasks, "id", "is_item")
         .sortWithinPartitions("variant", "is_item", "id", "n_updates")
-        .mapInArrow(partial(merging.merge_copies, steps, keep_copies), _schema(copies, keep_copies))
+        .mapInArrow(partial(merging.merge_copies, steps, keep_copies), copies.schema)
     )
 
 
-def _schema(vectors: DataFrame, as_blobs: bool) -> StructType:
-    features = StructField("features", BinaryType() if as_blobs else ArrayType(DoubleType()))
-    fields = [features if field.name == features.name else field for field in vectors.schema]
-    return StructType(fields).toNullable()
-
-
 @contextmanager
 def reporting_divergence() -> Iterator[None]:
     """Raise a task's :class:`DivergenceError` as such, not as the failure of a Spark job."""

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tastegrid import FactorModel, as_ratings, rmse, split_ratings
-from tastegrid.functions.vectors import MAX_FUSED_RANK, dot
+from tastegrid.functions.vectors import dot
+from tastegrid.kernels import contraction
 from tastegrid.operators import evaluation, order_agreement, profile
 from tastegrid.operators.clusters import cluster_vectors
 from tastegrid.operators.components import connected_components
@@ -41,7 +42,7 @@ def test_an_often_rated_pair_is_matched_completely_over_lanes(spark, tiny_model,
     assert_same_rows(evaluation.match_actuals(ratings, tiny_model, "event_id"), expected)
 
 
-@pytest.mark.parametrize("rank", [1, MAX_FUSED_RANK, MAX_FUSED_RANK + 1, 1000])
+@pytest.mark.parametrize("rank", [1, 32, 1000])
 def test_a_dot_product_adds_its_terms_in_order(spark, rank):
     left, right = np.random.default_rng(rank).normal(size=(2, rank))
     pairs = small_table(spark, [(left, right), (left, None)], "a array<double>, b array<double>")
@@ -87,7 +88,8 @@ def test_order_agreement_of_users_too_large_for_one_task(spark, monkeypatch):
     assert_same_rows(counted, expected)
 
 
-def test_long_chains_are_components(spark):
+def test_long_chains_are_components(spark, monkeypatch):
+    monkeypatch.setattr(contraction, "LINKS_PER_BATCH", 5)
     rows = [(step // 2, (step + 1) // 2, 1.0) for step in range(600) if step != 400]
     assert_same_rows(connected_components(small_table(spark, rows, RATINGS)), brute_force.components(rows))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.jobs import assessment, catalogue
 from tastegrid.plans import joins
 from tastegrid.plans.numbering import number_rows
-from tastegrid.plans.scratch import Scratch, cut_plan, shared_folder
+from tastegrid.plans.scratch import Scratch, shared_folder
 from tastegrid.plans.units import apply_by_unit, shard_count
 from tests.support import assert_same_rows
 
@@ -88,8 +88,7 @@ def test_scratch_leaves_nothing_behind_even_after_a_failure(spark):
 
     before = shared_files()
     with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
-        table = scratch.table(spark.range(10))
-        assert scratch.checkpoint(cut_plan(table.repartition(2)).repartition(3)).count() == 10
+        assert scratch.table(spark.range(10)).count() == 10
         assert shared_files() > before
         raise ZeroDivisionError
     assert shared_files() == before
