@@ -9,9 +9,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.sql import SparkSession
+
 from tastegrid import jobs
 from tastegrid.operators.ratings import DEFAULT_TRAIN_FRACTION
-from tastegrid.session import get_session
 from tastegrid.sources.lines import read_lines
 from tastegrid.sources.tables import write_table
 from tastegrid.training.application import train_and_evaluate
@@ -45,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = SgdSettings(**{name: getattr(options, name) for name in SETTING_HELP})
     except ValueError as error:
         parser.error(str(error))
-    lines = read_lines(get_session("tastegrid train").read, options.input)
+    lines = read_lines(_session("train").read, options.input)
     report = train_and_evaluate(lines, options.output, settings, options.train_fraction)
     print(json.dumps(report.first().asDict()))
 
@@ -85,10 +86,14 @@ def build_parser() -> argparse.ArgumentParser:
 def _run_job(name: str, data_dir: str, output_dir: str) -> None:
     job = jobs.catalogue()[name]
     writes = "output_dir" in inspect.signature(job).parameters
-    result = job(get_session(f"tastegrid {name}"), data_dir, *([output_dir] if writes else []))
+    result = job(_session(name), data_dir, *([output_dir] if writes else []))
     write_table(result, f"{output_dir}/result").show()
 
 
+def _session(command: str) -> SparkSession:
+    return SparkSession.builder.appName(f"tastegrid {command}").getOrCreate()
+
+
 def _path(text: str) -> str:
     if not text.strip():
         raise argparse.ArgumentTypeError("must not be empty")

@@ -90,7 +90,9 @@ FROM predicted_pairs
 """
 
 
-def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_rmse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Track the stored model's error and coverage by the day on which ratings were given."""
     inputs = Inputs(spark, data_dir)
     return replay(DailyError(spark, output_folder(spark, output_dir), inputs.model), _feed(inputs))

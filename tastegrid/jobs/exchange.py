@@ -16,11 +16,13 @@ from tastegrid.sources import count_text, factor_text, model_store, rating_text
 from tastegrid.sources.tables import write_table
 
 
-def ratings_text_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ratings_text_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the rating files into a typed table, with malformed lines quarantined beside it."""
     folder = output_folder(spark, output_dir)
-    lines = Inputs(spark, data_dir).restored_rating_lines()
-    loaded = rating_text.load_ratings(lines, f"{folder}/ratings", f"{folder}/quarantine")
+    with Inputs(spark, data_dir).rating_files() as lines:
+        loaded = rating_text.load_ratings(lines, f"{folder}/ratings", f"{folder}/quarantine")
     return loaded.ratings.select(*rating_text.RATING_COLUMNS)
 
 
@@ -36,9 +38,9 @@ def ratings_text_strict_load(
 
     With ``fail_on_fault``, any malformed line fails the whole load instead.
     """
-    lines = Inputs(spark, data_dir).restored_rating_lines()
     path = f"{output_folder(spark, output_dir)}/ratings"
-    return rating_text.load_clean_files(lines, path, fail_on_fault)
+    with Inputs(spark, data_dir).rating_files() as lines:
+        return rating_text.load_clean_files(lines, path, fail_on_fault)
 
 
 RATINGS_TEXT_STRICT_LOAD_SQL = f"""{TEXT_INPUTS_SQL}
@@ -61,7 +63,9 @@ def rating_counts_export(
     for side in SIDES:
         counts = per_id(ratings, side, F.count("*").alias("n_ratings"))
         count_text.write_counts(counts, f"{folder}/{side}_counts")
-    return stack_sides(*(count_text.read_counts(spark, f"{folder}/{side}_counts") for side in SIDES))
+    return stack_sides(
+        *(count_text.read_counts(spark, f"{folder}/{side}_counts") for side in SIDES)
+    )
 
 
 RATING_COUNTS_EXPORT_SQL = f"{INPUTS_SQL} SELECT * FROM id_counts"
@@ -154,7 +158,9 @@ def ratings_feed_upsert(
     current.rebuild(inputs.ratings)
     current.merge(usable_ratings(inputs.table("rating_feed")))
     outcome = F.when(~F.col("in_log"), "inserted").when(F.col("from_feed"), "updated")
-    return current.read().select("user_id", "item_id", "score", outcome.otherwise("kept").alias("outcome"))
+    return current.read().select(
+        "user_id", "item_id", "score", outcome.otherwise("kept").alias("outcome")
+    )
 
 
 RATINGS_FEED_UPSERT_SQL = f"""{INPUTS_SQL},
@@ -167,5 +173,7 @@ SELECT user_id, item_id, score,
         WHEN from_feed THEN 'updated' ELSE 'kept' END AS outcome
 FROM offered
 WINDOW pair AS (PARTITION BY user_id, item_id)
-QUALIFY row_number() OVER (pair ORDER BY rated_at DESC NULLS LAST, from_feed DESC, source_id DESC) = 1
+QUALIFY row_number() OVER (
+    pair ORDER BY rated_at DESC NULLS LAST, from_feed DESC, source_id DESC
+) = 1
 """

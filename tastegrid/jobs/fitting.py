@@ -44,11 +44,14 @@ TUNED_PENALTIES = (0.02, 1.0)
 
 
 def train_evaluate_from_text(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SgdSettings = ROUTINE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: SgdSettings = ROUTINE,
 ) -> DataFrame:
     """Read the rating files, train on 80%, export counts and vectors, and test on the rest."""
-    lines = Inputs(spark, data_dir).restored_rating_lines()
-    return train_and_evaluate(lines, output_folder(spark, output_dir), settings)
+    with Inputs(spark, data_dir).rating_files() as lines:
+        return train_and_evaluate(lines, output_folder(spark, output_dir), settings)
 
 
 def init_factors(
@@ -62,7 +65,10 @@ def init_factors(
 
 
 def fit_factors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SgdSettings = ROUTINE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: SgdSettings = ROUTINE,
 ) -> DataFrame:
     """Train a model on the whole log, save it, and list its vectors."""
     fitted = fit(Inputs(spark, data_dir).ratings, settings)
@@ -93,7 +99,10 @@ def fit_predict_new_ratings(
 
 
 def fit_and_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SgdSettings = ROUTINE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: SgdSettings = ROUTINE,
 ) -> DataFrame:
     """Train and save a fresh model, then publish each user's ten best unrated items."""
     folder = output_folder(spark, output_dir)
@@ -146,7 +155,9 @@ def cross_validated_predictions(
     return predictions
 
 
-def retrain_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrain_with_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the stored model further on the log and the feed, and publish it as a new version."""
     inputs = Inputs(spark, data_dir)
     events = inputs.events.withColumnRenamed("event_id", "rating_id").drop("received_at")
@@ -155,7 +166,9 @@ def retrain_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     versions = Versions(spark, f"{output_folder(spark, output_dir)}/model")
     with versions.publish(versions.next_number()) as folder:
         save_model(fitted.model, folder, asdict(settings))
-    origin = F.when(~F.col("warm"), "new").when(F.col("n_ratings") == 0, "kept").otherwise("updated")
+    origin = (
+        F.when(~F.col("warm"), "new").when(F.col("n_ratings") == 0, "kept").otherwise("updated")
+    )
     return fitted.vectors.select("side", "id", "n_ratings", origin.alias("origin"), "features")
 
 
@@ -218,7 +231,9 @@ def _stored_progress(inputs: Inputs) -> ordered.Progress:
     return ordered.Progress.starting_from(inputs.model, STORED_UPDATES)
 
 
-def alternating_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def alternating_refit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Refit the stored model by five exact alternations, as a yardstick for gradient training."""
     inputs = Inputs(spark, data_dir)
     refitted = least_squares.refit(inputs.ratings, inputs.model, DEFAULT_PENALTY, alternations=5)
@@ -226,7 +241,9 @@ def alternating_refit(spark: SparkSession, data_dir: str, output_dir: str | None
     return refitted.history
 
 
-def fold_in_cold_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fold_in_cold_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Solve for the vectors of ids that only the feed knows, and save the model with them added."""
     inputs = Inputs(spark, data_dir)
     new = least_squares.fold_in(inputs.events, inputs.model, DEFAULT_PENALTY)

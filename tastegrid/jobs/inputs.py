@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.functions.sides import SIDES
 from tastegrid.model import FactorModel
 from tastegrid.operators.ratings import usable_events, usable_ratings
-from tastegrid.plans.scratch import fresh_folder
+from tastegrid.plans.scratch import Scratch, fresh_folder
 from tastegrid.sources.lines import read_unpacked_lines, unpack_lines
 
 STORED_RANK = 32
@@ -67,11 +69,13 @@ class Inputs:
         """The usable vectors of the stored model."""
         return self.unchecked_model.usable()
 
-    def restored_rating_lines(self) -> DataFrame:
-        """The lines of the archived rating files, read from those files once they are restored."""
-        folder = fresh_folder(self.spark, "rating-files")
-        unpack_lines(self.table("rating_lines"), folder)
-        return read_unpacked_lines(self.spark.read, folder)
+    @contextmanager
+    def rating_files(self) -> Iterator[DataFrame]:
+        """Restore the archived rating files for the ``with`` block, and read their lines."""
+        with Scratch(self.spark) as scratch:
+            folder = scratch.folder()
+            unpack_lines(self.table("rating_lines"), folder)
+            yield read_unpacked_lines(self.spark.read, folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

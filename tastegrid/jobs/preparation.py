@@ -18,10 +18,10 @@ def ratings_validation(
 ) -> DataFrame:
     """Separate the log's usable rows from those that would break training, and count each kind."""
     folder = output_folder(spark, output_dir)
-    judged = with_verdict(Inputs(spark, data_dir).table("ratings"))
+    checked = with_verdict(Inputs(spark, data_dir).table("ratings"))
     ok = F.col("verdict") == "ok"
-    accepted = write_table(judged.where(ok).drop("verdict"), f"{folder}/ratings")
-    quarantined = write_table(judged.where(~ok), f"{folder}/quarantine")
+    accepted = write_table(checked.where(ok).drop("verdict"), f"{folder}/ratings")
+    quarantined = write_table(checked.where(~ok), f"{folder}/quarantine")
     return (
         accepted.withColumn("verdict", F.lit("ok"))
         .unionByName(quarantined)
@@ -94,7 +94,7 @@ def train_test_split(
 
 
 def ratings_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with the counts of its user and item, over which training spreads the penalty."""
+    """Every rating with the counts of its user and item, which weight the training penalty."""
     return with_counts(Inputs(spark, data_dir).ratings.drop("rated_at"))
 
 

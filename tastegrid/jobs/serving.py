@@ -43,7 +43,9 @@ SELECT pair_id, user_id, item_id, prediction FROM predicted_pairs WHERE predicti
 def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer for every requested pair: the model's, or else an item, user or overall mean."""
     inputs = Inputs(spark, data_dir)
-    answers = scoring.predict_with_fallback(inputs.table("score_pairs"), inputs.model, inputs.ratings)
+    answers = scoring.predict_with_fallback(
+        inputs.table("score_pairs"), inputs.model, inputs.ratings
+    )
     return answers.select("pair_id", "prediction", "basis")
 
 

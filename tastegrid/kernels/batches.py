@@ -90,12 +90,14 @@ def groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
 
 def whole_groups(batches: Batches, *keys: str) -> Batches:
     """Recut batches sorted by ``keys`` so that none ends inside a group of bounded size."""
-    held = None
+    held, open_key = [], None
     for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        last_start = run_bounds(*columns(held, *keys))[-2]
-        if last_start:
-            yield held.slice(0, last_start)
-            held = held.slice(last_start)
-    if held is not None:
-        yield held
+        values = columns(batch, *keys)
+        last_start, last_key = run_bounds(*values)[-2], [value[-1] for value in values]
+        if last_start or (held and last_key != open_key):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+        open_key = last_key
+    if held:
+        yield pa.concat_batches(held)

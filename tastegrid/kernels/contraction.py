@@ -11,7 +11,7 @@ LINKS_PER_BATCH = 1_000_000
 
 
 def local_roots(links: Batches) -> Batches:
-    """For each ``id`` of each batch, the ``node`` of least ``priority`` that the batch links it to."""
+    """Per batch and ``id``: the ``node`` of least ``priority`` that the batch links it to."""
     for batch in sized(links, LINKS_PER_BATCH):
         ids = np.concatenate(columns(batch, "near_id", "far_id"))
         priorities, first, ends = np.unique(

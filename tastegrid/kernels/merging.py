@@ -12,7 +12,6 @@ eigenvalues of their second moments. Only very busy users have copies, and these
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 from tastegrid.kernels.batches import (
     Batches,
@@ -53,7 +52,9 @@ def merge_copies(steps: Steps, keep_copies: bool, copies: Batches) -> Batches:
             if is_item and variant in moments:
                 strengths, directions = moments[variant]
                 pulls = PULL_MARGIN * strengths + PULL_FLOOR * strengths.sum()
-                pulls = (steps.rates(pace[0], np.ones(1)) * pulls).clip(np.finfo(np.float32).tiny, 1)
+                pulls = (steps.rates(pace[0], np.ones(1)) * pulls).clip(
+                    np.finfo(np.float32).tiny, 1
+                )
             merged = _merged(features, n_updates, sizes, pulls, directions)
 
             n_before = n_before[firsts] + np.add.reduceat(n_updates, firsts)

@@ -61,7 +61,7 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, step: int) -> DataFrame:
-    """The ``node`` that each linked ``id`` merges into. Different ids hash to different priorities."""
+    """The ``node`` that each linked ``id`` merges into. No two ids get the same priority."""
     priorities = {f"{end}_priority": random_bits("merge", step, f"{end}_id") for end in ENDS}
     return (
         links.withColumns(priorities)

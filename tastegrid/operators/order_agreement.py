@@ -21,8 +21,8 @@ COUNT_SCHEMA = "user_id bigint, n_concordant bigint, n_discordant bigint, n_tied
 def order_agreement(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Per user: the concordant, discordant and tied pairs of differently scored ratings.
 
-    A rating is a point of prediction ``x`` and score ``y``, and pairs are counted by sorting. A user
-    with too many points for one task is cut into slices along ``x``. Pairs within a slice are
+    A rating is a point of prediction ``x`` and score ``y``, and pairs are counted by sorting. A
+    user with too many points for one task is cut into slices along ``x``. Pairs within a slice are
     counted there. Pairs across slices are the same problem for fewer points, since only the slice
     matters of ``x``; it is solved likewise with the axes swapped.
     """

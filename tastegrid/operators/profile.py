@@ -58,7 +58,9 @@ def monthly_profile_estimates(ratings: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         *[F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in keys.items()],
     )
-    label = F.when(F.isnull("year"), "unknown").otherwise(F.format_string("%04d-%02d", "year", "month"))
+    label = F.when(F.isnull("year"), "unknown").otherwise(
+        F.format_string("%04d-%02d", "year", "month")
+    )
     always_present = ratings.sparkSession.sql("SELECT 'all' AS month_label")
     return (
         months.withColumn("month_label", F.explode(F.array(label, F.lit("all"))))
@@ -80,7 +82,10 @@ def hot_id_estimates(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     n_listed, n_tracked = math.ceil(2 / share), math.ceil(16 / share)
     sketches = ratings.agg(
         F.count("*").alias("n"),
-        *[F.expr(f"approx_top_k({side}_id, {n_listed}, {n_tracked})").alias(side) for side in SIDES],
+        *[
+            F.expr(f"approx_top_k({side}_id, {n_listed}, {n_tracked})").alias(side)
+            for side in SIDES
+        ],
     )
     return (
         sketches.unpivot("n", list(SIDES), "side", "frequent")
@@ -91,7 +96,7 @@ def hot_id_estimates(ratings: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def count_distribution(ratings: DataFrame) -> DataFrame:
-    """Per side and number of ratings: the ids with exactly and at least as many, and their share."""
+    """Per side and rating count: the ids with exactly and at least as many, and their share."""
     # Distinct counts sum to at most n ratings, so a window holds under sqrt(2 * n) rows.
     busier = Window.partitionBy("side").orderBy(F.desc("n_ratings"))
     held = F.sum(F.col("n_ratings") * F.col("n_ids"))

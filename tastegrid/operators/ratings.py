@@ -25,12 +25,16 @@ def as_ratings(
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The rows that have a user, an item and a finite score. Repeated pairs all count."""
-    return ratings.where(F.isnotnull("user_id") & F.isnotnull("item_id") & is_finite(F.col("score")))
+    return ratings.where(
+        F.isnotnull("user_id") & F.isnotnull("item_id") & is_finite(F.col("score"))
+    )
 
 
 def usable_events(feed: DataFrame) -> DataFrame:
     """The usable rows of a table or stream delivered at least once, once per ``event_id``."""
-    return usable_ratings(feed).dropDuplicates(["event_id"])
+    # A redelivery repeats the time of first arrival. In the key, it lets a watermark expire state.
+    key = ["event_id", "received_at"] if feed.isStreaming else ["event_id"]
+    return usable_ratings(feed).dropDuplicates(key)
 
 
 def with_verdict(ratings: DataFrame) -> DataFrame:

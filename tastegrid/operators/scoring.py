@@ -53,7 +53,7 @@ def predict_with_status(pairs: DataFrame, model: FactorModel) -> DataFrame:
 
 
 def rerank(requests: DataFrame, model: FactorModel) -> DataFrame:
-    """The distinct pairs of each ``request_id`` with their ``place``: best first, cold ones last."""
+    """The distinct pairs of each ``request_id`` with their ``place``: best first, cold last."""
     candidates = requests.select("request_id", "user_id", "item_id").dropna().distinct()
     order = [F.desc_nulls_last("prediction"), "item_id", "user_id"]
     return number_rows(model.predict(candidates, keep_cold=True), ["request_id"], order, "place")

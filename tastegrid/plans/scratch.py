@@ -42,29 +42,36 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders: dict[DataFrame | None, str] = {}
+        self._folders: set[str] = set()
+        self._tables: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        for folder in self._folders.values():
+        for folder in self._folders:
             files.delete(self._spark, folder)
 
+    def folder(self) -> str:
+        """A new path to write to."""
+        folder = fresh_folder(self._spark, "scratch")
+        self._folders.add(folder)
+        return folder
+
     def table(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Compute a table now and return a scan of it."""
-        # The folder is on record during the write too, in case that fails.
-        folder = self._folders[None] = fresh_folder(self._spark, "scratch")
+        folder = self.folder()
         table = write_table(frame, folder, *partition_by)
-        self._folders[table] = self._folders.pop(None)
+        self._tables[table] = folder
         return table
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a table outlive the ``with`` block."""
-        del self._folders[table]
+        self._folders.remove(self._tables.pop(table))
         return table
 
     def release(self, table: DataFrame | None) -> None:
         """Remove a superseded table early. One that was not made here is left alone."""
-        if table in self._folders:
-            files.delete(self._spark, self._folders.pop(table))
+        if folder := self._tables.pop(table, None):
+            self._folders.remove(folder)
+            files.delete(self._spark, folder)

@@ -29,9 +29,13 @@ class Versions:
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest published number, optionally among those below ``before``."""
+        if before and files.exists(self.spark, self._manifest(before - 1)):
+            return before - 1
         names = files.list_names(self.spark, f"{self.root}/versions")
         numbers = (int(name.removesuffix(".json")) for name in names)
-        return max((number for number in numbers if before is None or number < before), default=None)
+        return max(
+            (number for number in numbers if before is None or number < before), default=None
+        )
 
     def next_number(self) -> int:
         """The number after the latest, or 0 if nothing is published."""

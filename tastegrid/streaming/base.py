@@ -3,13 +3,35 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.plans.scratch import Scratch
 from tastegrid.sources import files
 
+# The state grows with the events seen, so it belongs on disk unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def with_max_delay(stream: DataFrame, time_column: str, delay: str) -> DataFrame:
+    """Promise that no row first arrives more than ``delay``, such as "3 days", out of order.
+
+    Without this promise a job remembers every event for good, so that nothing is ever too late.
+    With it, on the feed's ``received_at`` and the requests' ``requested_at``, old state expires.
+    Redeliveries are still recognised at any time, but a row that breaks the promise is lost.
+    """
+    instant = F.col(time_column).cast("timestamp")
+    return stream.withColumn(time_column, instant).withWatermark(time_column, delay)
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables that it keeps under ``folder``.
@@ -39,14 +61,16 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or by default process what has arrived and stop."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._handle)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        with _defaults(self.spark, STATE_DEFAULTS):
+            return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed only as far as a batch is read, and is reloaded for every reading.
@@ -54,6 +78,18 @@ class StreamJob(ABC):
             self.write_batch(scratch.table(batch), batch_id)
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 class BatchTable:
     """An append-only Parquet table with a partition per batch, which a repeated batch replaces."""
 

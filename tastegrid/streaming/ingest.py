@@ -1,8 +1,4 @@
-"""Taking in ratings as they arrive.
-
-Events are counted once per ``event_id`` however late a redelivery comes, so the ids seen are kept
-for good. On a large feed, use the RocksDB state store, as :mod:`tastegrid.session` does.
-"""
+"""Taking in ratings as they arrive, each line and each event once."""
 
 from __future__ import annotations
 
@@ -22,7 +18,9 @@ class TextIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ratings = BatchTable(
-            spark, f"{folder}/ratings", "user_id bigint, item_id bigint, score float, file_name string"
+            spark,
+            f"{folder}/ratings",
+            "user_id bigint, item_id bigint, score float, file_name string",
         )
         self.quarantine = BatchTable(
             spark, f"{folder}/quarantine", "file_name string, line_text string, fault string"

@@ -102,11 +102,15 @@ class OnlineTraining(StreamJob):
         self.versions = Versions(spark, f"{folder}/model")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return usable_events(feed).selectExpr("event_id AS rating_id", "user_id", "item_id", "score")
+        return usable_events(feed).selectExpr(
+            "event_id AS rating_id", "user_id", "item_id", "score"
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         fitted = fit(batch, self._settings, warm_start=self.read(before=batch_id))
-        self.versions.publish_table(batch_id, fitted.vectors.select(*self.COLUMNS), rank=fitted.rank)
+        self.versions.publish_table(
+            batch_id, fitted.vectors.select(*self.COLUMNS), rank=fitted.rank
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
         """The vectors of the latest version, or of the one before batch ``before``."""

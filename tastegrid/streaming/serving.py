@@ -85,8 +85,12 @@ class PredictionFeedback(StreamJob):
         # With the day in the join key, a row is compared with two days of its pair, not all time.
         requested_at = F.col("requested_at")
         days = F.array(requested_at, requested_at + ONE_DAY).cast("array<date>")
-        served = requests.select("pair_id", "user_id", "item_id", requested_at, F.explode(days).alias("day"))
-        rated = usable_events(feed.drop("rated_at")).withColumn("day", F.col("received_at").cast("date"))
+        served = requests.select(
+            "pair_id", "user_id", "item_id", requested_at, F.explode(days).alias("day")
+        )
+        rated = usable_events(feed.drop("rated_at")).withColumn(
+            "day", F.col("received_at").cast("date")
+        )
         return (
             served.join(rated, ["user_id", "item_id", "day"])
             .where(F.col("received_at").between(requested_at, requested_at + ONE_DAY))

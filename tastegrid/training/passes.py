@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from tastegrid.kernels import merging, sgd
 from tastegrid.kernels.sgd import DivergenceError, Move, Steps
 from tastegrid.kernels.units import SLAB_SCHEMA
+from tastegrid.plans.scratch import Scratch
 from tastegrid.plans.units import apply_by_unit
 
 CHUNK_SCHEMA = f"{SLAB_SCHEMA}, stratum bigint, n_visits bigint"
@@ -28,12 +30,13 @@ def pack(
     strata: Sequence[int],
     units: int,
     tasks: int,
-    longest_chain: int = sgd.VISITS_PER_CHUNK,
+    longest_chain: int = sys.maxsize,
 ) -> DataFrame:
     """Sort ratings by ``turn`` within each ``stratum`` and ``unit``, and pack them into chunks.
 
     This is the only time that training shuffles ratings row by row; passes move whole chunks. A
-    task gets consecutive cells, so a table partitioned by stratum has few files.
+    task gets consecutive cells, so a table partitioned by stratum has few files. A chunk's
+    ``slab_no`` is the number of its first visit.
 
     By default every update sees all earlier ones. With ``longest_chain``, a vector visited more
     often than that in a chunk is trained in parallel lanes, which are averaged after the chunk.
@@ -68,9 +71,9 @@ def run_pass(
     """Train on one stratum's chunks: sequentially within each ``unit``, in parallel across them.
 
     Args:
-        vectors: Slabs from the pass before, or rows of ``unit``, ``is_item``, ``id``, ``n_updates``,
-            ``features``, ``pace`` (a factor on the step size) and ``shrink`` (the share of the
-            penalty that one visit applies). Any other columns pass through.
+        vectors: Slabs from the pass before, or rows of ``unit``, ``is_item``, ``id``,
+            ``n_updates``, ``features``, ``pace`` (a factor on the step size) and ``shrink`` (the
+            share of the penalty that one visit applies). Any other columns pass through.
         chunks: The stratum's part of what :func:`pack` made.
         steps: The step sizes.
         move: Gives the trained vectors their units for the next pass.
@@ -87,6 +90,26 @@ def run_pass(
     )
 
 
+def run_pass_in_slices(
+    scratch: Scratch, vectors: DataFrame, chunks: DataFrame, steps: Steps, tasks: int, capacity: int
+) -> DataFrame:
+    """The same pass, on rows and without a move, for units of more than ``capacity`` vectors.
+
+    The cells are worked through a slice of consecutive visits at a time, and a task gets only the
+    vectors that its slice touches.
+    """
+    key, visits_per_slice = ["is_item", "id"], max(1, capacity // 2)
+    (last_chunk_from,) = chunks.agg(F.max("slab_no")).first()
+    for done in range(0, last_chunk_from or 0, visits_per_slice):
+        part = chunks.where(F.col("slab_no").between(done + 1, done + visits_per_slice))
+        visited = part.mapInArrow(sgd.visited_ids, "is_item boolean, id bigint")
+        touched, resting = (vectors.join(visited, key, how) for how in ("semi", "anti"))
+        trained = run_pass(touched, part, steps, sgd.stay, tasks, touched.schema)
+        superseded, vectors = vectors, scratch.table(trained.union(resting).select(vectors.columns))
+        scratch.release(superseded)
+    return vectors
+
+
 def merge_copies(copies: DataFrame, steps: Steps, tasks: int, keep_copies: bool) -> DataFrame:
     """Combine what the copies of each ``variant``, ``is_item`` and ``id`` have learned.
 

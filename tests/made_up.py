@@ -17,7 +17,13 @@ _ID, _TIME, _SCORE, _TEXT = pa.int64(), pa.timestamp("us"), pa.float32(), pa.str
 _PAIR = {"user_id": _ID, "item_id": _ID}
 COLUMNS = {
     "ratings": {"rating_id": _ID, **_PAIR, "score": _SCORE, "rated_at": _TIME},
-    "rating_feed": {"event_id": _ID, **_PAIR, "score": _SCORE, "rated_at": _TIME, "received_at": _TIME},
+    "rating_feed": {
+        "event_id": _ID,
+        **_PAIR,
+        "score": _SCORE,
+        "rated_at": _TIME,
+        "received_at": _TIME,
+    },
     "score_pairs": {"pair_id": _ID, "request_id": _ID, **_PAIR, "requested_at": _TIME},
     "user_factors": {"user_id": _ID, "features": pa.list_(_SCORE)},
     "item_factors": {"item_id": _ID, "features": pa.list_(_SCORE)},
@@ -61,7 +67,9 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> None:
     """Write all standard tables; those that ``rows`` does not name are empty."""
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet"
+        )
 
 
 def awkward_rows() -> dict[str, list[tuple]]:
@@ -74,7 +82,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
     times = [datetime(2024, 2, 29, 2, 30) + timedelta(hours=12 * step) for step in range(24)]
 
     def rating() -> tuple:
-        return draw.choice(users), draw.choice(items), draw.choice(scores), draw.choice([*times, None])
+        return draw.choice(users), draw.choice(items), draw.choice(scores), draw.choice(
+            [*times, None]
+        )
 
     def factors(ids: list) -> list[tuple]:
         ids = sorted({*ids, 100, 101} - {None, 6, 7})
@@ -82,7 +92,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         shared = vectors[10]
         vectors |= {11: shared, 12: shared, 13: [2 * value for value in shared]}
         vectors |= {14: [0.0] * 32, 15: [-0.0] * 32, 16: [], 17: shared[1:], 18: [*shared, 1.0]}
-        vectors |= {id_: [*shared[1:], odd] for id_, odd in ((19, NAN), (20, -INFINITY), (21, None))}
+        vectors |= {
+            id_: [*shared[1:], odd] for id_, odd in ((19, NAN), (20, -INFINITY), (21, None))
+        }
         return list(vectors.items())
 
     chain = [(200 + step // 2, 200 + (step + 1) // 2, 3.0, None) for step in range(9)]
@@ -91,15 +103,23 @@ def awkward_rows() -> dict[str, list[tuple]]:
     draw.shuffle(feed)
     files = ["a.tsv", "A.tsv", "", "_hidden", ".dot", "in/a folder%20=ñ*", "007"]
     lines = [(name, line) for name in files[1:] for line in draw.choices(list(RATING_LINES), k=30)]
-    lines += [(files[0], f"{draw.randrange(9)}\t{draw.randrange(9)}\t{at % 5}") for at in range(200)]
+    lines += [
+        (files[0], f"{draw.randrange(9)}\t{draw.randrange(9)}\t{at % 5}") for at in range(200)
+    ]
     lines += [("every kind", line) for line in RATING_LINES] + [("blank", "")]
     values = " ".join(["0.5", "-1.0E-4", "+.25", "4.", "1e0"] * 2)
     records = [f"{id_}: {values} " for id_ in (1, 2, "+03", -1, LARGEST, LARGEST + 1, "4 ")]
-    records += [f"2: {values.replace('4.', '2.')}", f"1: {values.replace('4.', 'NaN')} ", "A heading"]
+    records += [
+        f"2: {values.replace('4.', '2.')}",
+        f"1: {values.replace('4.', 'NaN')} ",
+        "A heading",
+    ]
     records += [f"5: {values}  ", f"6: {values} 1.0 ", f"7: {values}e99", f"8:{values}", "", "9: "]
     records += [f"10: {values.replace('1e0', '1e99')}", f"11: 0.5 11: {values} "]
     return {
-        "ratings": [(7 * at - 70, *row) for at, row in enumerate([*chain, *(rating() for _ in range(900))])],
+        "ratings": [
+            (7 * at - 70, *row) for at, row in enumerate([*chain, *(rating() for _ in range(900))])
+        ],
         "rating_feed": feed,
         "score_pairs": [
             (at, draw.choice([1, 1, 1, *range(9)]), *rating()[:2], draw.choice(times[16:]))
@@ -117,7 +137,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
 
 def planted_ratings(n_users: int, n_items: int, n_ratings: int, seed: int = 0) -> pa.Table:
-    """Noise-free scores around 3 that depend on two hidden tastes, and on no user or item offset."""
+    """Noise-free scores around 3 that depend on two hidden tastes and on no offsets."""
     draw = np.random.default_rng(seed)
     users, items = draw.integers(n_users, size=n_ratings), draw.integers(n_items, size=n_ratings)
     return planted_scores(users, items)
@@ -126,4 +146,6 @@ def planted_ratings(n_users: int, n_items: int, n_ratings: int, seed: int = 0) -
 def planted_scores(users: np.ndarray, items: np.ndarray) -> pa.Table:
     """Such scores for the given pairs."""
     scores = 3 + np.cos(users * 0.7 - items * 1.3)
-    return pa.table({"rating_id": np.arange(len(users)), "user_id": users, "item_id": items, "score": scores})
+    return pa.table(
+        {"rating_id": np.arange(len(users)), "user_id": users, "item_id": items, "score": scores}
+    )

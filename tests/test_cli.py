@@ -4,19 +4,12 @@ import json
 
 import pytest
 
-from tastegrid import cli, session
+from tastegrid import cli
 from tastegrid.sources.model_store import read_model_manifest
 
 PATHS = ["--input", "in", "--output", "out"]
 
 
-@pytest.fixture
-def command_session(spark):
-    yield
-    for setting in session.DEFAULTS:
-        spark.conf.unset(setting)
-
-
 def test_defaults():
     options = cli.build_parser().parse_args(["train", *PATHS])
     chosen = options.rank, options.blocks, options.iterations, options.step_decay, options.penalty
@@ -46,7 +39,7 @@ def test_malformed_options_are_refused(arguments):
     assert stop.value.code == 2
 
 
-def test_train_reads_a_file_and_writes_everything(spark, command_session, tmp_path, capsys):
+def test_train_reads_a_file_and_writes_everything(spark, tmp_path, capsys):
     lines = [f"{at % 7}\t{at % 5}\t{at % 4 + 1}" for at in range(100)]
     (tmp_path / "ratings.tsv").write_text("\r\n".join(["user\titem\tscore", *lines]))
     paths = ["--input", f"{tmp_path}/ratings.tsv", "--output", f"{tmp_path}/out"]
@@ -59,7 +52,7 @@ def test_train_reads_a_file_and_writes_everything(spark, command_session, tmp_pa
     assert {path.name for path in (tmp_path / "out").iterdir()} >= exports
 
 
-def test_run_writes_a_jobs_result(spark, command_session, supplied, tmp_path):
+def test_run_writes_a_jobs_result(spark, supplied, tmp_path):
     cli.main(["run", "stream_latest_ratings", "--data", supplied.path, "--output", str(tmp_path)])
     n_pairs = len({rating[:2] for rating in supplied.events})
     assert spark.read.parquet(f"{tmp_path}/result").count() == n_pairs

@@ -30,14 +30,18 @@ def tiny_model(spark):
 
 def test_errors_worked_out_by_hand(spark, tiny_model):
     rows = [("0", 0, 4), ("0", 0, 1), ("1", 1, 3.5), ("3", 2, 3), ("9", 0, 5)]
-    ratings = as_ratings(small_table(spark, rows, "who string, what int, stars float"), "who", "what", "stars")
+    ratings = as_ratings(
+        small_table(spark, rows, "who string, what int, stars float"), "who", "what", "stars"
+    )
     assert_same_rows(rmse(ratings, tiny_model), [(4, 1, 1.145644, 1.307032)], tolerance=1e-6)
     assert_same_rows(rmse(ratings.where("user_id = 9"), tiny_model), [(0, 1, None, None)])
 
 
 def test_an_often_rated_pair_is_matched_completely_over_lanes(spark, tiny_model, monkeypatch):
     monkeypatch.setattr(evaluation, "MATCHES_PER_LANE", 100)
-    ratings = spark.range(40).selectExpr("id AS event_id", "3L AS user_id", "2L AS item_id", "id AS score")
+    ratings = spark.range(40).selectExpr(
+        "id AS event_id", "3L AS user_id", "2L AS item_id", "id AS score"
+    )
     expected = [(first, second, 3, 2, 3.0, second) for first in range(40) for second in range(40)]
     assert_same_rows(evaluation.match_actuals(ratings, tiny_model, "event_id"), expected)
 
@@ -51,22 +55,31 @@ def test_a_dot_product_adds_its_terms_in_order(spark, rank):
 
 
 def test_the_split_ignores_row_order_and_follows_the_seed(spark):
-    ratings = spark.range(2000).selectExpr("id AS rating_id", "1 AS user_id", "1 AS item_id", "1 AS score")
+    ratings = spark.range(2000).selectExpr(
+        "id AS rating_id", "1 AS user_id", "1 AS item_id", "1 AS score"
+    )
     train = set(split_ratings(ratings)[0].collect())
     assert train == set(split_ratings(ratings.repartition(7))[0].collect())
-    assert len(train & set(split_ratings(ratings, seed=1)[0].collect())) == pytest.approx(1280, abs=90)
+    assert (
+        len(train & set(split_ratings(ratings, seed=1)[0].collect())) == pytest.approx(1280, abs=90)
+    )
 
 
 def test_a_starting_vector_depends_only_on_seed_side_and_id(spark):
-    few, more = (small_table(spark, rows, RATINGS) for rows in ([(2, 1, 1.0)], [(3, 1, 5.0), (-4, -1, 1.0)]))
+    few, more = (
+        small_table(spark, rows, RATINGS) for rows in ([(2, 1, 1.0)], [(3, 1, 5.0), (-4, -1, 1.0)])
+    )
     sparse = vectors_of(uniform_factors(few, 3).collect())
     dense = vectors_of(uniform_factors(more, 3, dense=True).collect())
-    assert sorted(dense) == [*(("item", id_) for id_ in (-1, 0, 1)), *(("user", id_) for id_ in (-4, 0, 1, 2, 3))]
+    assert sorted(dense) == [
+        *(("item", id_) for id_ in (-1, 0, 1)),
+        *(("user", id_) for id_ in (-4, 0, 1, 2, 3)),
+    ]
     assert all((dense[key] == vector).all() for key, vector in sparse.items())
 
 
 def test_hot_ids_are_found_among_more_ids_than_the_sketch_tracks(spark):
-    item = "CASE WHEN id < 800 THEN -1 WHEN id % 500 = 7 THEN -2 WHEN id % 1001 = 0 THEN -3 ELSE id END"
+    item = "if(id < 800, -1, if(id % 500 = 7, -2, if(id % 1001 = 0, -3, id)))"
     ratings = spark.range(0, 400_000, 1, 3).selectExpr("id AS user_id", f"{item} AS item_id")
     estimates = {row[:2]: row.est_ratings for row in profile.hot_id_estimates(ratings).collect()}
     assert estimates == pytest.approx({("item", -1): 800, ("item", -2): 798}, abs=200)
@@ -76,7 +89,9 @@ def test_order_agreement_of_users_too_large_for_one_task(spark, monkeypatch):
     monkeypatch.setattr(order_agreement, "POINTS_PER_SLICE", 25)
     draw = np.random.default_rng(0)
     rows = [(0, int(draw.integers(60)), draw.random()) for _ in range(300)]
-    rows += [(user, int(draw.integers(60)), float(draw.integers(4))) for user in [1] * 200 + [2] * 9]
+    rows += [
+        (user, int(draw.integers(60)), float(draw.integers(4))) for user in [1] * 200 + [2] * 9
+    ]
     users = small_table(spark, [(user, [1.0]) for user in range(3)], FACTORS)
     items = small_table(spark, [(item, [item % 41]) for item in range(60)], FACTORS)
     expected = []
@@ -84,14 +99,18 @@ def test_order_agreement_of_users_too_large_for_one_task(spark, monkeypatch):
         pairs = combinations([(item % 41, score) for own, item, score in rows if own == user], 2)
         signs = [np.sign((a[0] - b[0]) * (a[1] - b[1])) for a, b in pairs if a[1] != b[1]]
         expected.append((user, *map(signs.count, (1, -1, 0)), (1 + float(np.mean(signs))) / 2))
-    counted = order_agreement.order_agreement(small_table(spark, rows, RATINGS), FactorModel(1, users, items))
+    counted = order_agreement.order_agreement(
+        small_table(spark, rows, RATINGS), FactorModel(1, users, items)
+    )
     assert_same_rows(counted, expected)
 
 
 def test_long_chains_are_components(spark, monkeypatch):
     monkeypatch.setattr(contraction, "LINKS_PER_BATCH", 5)
     rows = [(step // 2, (step + 1) // 2, 1.0) for step in range(600) if step != 400]
-    assert_same_rows(connected_components(small_table(spark, rows, RATINGS)), brute_force.components(rows))
+    assert_same_rows(
+        connected_components(small_table(spark, rows, RATINGS)), brute_force.components(rows)
+    )
 
 
 def test_fewer_distinct_vectors_than_clusters_get_one_each(spark):
@@ -106,8 +125,12 @@ def test_merging_a_feed_again_or_a_late_one_changes_nothing(spark, tmp_path):
         return small_table(spark, rows, f"{key} bigint, {RATINGS}, rated_at timestamp_ntz")
 
     current = CurrentRatings(spark, str(tmp_path))
-    current.rebuild(ratings("rating_id", [(8, 1, 1, 1.0, 5), (9, 2, 1, 1.0, 5), (7, 3, 1, 1.0, None)]))
-    feed = ratings("event_id", [(1, 1, 1, 2.0, 5), (2, 2, 1, 2.0, 4), (3, 3, 1, 2.0, None), (4, 4, 1, 2.0, 2)])
+    current.rebuild(
+        ratings("rating_id", [(8, 1, 1, 1.0, 5), (9, 2, 1, 1.0, 5), (7, 3, 1, 1.0, None)])
+    )
+    feed = ratings(
+        "event_id", [(1, 1, 1, 2.0, 5), (2, 2, 1, 2.0, 4), (3, 3, 1, 2.0, None), (4, 4, 1, 2.0, 2)]
+    )
     for events in (feed, feed, ratings("event_id", [(5, 4, 1, 3.0, 1), (6, 1, 1, 3.0, None)])):
         current.merge(events)
         expected = [(1, 2.0, True), (2, 1.0, True), (3, 2.0, True), (4, 2.0, False)]

@@ -37,7 +37,9 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, no_broadcast, how):
     salted = joins.lookup(facts, items, "item_id", how, joins.HotKeys(facts))
     plain = facts.join(items, "item_id", how)
     assert salted.columns == plain.columns
-    assert salted.toArrow().sort_by("user_id").to_pydict() == plain.toArrow().sort_by("user_id").to_pydict()
+    assert salted.toArrow().sort_by("user_id").to_pydict() == plain.toArrow().sort_by(
+        "user_id"
+    ).to_pydict()
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys_evenly(spark, skewed, no_broadcast):
@@ -58,7 +60,9 @@ def test_numbering_equals_a_window_also_for_a_group_that_spans_tasks(spark):
     order = [F.desc_nulls_last("points"), F.col("id")]
     numbered = number_rows(rows, ["team"], order, "place")
     assert len(numbered.inputFiles()) > 1
-    compared = numbered.withColumn("true", F.row_number().over(Window.partitionBy("team").orderBy(*order)))
+    compared = numbered.withColumn(
+        "true", F.row_number().over(Window.partitionBy("team").orderBy(*order))
+    )
     assert compared.where("place = `true`").count() == compared.count() == 300_000
 
 
@@ -72,7 +76,10 @@ def test_a_unit_gets_all_resident_rows_and_the_others_in_order(spark):
     resident = spark.range(97 * 4).selectExpr("id % 4 AS unit", "array(id) AS payload")
     streamed = spark.range(1000).selectExpr("1 + id % 4 AS unit", "-id AS turn")
     schema = "unit bigint, held bigint, turns array<bigint>"
-    expected = [(0, 97, []), *((unit, 97, sorted(range(1 - unit, -1000, -4))) for unit in (1, 2, 3))]
+    expected = [
+        (0, 97, []),
+        *((unit, 97, sorted(range(1 - unit, -1000, -4))) for unit in (1, 2, 3)),
+    ]
     assert_same_rows(apply_by_unit(resident, streamed, describe, schema, 2, ["turn"]), expected)
 
 

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tastegrid.jobs import backfills
 from tastegrid.jobs.inputs import Inputs
 from tastegrid.sources.lines import read_lines
+from tastegrid.streaming.base import with_max_delay
 from tastegrid.streaming.ingest import LatestRatings, RatingCounts, TextIngest
 from tastegrid.streaming.learning import OnlineTraining, UserAdaptation
 from tastegrid.streaming.replay import TableArchive, replay
@@ -29,7 +30,9 @@ def crash_after_writing(job, *streams):
 
 def run_roughly(make_job, folder, *deliveries):
     """Run a job on two deliveries per stream, the second of which it has to process twice."""
-    archives = {f"{folder}/in{at}": TableArchive(first, "") for at, (first, _) in enumerate(deliveries)}
+    archives = {
+        f"{folder}/in{at}": TableArchive(first, "") for at, (first, _) in enumerate(deliveries)
+    }
     for turn in (0, 1):
         for (inbox, archive), portions in zip(archives.items(), deliveries):
             archive.deliver(portions[turn], inbox)
@@ -53,7 +56,9 @@ def scrambled_feed(inputs):
 
 
 def test_counts(spark, supplied, inputs, scrambled_feed, tmp_path):
-    result = run_roughly(lambda: RatingCounts(spark, str(tmp_path), inputs.ratings), tmp_path, scrambled_feed)
+    result = run_roughly(
+        lambda: RatingCounts(spark, str(tmp_path), inputs.ratings), tmp_path, scrambled_feed
+    )
     assert_same_rows(result, supplied.sql(backfills.STREAM_RATING_COUNTS_SQL))
 
 
@@ -63,30 +68,58 @@ def test_latest_ratings(spark, supplied, scrambled_feed, tmp_path):
 
 
 def test_daily_error(spark, supplied, inputs, scrambled_feed, tmp_path):
-    result = run_roughly(lambda: DailyError(spark, str(tmp_path), inputs.model), tmp_path, scrambled_feed)
+    result = run_roughly(
+        lambda: DailyError(spark, str(tmp_path), inputs.model), tmp_path, scrambled_feed
+    )
     assert_same_rows(result, supplied.sql(backfills.STREAM_DAILY_RMSE_SQL))
 
 
-def test_feedback_matches_requests_logged_weeks_late(spark, supplied, inputs, scrambled_feed, tmp_path):
+def test_feedback_matches_requests_logged_weeks_late(
+    spark, supplied, inputs, scrambled_feed, tmp_path
+):
     newest_first = TableArchive(inputs.table("score_pairs"), "pair_id").portions(2)[::-1]
     result = run_roughly(
-        lambda: PredictionFeedback(spark, str(tmp_path), inputs.model), tmp_path, newest_first, scrambled_feed
+        lambda: PredictionFeedback(
+            spark, str(tmp_path), inputs.model
+        ), tmp_path, newest_first, scrambled_feed
     )
     assert_same_rows(result, supplied.sql(backfills.STREAM_PREDICTION_FEEDBACK_SQL))
 
 
+def test_a_promised_delay_bounds_the_state_and_changes_no_result(spark, supplied, inputs, tmp_path):
+    job = PredictionFeedback(spark, str(tmp_path), inputs.model)
+    requests, feed = inputs.table("score_pairs"), inputs.table("rating_feed")
+    for requested in (requests, requests.limit(0)):
+        streams = []
+        for rows, time_column in ((requested, "requested_at"), (feed, "received_at")):
+            archive, inbox = TableArchive(rows, time_column), f"{tmp_path}/{time_column}"
+            archive.deliver(rows, inbox)
+            streams.append(with_max_delay(archive.follow(inbox), time_column, "3 days"))
+        query = job.start(*streams)
+        query.awaitTermination()
+    assert_same_rows(job.read(), supplied.sql(backfills.STREAM_PREDICTION_FEEDBACK_SQL))
+    in_join, seen = (operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    assert seen < feed.count() / 4
+    # Without expiry the join would hold every event, and every request once for each of two days.
+    assert in_join < (feed.count() + 2 * requests.count()) / 3
+
+
 def test_user_vectors(spark, inputs, tmp_path):
     archive = TableArchive(inputs.table("rating_feed"), "event_id")
     at_once = replay(UserAdaptation(spark, f"{tmp_path}/once", inputs.model), archive, deliveries=1)
     redelivered = archive.portions(3)[0], archive.rows
-    result = run_roughly(lambda: UserAdaptation(spark, str(tmp_path), inputs.model), tmp_path, redelivered)
+    result = run_roughly(
+        lambda: UserAdaptation(spark, str(tmp_path), inputs.model), tmp_path, redelivered
+    )
     assert_same_rows(result, at_once.collect())
     with pytest.raises(FileExistsError):
         replay(UserAdaptation(spark, f"{tmp_path}/once", inputs.model), archive)
 
 
 def test_online_training(spark, supplied, inputs, scrambled_feed, tmp_path):
-    result = run_roughly(lambda: OnlineTraining(spark, str(tmp_path), inputs.model), tmp_path, scrambled_feed)
+    result = run_roughly(
+        lambda: OnlineTraining(spark, str(tmp_path), inputs.model), tmp_path, scrambled_feed
+    )
     expected = dict.fromkeys(supplied.vectors, 0) | brute_force.count_ends(supplied.events)
     assert_same_rows(result.drop("features"), [(*key, count) for key, count in expected.items()])
 
@@ -95,11 +128,15 @@ def test_text_files_are_ingested_once(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
     (inbox / "first.tsv").write_text("1\t2\t3\n1\t2\t3\n\n")
-    TextIngest(spark, str(tmp_path)).start(read_lines(spark.readStream, str(inbox))).awaitTermination()
+    TextIngest(spark, str(tmp_path)).start(
+        read_lines(spark.readStream, str(inbox))
+    ).awaitTermination()
     (inbox / "second.tsv").write_text("4\t5\t0.5\n4\t5\n")
     crash_after_writing(TextIngest(spark, str(tmp_path)), read_lines(spark.readStream, str(inbox)))
 
     job = TextIngest(spark, str(tmp_path))
     job.start(read_lines(spark.readStream, str(inbox))).awaitTermination()
     assert_same_rows(job.read(), [("first.tsv", 2, 1, 6.0), ("second.tsv", 1, 1, 0.5)])
-    assert_same_rows(job.quarantine.read(), [("first.tsv", "", "short"), ("second.tsv", "4\t5", "short")])
+    assert_same_rows(
+        job.quarantine.read(), [("first.tsv", "", "short"), ("second.tsv", "4\t5", "short")]
+    )

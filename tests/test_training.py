@@ -37,15 +37,21 @@ def train_one_cell(users, items, shrink, visits, steps):
         "n_updates": np.zeros(n, int),
         "features": to_vectors(np.vstack([users, items])),
     }
-    rows = [dict(zip(("user_id", "item_id", "score"), visit), stratum=0, unit=0) for visit in visits]
+    rows = [
+        dict(zip(("user_id", "item_id", "score"), visit), stratum=0, unit=0) for visit in visits
+    ]
     chunks = sgd.pack_visits(sgd.VISITS_PER_CHUNK, iter([pa.RecordBatch.from_pylist(rows)]))
-    (trained,) = sgd.train_cell(steps, lambda rows: rows, False, pa.record_batch(vectors), unpacked(chunks))
+    (trained,) = sgd.train_cell(
+        steps, lambda rows: rows, False, pa.record_batch(vectors), unpacked(chunks)
+    )
     return to_matrix(trained["features"])
 
 
 def test_the_item_moves_along_the_new_user_vector():
     visits = [(0, 0, 4.0), (0, 1, 2.0)]
-    trained = train_one_cell([[0.1, 0.2]], [[0.3, 0.4], [0.5, 0.6]], [0.01, 0.02, 0.02], visits, sgd.Steps(100, 0.5))
+    trained = train_one_cell(
+        [[0.1, 0.2]], [[0.3, 0.4], [0.5, 0.6]], [0.01, 0.02, 0.02], visits, sgd.Steps(100, 0.5)
+    )
     by_hand = [[0.482721670, 0.689852926], [0.555853116, 0.792644044], [0.644126559, 0.806423555]]
     np.testing.assert_allclose(trained, by_hand, atol=1e-8)
 
@@ -63,7 +69,9 @@ def test_waves_and_chunks_give_the_result_of_visiting_one_by_one(visits, min_wav
         trained = train_one_cell(users, items, 0.01, visits, sgd.Steps(2500, 0.5))
     for visit_no, (user, item, score) in enumerate(visits, 1):
         step = (2500 + visit_no) ** -0.5
-        users[user], items[item] = brute_force.update(users[user], items[item], score, step, 0.01, 0.01)
+        users[user], items[item] = brute_force.update(
+            users[user], items[item], score, step, 0.01, 0.01
+        )
     np.testing.assert_allclose(trained, np.vstack([users, items]), atol=1e-12)
 
 
@@ -87,7 +95,9 @@ def test_training_learns_hidden_tastes(lopsided, monkeypatch, layout):
     train, test = split_ratings(lopsided)
     fitted = fit(train, chosen)
 
-    assert fitted.vectors.where("n_updates = 7 * n_ratings").count() == fitted.vectors.count() == 550
+    assert (
+        fitted.vectors.where("n_updates = 7 * n_ratings").count() == fitted.vectors.count() == 550
+    )
     assert fitted.n_selected == [train.count()] * 7
     errors = rmse(test, fitted.model, baseline=fitted.mean_score).first()
     assert errors.rmse < 0.15 * errors.baseline_rmse
@@ -96,12 +106,19 @@ def test_training_learns_hidden_tastes(lopsided, monkeypatch, layout):
 @pytest.mark.parametrize("shards", [1, 3])
 def test_cells_are_even_and_those_of_a_stratum_share_no_copy(lopsided, shards):
     layout = grid.Grid(QUICK, blocks=4, shards=shards)
-    copies = {"user_copies": f"if(user_id = 0, {4 * shards}, 1)", "item_copies": "if(item_id = 0, 4, 1)"}
-    visits = layout.visits(lopsided.withColumns({"variant": F.lit(0)} | {k: F.expr(v) for k, v in copies.items()}))
+    copies = {
+        "user_copies": f"if(user_id = 0, {4 * shards}, 1)",
+        "item_copies": "if(item_id = 0, 4, 1)",
+    }
+    visits = layout.visits(
+        lopsided.withColumns({"variant": F.lit(0)} | {k: F.expr(v) for k, v in copies.items()})
+    )
     sizes = [row["count"] for row in visits.groupBy("stratum", "unit").count().collect()]
     assert len(sizes) == 16 * shards and sum(sizes) == 45_000 and max(sizes) < 1.6 * np.mean(sizes)
     for side in ("user", "item"):
-        places = visits.groupBy("stratum", f"{side}_id", f"{side}_unit").agg(F.count_distinct("unit").alias("n"))
+        places = visits.groupBy("stratum", f"{side}_id", f"{side}_unit").agg(
+            F.count_distinct("unit").alias("n")
+        )
         assert places.where("n > 1").isEmpty()
 
 
@@ -122,7 +139,14 @@ def test_the_result_depends_on_the_seed_but_not_on_row_order(spark):
 
 
 def test_a_uniform_start_with_long_steps_stays_finite_on_a_dense_domain(spark):
-    chosen = SgdSettings(blocks=2, iterations=3, strata="resample", schedule="update", start="uniform", id_domain="dense")
+    chosen = SgdSettings(
+        blocks=2,
+        iterations=3,
+        strata="resample",
+        schedule="update",
+        start="uniform",
+        id_domain="dense",
+    )
     fitted = fit(small_table(spark, [*TINY, (-2, 1, 3.0)], RATINGS), chosen)
     users = {row.id: row.n_ratings for row in fitted.vectors.where("side = 'user'").collect()}
     assert users == {-2: 1, 0: 2, 1: 1, 2: 0, 3: 2} and fitted.model.is_sound()
@@ -137,7 +161,9 @@ def test_resampled_shards_count_every_update_once(lopsided, monkeypatch):
 
 @pytest.mark.parametrize("score", ["score * 1e6", "-score / 1e3", "if(rating_id = 0, 1e30, score)"])
 def test_steps_follow_the_scale_of_the_scores(spark, score):
-    ratings = spark.createDataFrame(made_up.planted_ratings(60, 40, 3000)).withColumn("score", F.expr(score))
+    ratings = spark.createDataFrame(made_up.planted_ratings(60, 40, 3000)).withColumn(
+        "score", F.expr(score)
+    )
     fitted = fit(ratings, replace(QUICK, iterations=2, penalty=0.0))
     errors = rmse(ratings, fitted.model, baseline=0.0).first()
     assert errors.rmse < errors.baseline_rmse * (1.1 if "1e30" in score else 0.1)
@@ -152,17 +178,26 @@ def test_unusable_ratings_are_refused(spark, row):
 def test_a_fold_is_predicted_without_its_own_scores(spark):
     ratings = spark.createDataFrame(made_up.planted_ratings(30, 20, 600))
     before = selection.cross_validate(ratings, QUICK, folds=3)
-    spoiled = before.withColumn("score", F.expr("if(fold_no = 1, -40, score)")).select(ratings.columns)
+    spoiled = before.withColumn("score", F.expr("if(fold_no = 1, -40, score)")).select(
+        ratings.columns
+    )
     after = selection.cross_validate(spoiled, QUICK, folds=3)
-    fold = [run.where("fold_no = 1").select("rating_id", "prediction").collect() for run in (before, after)]
+    fold = [
+        run.where("fold_no = 1").select("rating_id", "prediction").collect()
+        for run in (before, after)
+    ]
     assert_same_rows(*fold, tolerance=1e-5)
 
 
-def test_resuming_ignores_a_half_written_state_and_refuses_other_settings(spark, supplied, tmp_path):
+def test_resuming_ignores_a_half_written_state_and_refuses_other_settings(
+    spark, supplied, tmp_path
+):
     inputs, folder, chosen = Inputs(spark, supplied.path), str(tmp_path), OrderedSettings()
     with pytest.raises(FileNotFoundError):
         ordered.train_resumably(inputs.ratings, folder, 2, chosen)
-    ordered.train_resumably(inputs.ratings, folder, 1, chosen, ordered.Progress.starting_from(inputs.model, 10_000))
+    ordered.train_resumably(
+        inputs.ratings, folder, 1, chosen, ordered.Progress.starting_from(inputs.model, 10_000)
+    )
     # What a stop during the next save would leave; the content is made up.
     (tmp_path / "data" / "2-unfinished").mkdir()
     (tmp_path / "data" / "2-unfinished" / "part-0.parquet").write_text("PAR1")
@@ -171,12 +206,27 @@ def test_resuming_ignores_a_half_written_state_and_refuses_other_settings(spark,
     with pytest.raises(ValueError, match="trained with"):
         ordered.train_resumably(inputs.ratings, folder, 3, replace(chosen, penalty=1.0))
     resumed = ordered.train_resumably(inputs.ratings, folder, 3, chosen)
-    assert_same_rows(resumed.vectors, brute_force.ordered_training(supplied.ratings, supplied.vectors, 3)[0])
+    assert_same_rows(
+        resumed.vectors, brute_force.ordered_training(supplied.ratings, supplied.vectors, 3)[0]
+    )
+
+
+def test_blocks_too_large_for_a_task_are_trained_in_slices_to_the_same_end(
+    spark, supplied, monkeypatch
+):
+    monkeypatch.setattr(units, "UNIT_BYTES", 20 * 32 * 8)
+    monkeypatch.setattr(sgd, "VISITS_PER_CHUNK", 8)
+    inputs = Inputs(spark, supplied.path)
+    start = ordered.Progress.starting_from(inputs.model, 10_000)
+    _, expected = brute_force.ordered_training(supplied.ratings, supplied.vectors, 2)
+    assert_same_rows(ordered.training_curve(inputs.ratings, start, 2, OrderedSettings()), expected)
 
 
 def test_diverged_vectors_are_never_saved(spark, supplied, tmp_path):
     inputs = Inputs(spark, supplied.path)
-    start, long_steps = ordered.Progress.starting_from(inputs.model), OrderedSettings(step_decay=0.0)
+    start, long_steps = ordered.Progress.starting_from(inputs.model), OrderedSettings(
+        step_decay=0.0
+    )
     with pytest.raises(DivergenceError):
         ordered.train_resumably(inputs.ratings, str(tmp_path), 2, long_steps, start)
     assert not (tmp_path / "versions").exists()
@@ -196,7 +246,9 @@ def test_least_squares_is_exact_when_ids_are_split_over_tasks(spark, supplied, m
     assert_same_rows(folded, brute_force.fold_in(supplied.events, supplied.vectors))
 
 
-def test_biases_are_the_same_when_too_many_to_broadcast(spark, supplied, many_hot_keys, monkeypatch):
+def test_biases_are_the_same_when_too_many_to_broadcast(
+    spark, supplied, many_hot_keys, monkeypatch
+):
     monkeypatch.setattr(biases, "MAX_BROADCAST_IDS", 0)
     fitted = biases.fit_biases(Inputs(spark, supplied.path).ratings, alternations=2)
     assert_same_rows(fitted, brute_force.biases(supplied.ratings, 2))
