@@ -32,5 +32,11 @@ def random_vector(length: int | Column, purpose: str, seed: int, *keys: Column |
     return F.transform(row_bits, lambda bits, at: _fraction(F.xxhash64(bits, at)))
 
 
+def random_noise(length: int | Column, purpose: str, seed: int, *keys: Column | str) -> Column:
+    """An array of independent uniform doubles from -0.5 to 0.5."""
+    row_bits = F.array_repeat(random_bits(purpose, seed, *keys), length)
+    return F.transform(row_bits, lambda bits, at: F.xxhash64(bits, at) * 2.0**-64)
+
+
 def _fraction(bits: Column) -> Column:
     return F.shiftrightunsigned(bits, 11) * 2.0**-53

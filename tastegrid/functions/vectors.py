@@ -48,9 +48,15 @@ def squared_norm(features: str | Column) -> Column:
     return F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
-def combine(left_weight: Column, left: str, right_weight: Column, right: str) -> Column:
+def combine(
+    left_weight: Column, left: Column | str, right_weight: Column, right: Column | str
+) -> Column:
     """The vector ``left_weight * left + right_weight * right``."""
-    return F.zip_with(left, right, lambda x, y: left_weight * x + right_weight * y)
+    # Spark would compute a weight anew for every value; as a lambda's argument it is computed once.
+    weights = F.array(F.struct(left_weight.alias("left"), right_weight.alias("right")))
+    return F.transform(
+        weights, lambda by: F.zip_with(left, right, lambda x, y: by["left"] * x + by["right"] * y)
+    )[0]
 
 
 def vector_sum(features: str, rank: int, weight: str = "1D") -> Column:

@@ -6,7 +6,7 @@ rows which go from task to task many times without Spark having to look inside t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -37,7 +37,7 @@ def to_slabs(batches: Batches) -> Batches:
             yield slab_row(rows, int(unit), slab_no)
 
 
-def unpacked(batches: Iterator[pa.RecordBatch]) -> Batches:
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The rows inside batches of slabs. Batches of ordinary rows pass through."""
     for batch in batches:
         if "slab" in batch.schema.names:
@@ -47,6 +47,15 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Batches:
             yield batch
 
 
+def named_ids(sides: Sequence[str], slabs: Batches) -> Batches:
+    """The ``unit``, ``side`` and ``id`` of the given sides' ids in each slab of ratings."""
+    for ratings in unpacked(slabs):
+        for side in sides:
+            ids = ratings[f"{side}_id"].unique()
+            unit = ratings["unit"].slice(0, len(ids))
+            yield pa.record_batch({"unit": unit, "side": pa.repeat(side, len(ids)), "id": ids})
+
+
 def feed_units(
     work: UnitWork, resident_names: list[str], streamed_names: list[str], batches: Batches
 ) -> Batches:

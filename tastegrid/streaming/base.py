@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.plans.scratch import Scratch
 from tastegrid.sources import files
 
-# The state grows with the events seen, so it belongs on disk unless the session says otherwise.
-STATE_DEFAULTS = {
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -58,8 +57,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result of the batches so far."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, or by default process what has arrived and stop."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, small_state: bool = False
+    ) -> StreamingQuery:
+        """Run a batch every ``interval``, or by default process what has arrived and stop.
+
+        State is kept on disk, unless the session names a store or ``small_state`` vouches that it
+        fits on the heap, where it is several times faster.
+        """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = (
             self.transform(*streams)
@@ -69,7 +74,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _defaults(self.spark, {} if small_state else ROCKSDB_STATE):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -116,3 +116,7 @@ class OnlineTraining(StreamJob):
         """The vectors of the latest version, or of the one before batch ``before``."""
         number = self.versions.latest(before)
         return self._initial if number is None else self.versions.table(number)
+
+    def latest_model(self) -> FactorModel:
+        """The latest published version, for serving."""
+        return FactorModel.from_vectors(self._settings.rank, self.read())

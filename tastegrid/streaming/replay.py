@@ -14,6 +14,8 @@ from tastegrid.sources.lines import read_unpacked_lines, unpack_lines
 from tastegrid.streaming.base import StreamJob
 
 DELIVERIES = 2
+# The state of this many rows takes well under a gigabyte.
+MAX_HEAP_STATE_ROWS = 2_000_000
 
 
 class TableArchive:
@@ -54,9 +56,10 @@ def replay(job: StreamJob, *archives: TableArchive, deliveries: int = DELIVERIES
     if files.exists(job.spark, inbox):
         raise FileExistsError(f"{job.folder} was already backfilled; its rows would arrive twice")
     folders = [f"{inbox}/{number}" for number in range(len(archives))]
+    small_state = sum(archive.rows.count() for archive in archives) <= MAX_HEAP_STATE_ROWS
     for portions in zip(*(archive.portions(deliveries) for archive in archives)):
         for archive, portion, folder in zip(archives, portions, folders):
             archive.deliver(portion, folder)
         streams = [archive.follow(folder) for archive, folder in zip(archives, folders)]
-        job.start(*streams).awaitTermination()
+        job.start(*streams, small_state=small_state).awaitTermination()
     return job.read()

@@ -45,8 +45,9 @@ def pack(
     tasks = min(tasks, cells)
     listed = ", ".join(map(str, strata))
     cell = f"(array_position(array({listed}), stratum) - 1) * {units} + unit"
+    fold = ["smallint(fold)"] if "fold" in visits.columns else []
     return (
-        visits.selectExpr("turn", "int(stratum)", "int(unit)", "user_id", "item_id", "score")
+        visits.selectExpr("turn", "int(stratum)", "int(unit)", "user_id", "item_id", "score", *fold)
         .where(f"stratum IN ({listed})")
         .repartitionById(tasks, F.expr(f"int(({cell}) * {tasks} DIV {cells})"))
         .sortWithinPartitions("turn")
