@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     if options.command == "run":
-        _run_job(options.job, options.data, options.output)
+        result = jobs.run(options.job, _session(options.job), options.data, options.output)
+        write_table(result, f"{options.output}/result").show()
         return
     try:
         settings = SgdSettings(**{name: getattr(options, name) for name in SETTING_HELP})
@@ -83,13 +84,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(name: str, data_dir: str, output_dir: str) -> None:
-    job = jobs.catalogue()[name]
-    writes = "output_dir" in inspect.signature(job).parameters
-    result = job(_session(name), data_dir, *([output_dir] if writes else []))
-    write_table(result, f"{output_dir}/result").show()
-
-
 def _session(command: str) -> SparkSession:
     return SparkSession.builder.appName(f"tastegrid {command}").getOrCreate()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.jobs import assessment, backfills, blocking, exchange, fitting, preparation, serving
 
@@ -27,3 +27,11 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def run(name: str, spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Run the job of that name. If it writes anything, it does so under ``output_dir``."""
+    job = catalogue()[name]
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, data_dir, output_dir)
+    return job(spark, data_dir)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.measures import root_mean_square
-from tastegrid.functions.sides import SIDES, one_side, stack_sides
+from tastegrid.functions.sides import SIDES, one_side, per_id, stack_sides
 from tastegrid.jobs.inputs import EXPORTED_RANK, INPUTS_SQL, TEXT_INPUTS_SQL, Inputs, output_folder
 from tastegrid.model import FactorModel
 from tastegrid.operators.current_ratings import CurrentRatings
-from tastegrid.operators.ratings import per_id, usable_ratings
+from tastegrid.operators.ratings import usable_ratings
 from tastegrid.plans.scratch import materialize
 from tastegrid.sources import count_text, factor_text, model_store, rating_text
 from tastegrid.sources.tables import write_table

@@ -29,8 +29,8 @@ class IdIndex:
         return np.where(self._ids[at] == ids, self._rows[at], -1)
 
 
-def to_matrix(vectors: pa.ListArray, dtype: type = np.float64) -> np.ndarray:
-    """A writable matrix with one row for each of some equally long vectors."""
+def to_matrix(vectors: pa.ListArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A writable matrix with a row for each of some equally long vectors. None keeps their type."""
     return np.array(vectors.flatten(), dtype).reshape(len(vectors), -1)
 
 

@@ -51,10 +51,9 @@ def merge_copies(steps: Steps, keep_copies: bool, copies: Batches) -> Batches:
             pulls, directions = np.ones(features.shape[1]), np.eye(features.shape[1])
             if is_item and variant in moments:
                 strengths, directions = moments[variant]
-                pulls = PULL_MARGIN * strengths + PULL_FLOOR * strengths.sum()
-                pulls = (steps.rates(pace[0], np.ones(1)) * pulls).clip(
-                    np.finfo(np.float32).tiny, 1
-                )
+                rate = steps.rates(pace[0], np.ones(1))
+                pulls = rate * (PULL_MARGIN * strengths + PULL_FLOOR * strengths.sum())
+                pulls = pulls.clip(np.finfo(np.float32).tiny, 1)
             merged = _merged(features, n_updates, sizes, pulls, directions)
 
             n_before = n_before[firsts] + np.add.reduceat(n_updates, firsts)
@@ -62,7 +61,7 @@ def merge_copies(steps: Steps, keep_copies: bool, copies: Batches) -> Batches:
                 merged, n_before = np.repeat(merged, sizes, axis=0), np.repeat(n_before, sizes)
             yield with_columns(
                 batch if keep_copies else batch.take(firsts),
-                features=to_vectors(merged),
+                features=to_vectors(merged.astype(np.float32)),
                 n_before=n_before,
                 n_updates=np.zeros_like(n_before),
             )

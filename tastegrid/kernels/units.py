@@ -17,6 +17,7 @@ UnitWork = Callable[[pa.RecordBatch, Batches], Batches]
 
 SLAB_SCHEMA = "unit bigint, slab_no bigint, slab binary"
 SLAB_BYTES = 1 << 20
+RATINGS_PER_LISTING = 1_000_000
 
 
 def slab_row(rows: pa.RecordBatch, unit: int, slab_no: int, **labels: int) -> pa.RecordBatch:
@@ -24,7 +25,7 @@ def slab_row(rows: pa.RecordBatch, unit: int, slab_no: int, **labels: int) -> pa
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
         writer.write_batch(rows)
-    row = {"unit": unit, "slab_no": slab_no, "slab": sink.getvalue().to_pybytes(), **labels}
+    row = {"unit": unit, "slab_no": slab_no, "slab": memoryview(sink.getvalue()), **labels}
     return pa.RecordBatch.from_pylist([row])
 
 
@@ -42,18 +43,19 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Batches:
     for batch in batches:
         if "slab" in batch.schema.names:
             for slab in batch["slab"]:
-                yield from pa.ipc.open_stream(slab.as_py())
+                yield from pa.ipc.open_stream(slab.as_buffer())
         else:
             yield batch
 
 
 def named_ids(sides: Sequence[str], slabs: Batches) -> Batches:
-    """The ``unit``, ``side`` and ``id`` of the given sides' ids in each slab of ratings."""
-    for ratings in unpacked(slabs):
-        for side in sides:
-            ids = ratings[f"{side}_id"].unique()
-            unit = ratings["unit"].slice(0, len(ids))
-            yield pa.record_batch({"unit": unit, "side": pa.repeat(side, len(ids)), "id": ids})
+    """The ``unit``, ``side`` and ``id`` that slabs of ratings name, with few repeats."""
+    for (unit,), pieces in groups(unpacked(slabs), "unit"):
+        for ratings in sized(pieces, RATINGS_PER_LISTING):
+            for side in sides:
+                ids = ratings[f"{side}_id"].unique()
+                labels = {"unit": pa.repeat(unit, len(ids)), "side": pa.repeat(side, len(ids))}
+                yield pa.record_batch({**labels, "id": ids})
 
 
 def feed_units(

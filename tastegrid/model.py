@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.sides import ITEM, USER, split_sides, stack_sides
+from tastegrid.functions.sides import ITEM, SIDES, USER, per_id, split_sides, stack_sides
 from tastegrid.functions.vectors import dot, is_usable
-from tastegrid.plans.joins import attach_sides
+from tastegrid.plans.joins import HotKeys, attach_sides
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,25 @@ class FactorModel:
         kept = self.vectors.join(new, ["side", "id"], "anti")
         return FactorModel.from_vectors(self.rank, kept.unionByName(new))
 
-    def with_vectors(self, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:
+    def with_figures(self, ratings: DataFrame, figure: Column, how: str = "left") -> FactorModel:
+        """The model with an aggregate ``x`` over each id's ratings beside the id's vector.
+
+        Pairs that look up their vectors then get ``user_x`` and ``item_x`` in the same join.
+        """
+        users, items = (
+            self.factors(side).join(per_id(ratings, side, figure), "id", how) for side in SIDES
+        )
+        return FactorModel(self.rank, users, items)
+
+    def with_vectors(
+        self, pairs: DataFrame, keep_cold: bool = False, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add ``user_features`` and ``item_features`` to rows with ``user_id`` and ``item_id``.
 
-        A cold pair, which lacks either vector, is dropped unless ``keep_cold`` is set.
+        A cold pair, which lacks either vector, is dropped unless ``keep_cold`` is set. If the pairs
+        are costly to compute, pass the ``hot`` keys of the table that they come from.
         """
-        return attach_sides(pairs, self.users, self.items, "left" if keep_cold else "inner")
+        return attach_sides(pairs, self.users, self.items, "left" if keep_cold else "inner", hot)
 
     def with_coverage(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known`` and ``item_known``: whether each has a vector."""
@@ -70,12 +83,14 @@ class FactorModel:
         """The rows whose user and item both have a vector."""
         return attach_sides(pairs, self.users.select("id"), self.items.select("id"), "semi")
 
-    def predict(self, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:
+    def predict(
+        self, pairs: DataFrame, keep_cold: bool = False, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add ``prediction``. A cold pair is dropped, or with ``keep_cold`` predicted as null."""
+        joined = self.with_vectors(pairs, keep_cold, hot)
+        figures = joined.drop(*pairs.columns, "user_features", "item_features").columns
         prediction = dot("user_features", "item_features", self.rank)
-        return self.with_vectors(pairs, keep_cold).select(
-            *pairs.columns, prediction.alias("prediction")
-        )
+        return joined.select(*pairs.columns, *figures, prediction.alias("prediction"))
 
     def residuals(self, ratings: DataFrame, keep_cold: bool = False) -> DataFrame:
         """Add ``prediction`` and ``residual``, which is ``score`` minus the prediction."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.randomness import DEFAULT_SEED, random_fraction
-from tastegrid.functions.sides import ITEM, USER, per_side
+from tastegrid.functions.sides import SIDES, per_id, per_side
 from tastegrid.functions.vectors import is_finite
 from tastegrid.plans.joins import attach_sides
 
@@ -69,14 +69,9 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return per_side(ratings).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
 
 
-def per_id(ratings: DataFrame, side: str, *measures: Column) -> DataFrame:
-    """Aggregates over the ratings of each ``id`` of one side."""
-    return ratings.groupBy(F.col(f"{side}_id").alias("id")).agg(*measures)
-
-
 def with_counts(ratings: DataFrame) -> DataFrame:
     """Add ``n_user`` and ``n_item``, the numbers of ratings of each row's user and item."""
-    users, items = (per_id(ratings, side, F.count("*").alias("n")) for side in (USER, ITEM))
+    users, items = (per_id(ratings, side, F.count("*").alias("n")) for side in SIDES)
     return attach_sides(ratings, users, items).select(
         *ratings.columns, F.col("user_n").alias("n_user"), F.col("item_n").alias("n_item")
     )

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.sides import SIDES
 from tastegrid.functions.vectors import dot
 from tastegrid.model import FactorModel
-from tastegrid.operators.ratings import per_id
-from tastegrid.plans.joins import attach_sides
+from tastegrid.plans.joins import HotKeys
 from tastegrid.plans.numbering import number_rows
 
 
-def with_means(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add ``user_mean``, ``item_mean`` and ``overall_mean``, each null without ratings."""
-    users, items = (per_id(ratings, side, F.avg("score").alias("mean")) for side in SIDES)
-    return attach_sides(pairs, users, items, "left").withColumn(
-        "overall_mean", ratings.agg(F.avg("score")).scalar()
+def predict_beside_means(
+    pairs: DataFrame, model: FactorModel, ratings: DataFrame, keep_cold: bool = False
+) -> DataFrame:
+    """Add ``prediction`` and the ``user_mean``, ``item_mean`` and ``overall_mean`` of ``ratings``.
+
+    A mean is null without ratings. A cold pair is dropped unless ``keep_cold`` is set.
+    """
+    mean = F.avg("score").alias("mean")
+    return (
+        model.with_figures(ratings, mean, "full" if keep_cold else "left")
+        .predict(pairs, keep_cold)
+        .withColumn("overall_mean", ratings.agg(mean).scalar())
     )
 
 
@@ -29,7 +34,7 @@ def predict_with_fallback(pairs: DataFrame, model: FactorModel, ratings: DataFra
         .when(F.isnotnull("user_mean"), "user_mean")
         .otherwise("overall_mean")
     )
-    return model.predict(with_means(pairs, ratings), keep_cold=True).select(
+    return predict_beside_means(pairs, model, ratings, keep_cold=True).select(
         *pairs.columns,
         F.coalesce("prediction", "item_mean", "user_mean", "overall_mean").alias("prediction"),
         basis.alias("basis"),
@@ -56,4 +61,5 @@ def rerank(requests: DataFrame, model: FactorModel) -> DataFrame:
     """The distinct pairs of each ``request_id`` with their ``place``: best first, cold last."""
     candidates = requests.select("request_id", "user_id", "item_id").dropna().distinct()
     order = [F.desc_nulls_last("prediction"), "item_id", "user_id"]
-    return number_rows(model.predict(candidates, keep_cold=True), ["request_id"], order, "place")
+    scored = model.predict(candidates, keep_cold=True, hot=HotKeys(requests))
+    return number_rows(scored, ["request_id"], order, "place")

@@ -94,8 +94,12 @@ def attach(
 
 
 def attach_sides(
-    pairs: DataFrame, users: DataFrame, items: DataFrame, how: str = "inner"
+    pairs: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Look up the user and the item of each pair."""
-    hot = HotKeys(pairs)
+    hot = hot or HotKeys(pairs)
     return attach(attach(pairs, "user", users, how, hot), "item", items, how, hot)

@@ -33,9 +33,8 @@ class Versions:
             return before - 1
         names = files.list_names(self.spark, f"{self.root}/versions")
         numbers = (int(name.removesuffix(".json")) for name in names)
-        return max(
-            (number for number in numbers if before is None or number < before), default=None
-        )
+        earlier = (number for number in numbers if before is None or number < before)
+        return max(earlier, default=None)
 
     def next_number(self) -> int:
         """The number after the latest, or 0 if nothing is published."""
@@ -118,9 +117,9 @@ class KeyedTable:
         both = increments.unionByName(self.rows_for(increments, before=number))
         self.upsert(both.groupBy(*self.key).agg(*sums), number)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish ``rows`` as the table's whole content."""
-        number = self.versions.next_number()
+        number = self.versions.next_number() if number is None else number
         self.versions.publish_table(number, rows.to(self._empty.schema), layers=[number])
 
     def _layers(self, number: int) -> list[int]:

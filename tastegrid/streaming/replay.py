@@ -6,7 +6,10 @@ started from its checkpoint, works off what has arrived and stops, as it would o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.sources import files
@@ -19,17 +22,28 @@ MAX_HEAP_STATE_ROWS = 2_000_000
 
 
 class TableArchive:
-    """Rows that arrive as Parquet files, by ascending ``order``."""
+    """Rows that arrive as Parquet files, by ascending ``order``, an integer that is never null."""
 
     def __init__(self, rows: DataFrame, order: str):
         self.rows = rows
         self.order = order
 
+    @cached_property
+    def extent(self) -> Row:
+        """``n_rows``, and the ``low`` and ``high`` end of their order, which are 0 without rows."""
+        return self.rows.agg(
+            F.count("*").alias("n_rows"),
+            F.zeroifnull(F.min(self.order)).alias("low"),
+            F.zeroifnull(F.max(self.order)).alias("high"),
+        ).first()
+
     def portions(self, count: int) -> list[DataFrame]:
-        """Consecutive ranges of about equal size that together hold every row."""
-        cuts = self.rows.approxQuantile(self.order, [at / count for at in range(count)], 0.01)[1:]
-        portion = sum(((F.col(self.order) > cut).cast("int") for cut in cuts), F.lit(0))
-        return [self.rows.where(portion == number) for number in range(count)]
+        """Consecutive, equally wide ranges of the order that together hold every row."""
+        _, low, high = self.extent
+        cuts = [low + (high - low) * at // count for at in range(1, count + 1)]
+        order = F.col(self.order)
+        later = [(order > start) & (order <= end) for start, end in pairwise(cuts)]
+        return [self.rows.where(within) for within in [order <= cuts[0], *later]]
 
     def deliver(self, portion: DataFrame, folder: str) -> None:
         """Add a portion's files to the folder."""

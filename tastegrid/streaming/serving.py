@@ -61,7 +61,9 @@ class DailyError(StreamJob):
                 total(F.col("residual") * F.col("residual")).alias("squared_error"),
             )
         )
-        self._days.add(increments, batch_id)
+        so_far = self._days.read(before=batch_id).unionByName(increments)
+        sums = [F.sum(name).alias(name) for name in increments.columns[1:]]
+        self._days.replace(so_far.groupBy("rated_day").agg(*sums).coalesce(1), batch_id)
 
     def read(self) -> DataFrame:
         rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.sides import ITEM, OTHER_SIDE, SIDES, USER, stack_sides
-from tastegrid.plans.joins import HotKeys, attach
+from tastegrid.functions.sides import ITEM, OTHER_SIDE, SIDES, USER, per_id, stack_sides
+from tastegrid.plans.joins import HotKeys, lookup
 from tastegrid.plans.scratch import Scratch, materialize
 from tastegrid.plans.units import task_count
 
@@ -30,35 +30,32 @@ def fit_biases(ratings: DataFrame, alternations: int = 10, damping: float = 5.0)
         F.avg("score").alias("mean"),
         *[F.approx_count_distinct(f"{side}_id").alias(side) for side in SIDES],
     ).first()
+    hot = HotKeys(ratings)
     with Scratch(spark) as scratch:
-        pairs = scratch.table(
-            ratings.groupBy("user_id", "item_id")
-            .agg(
-                F.count("*").alias("n"),
-                F.sum(F.col("score").cast("double") - (size.mean or 0.0)).alias("excess"),
-            )
-            .coalesce(task_count(spark, size.ratings, RATINGS_PER_TASK))
-        )
-        hot = HotKeys(pairs)
-        biases = {ITEM: _step(pairs.withColumn("user_bias", F.lit(0.0)), ITEM, damping)}
+        # With a user's ratings next to each other, the sums per user shrink before the shuffle.
+        clustered = scratch.table(
+            ratings.select("user_id", "item_id", "score", hot.salt("user_id").alias("part"))
+            .repartition(task_count(spark, size.ratings, RATINGS_PER_TASK), "user_id", "part")
+            .sortWithinPartitions("user_id")
+            .drop("part")
+        ).withColumn("excess", F.col("score").cast("double") - (size.mean or 0.0))
+        biases = {ITEM: _step(clustered.withColumn("user_bias", F.lit(0.0)), ITEM, damping)}
         steps = ([USER, ITEM] * alternations)[:-1]
-        for steps_left, side in zip(range(len(steps) - 1, -1, -1), steps):
+        for step_no, side in enumerate(steps, 1):
             other = OTHER_SIDE[side]
             small = size[other] <= MAX_BROADCAST_IDS
-            if not small or steps_left % STEPS_PER_WRITE == 0:
+            # The input of the last step is always written, since the result reads it twice.
+            if not small or (len(steps) - step_no) % STEPS_PER_WRITE == 0:
                 biases[other] = scratch.table(biases[other])
-            known = biases[other].select("id", "bias")
+            known = biases[other].select("id", "bias").toDF(f"{other}_id", f"{other}_bias")
             if small:
-                known = F.broadcast(known.toDF(f"{other}_id", f"{other}_bias"))
-                explained = pairs.join(known, f"{other}_id")
+                explained = clustered.join(F.broadcast(known), f"{other}_id")
             else:
-                explained = attach(pairs, other, known, hot=hot)
+                explained = lookup(clustered, known, f"{other}_id", hot=hot)
             biases[side] = _step(explained, side, damping)
         return materialize(stack_sides(biases[USER], biases[ITEM]))
 
 
-def _step(pairs: DataFrame, side: str, damping: float) -> DataFrame:
-    unexplained = F.sum(F.col("excess") - F.col("n") * F.col(f"{OTHER_SIDE[side]}_bias"))
-    return pairs.groupBy(F.col(f"{side}_id").alias("id")).agg(
-        F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias")
-    )
+def _step(ratings: DataFrame, side: str, damping: float) -> DataFrame:
+    bias = f"sum(excess - {OTHER_SIDE[side]}_bias) / (count(*) + {damping}D)"
+    return per_id(ratings, side, F.count("*").alias("n_ratings"), F.expr(bias).alias("bias"))

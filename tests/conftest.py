@@ -1,15 +1,19 @@
-"""The Spark session and the folders of tables that the tests run on."""
+"""The Spark session, the folders of tables that the tests run on, and the jobs' outcomes."""
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from tests.support import Tables
+from tests.support import Outcome, Tables, run_job
+
+# On small tables a job mostly waits for planning and scheduling, so several run at a time.
+JOBS_AT_ONCE = 5
 
 
 def pytest_addoption(parser):
@@ -58,6 +62,23 @@ def tables(request, tmp_path_factory) -> Tables:
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param, learnable=True)
 
 
+@pytest.fixture(scope="session")
+def outcomes(request, spark, tables, tmp_path_factory) -> dict[str, Future]:
+    """A finished run on the tables for each job that a selected test is marked with."""
+    names = {mark.args[0] for test in request.session.items for mark in test.iter_markers("job")}
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {
+            name: pool.submit(run_job, spark, name, tables, tmp_path_factory.mktemp(name))
+            for name in sorted(names)
+        }
+
+
+@pytest.fixture
+def outcome(request, outcomes) -> Outcome:
+    """What the job named in the test's ``job`` mark returned and wrote."""
+    return outcomes[request.node.get_closest_marker("job").args[0]].result()
+
+
 @pytest.fixture(scope="session")
 def supplied() -> Tables:
     """The smallest supplied tables."""

@@ -1,4 +1,4 @@
-"""Reading test tables and comparing results."""
+"""Reading test tables, running jobs on them and comparing results."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from tastegrid import jobs
 from tastegrid.jobs.inputs import INPUTS_SQL, SCHEMAS
 
 Vectors = dict[tuple[str, int], np.ndarray]
@@ -53,6 +55,19 @@ class Tables:
         return {(side, id_): np.array(values) for side, id_, values in self.select("FROM vectors")}
 
 
+class Outcome(NamedTuple):
+    """The result of a job, and the folder that it was given for its outputs."""
+
+    columns: list[str]
+    rows: list[Row]
+    folder: Path
+
+
+def run_job(spark: SparkSession, name: str, tables: Tables, folder: Path) -> Outcome:
+    result = jobs.run(name, spark, tables.path, str(folder))
+    return Outcome(result.columns, result.collect(), folder)
+
+
 def vectors_of(rows: Iterable) -> Vectors:
     """The ``features`` of result rows by ``side`` and ``id``, which must not repeat."""
     rows = list(rows)
@@ -77,9 +92,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(wanted, tuple | list | np.ndarray):
-        return (
-            len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
-        )
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(wanted, float) and got is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
