@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 INFINITY = float("inf")
 
+# A longer sum of terms nests too deeply for Spark's analyser.
+MAX_SPELLED_OUT_RANK = 128
+
 
 def is_finite(value: Column) -> Column:
     """True for a number that is neither NaN nor infinite, null for null."""
@@ -37,6 +40,9 @@ def dot(left: str, right: str, rank: int) -> Column:
     The terms are spelled out, which Spark compiles, whereas it interprets a fold over arrays at a
     fifth of the speed. They are added from first to last, so equal vectors give equal results.
     """
+    if rank > MAX_SPELLED_OUT_RANK:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     terms = (f"double(get({left}, {at})) * double(get({right}, {at}))" for at in range(rank))
     # Spark gives a repeated subexpression a method of its own. Naming each term twice so keeps
     # the stage's main method short enough for the JIT compiler, which is worth a factor of five.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.measures import root_mean_square
 from tastegrid.functions.randomness import DEFAULT_SEED
+from tastegrid.functions.vectors import widen
 from tastegrid.jobs.inputs import INPUTS_SQL, STORED_RANK, Inputs, output_folder
 from tastegrid.operators.gradients import gradient_steps
 from tastegrid.operators.ratings import split_ratings
@@ -73,7 +74,7 @@ def fit_factors(
     """Train a model on the whole log, save it, and list its vectors."""
     fitted = fit(Inputs(spark, data_dir).ratings, settings)
     save_model(fitted.model, f"{output_folder(spark, output_dir)}/model", asdict(settings))
-    return fitted.vectors.select("side", "id", "n_ratings", "features")
+    return fitted.vectors.select("side", "id", "n_ratings", widen("features"))
 
 
 def fit_resampled_diagonals(
@@ -86,7 +87,7 @@ def fit_resampled_diagonals(
     save_model(fitted.model, f"{folder}/model", asdict(settings))
     sizes = small_table(spark, enumerate(fitted.n_selected), "iteration bigint, n_selected bigint")
     write_table(sizes.coalesce(1), f"{folder}/iterations")
-    return fitted.vectors.drop("warm")
+    return fitted.vectors.select("side", "id", "n_ratings", "n_updates", widen("features"))
 
 
 def fit_predict_new_ratings(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -50,6 +50,18 @@ def with_columns(batch: pa.RecordBatch, **changed: pa.Array | np.ndarray) -> pa.
     return pa.record_batch({name: changed.get(name, batch[name]) for name in batch.schema.names})
 
 
+def sorted_by(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """The batch sorted by a column. NumPy reorders its vectors several times faster than Arrow."""
+    order = np.argsort(batch[key].to_numpy(), kind="stable")
+
+    def reordered(column: pa.Array) -> pa.Array:
+        if not pa.types.is_list(column.type):
+            return column.take(order)
+        return to_vectors(column.flatten().to_numpy().reshape(len(order), -1).take(order, axis=0))
+
+    return pa.record_batch(list(map(reordered, batch.columns)), batch.schema.names)
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The position at which each run of equal keys starts, followed by the number of rows."""
     edge = np.ones(len(keys[0]) + 1, dtype=bool)
@@ -57,6 +69,15 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def run_sums(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows. Runs of one row, which ``reduceat`` is slow at, are copied."""
+    sums, lengths = rows[bounds[:-1]], np.diff(bounds)
+    if (longer := lengths > 1).any():
+        starts = np.cumsum(lengths[longer]) - lengths[longer]
+        sums[longer] = np.add.reduceat(rows[longer.repeat(lengths)], starts)
+    return sums
+
+
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     """For consecutive runs of the given lengths, each row's place in its run, from 0."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -88,6 +109,30 @@ def groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
         yield key, map(itemgetter(1), group)
 
 
+def group_totals(
+    batches: Batches, subtotals: Callable[[pa.RecordBatch, np.ndarray], np.ndarray], *keys: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """For batches sorted by ``keys``: the first rows of some groups, and a total for each.
+
+    ``subtotals`` gets a batch and the bounds of its runs, and gives an array with an entry per run.
+    A group may be of any size, since only its total so far is carried into the next batch.
+    """
+    open_row = open_total = None
+    for batch in batches:
+        bounds = run_bounds(*columns(batch, *keys))
+        firsts, totals = batch.take(bounds[:-1]), subtotals(batch, bounds)
+        if open_row is not None and all(open_row[key][0] == firsts[key][0] for key in keys):
+            firsts = pa.concat_batches([open_row, firsts[1:]])
+            totals[:1] += open_total
+        elif open_row is not None:
+            yield open_row, open_total
+        open_row, open_total = firsts[-1:], totals[-1:]
+        if len(totals) > 1:
+            yield firsts[:-1], totals[:-1]
+    if open_row is not None:
+        yield open_row, open_total
+
+
 def whole_groups(batches: Batches, *keys: str) -> Batches:
     """Recut batches sorted by ``keys`` so that none ends inside a group of bounded size."""
     held, open_key = [], None

@@ -11,16 +11,20 @@ eigenvalues of their second moments. Only very busy users have copies, and these
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import chain
+
 import numpy as np
+import pyarrow as pa
 
 from tastegrid.kernels.batches import (
     Batches,
-    columns,
+    group_totals,
     groups,
     run_bounds,
+    run_sums,
     to_matrix,
     to_vectors,
-    whole_groups,
     with_columns,
 )
 from tastegrid.kernels.sgd import Steps
@@ -30,60 +34,55 @@ PULL_MARGIN = 1.5
 PULL_FLOOR = 0.015
 
 
-def merge_copies(steps: Steps, keep_copies: bool, copies: Batches) -> Batches:
-    """Merge sorted copies. Where there are several, the first is the vector they started from.
+def merge_copies(steps: Steps, copies: Batches) -> Batches:
+    """Reduce the sorted copies of each vector to one row, with all their updates in ``n_before``.
 
-    With ``keep_copies`` every row comes back with the merged vector, to be trained further, and
-    otherwise only the first. Either way the first counts all their updates in ``n_before``.
+    Where there are several, the first is their *origin*: the vector that they started from.
     """
-    moments = {}
+    user_moments = {}
     for (variant, is_item), side in groups(copies, "variant", "is_item"):
-        for batch in whole_groups(side, "id"):
-            features = to_matrix(batch["features"])
-            ids, n_updates, n_before, pace = columns(batch, "id", "n_updates", "n_before", "pace")
-            bounds = run_bounds(ids)
-            firsts, sizes = bounds[:-1], np.diff(bounds)
-            if not is_item and variant not in moments:
-                # Ids are hashed to tasks, so any batch of users is a fair sample of them.
-                sample = features[firsts]
-                moments[variant] = np.linalg.eigh(sample.T @ sample / len(sample))
-
-            pulls, directions = np.ones(features.shape[1]), np.eye(features.shape[1])
-            if is_item and variant in moments:
-                strengths, directions = moments[variant]
-                rate = steps.rates(pace[0], np.ones(1))
-                pulls = rate * (PULL_MARGIN * strengths + PULL_FLOOR * strengths.sum())
-                pulls = pulls.clip(np.finfo(np.float32).tiny, 1)
-            merged = _merged(features, n_updates, sizes, pulls, directions)
-
-            n_before = n_before[firsts] + np.add.reduceat(n_updates, firsts)
-            if keep_copies:
-                merged, n_before = np.repeat(merged, sizes, axis=0), np.repeat(n_before, sizes)
-            yield with_columns(
-                batch if keep_copies else batch.take(firsts),
-                features=to_vectors(merged.astype(np.float32)),
-                n_before=n_before,
-                n_updates=np.zeros_like(n_before),
-            )
+        first = next(side)
+        sample = to_matrix(first["features"])[run_bounds(first["id"].to_numpy())[:-1]]
+        pulls, directions = np.ones(sample.shape[1]), np.eye(sample.shape[1])
+        if not is_item:
+            # Ids are hashed to tasks, so any batch of users is a fair sample of them.
+            user_moments[variant] = sample.T @ sample / len(sample)
+        elif variant in user_moments:
+            strengths, directions = np.linalg.eigh(user_moments[variant])
+            rate = steps.rates(first["pace"][0].as_py(), np.ones(1))
+            pulls = rate * (PULL_MARGIN * strengths + PULL_FLOOR * strengths.sum())
+            pulls = pulls.clip(np.finfo(np.float32).tiny, 1)
+        for origins, totals in group_totals(chain([first], side), partial(_totals, pulls), "id"):
+            yield _merged(origins, totals, pulls, directions)
+
+
+def _totals(pulls: np.ndarray, copies: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """Side by side for each id: its rows, and their summed updates, values and closed shares."""
+    n_updates = copies["n_updates"].to_numpy()
+    counts, count_of_row = np.unique(n_updates, return_inverse=True)
+    closed = _closed_share(counts, pulls)[count_of_row]
+    terms = [np.ones(copies.num_rows), n_updates, to_matrix(copies["features"]), closed]
+    return run_sums(np.column_stack(terms), bounds)
 
 
 def _merged(
-    features: np.ndarray,
-    n_updates: np.ndarray,
-    sizes: np.ndarray,
-    pulls: np.ndarray,
-    directions: np.ndarray,
-) -> np.ndarray:
-    merged = features[np.cumsum(sizes) - sizes]
-    split = sizes > 1
-    if split.any():
-        rows = np.repeat(split, sizes)
-        features, n_updates, sizes = features[rows], n_updates[rows], sizes[split]
-        firsts = np.cumsum(sizes) - sizes
-        moves = np.add.reduceat(features - np.repeat(features[firsts], sizes, axis=0), firsts)
-        counts, count_of_row = np.unique(n_updates, return_inverse=True)
-        closed_apart = np.add.reduceat(np.expm1(-np.outer(counts, pulls))[count_of_row], firsts)
-        closed_in_turn = np.expm1(-np.outer(np.add.reduceat(n_updates, firsts), pulls))
-        gains = closed_in_turn / np.where(closed_apart < 0, closed_apart, 1)
-        merged[split] += (moves @ directions * gains) @ directions.T
-    return merged
+    origins: pa.RecordBatch, totals: np.ndarray, pulls: np.ndarray, directions: np.ndarray
+) -> pa.RecordBatch:
+    features = to_matrix(origins["features"], dtype=None)
+    n_rows, n_updates = totals[:, :2].T.astype(np.int64)
+    split = n_rows > 1
+    value_sums, closed_apart = np.hsplit(totals[split, 2:], 2)
+    moves = value_sums - n_rows[split, None] * features[split]
+    gains = _closed_share(n_updates[split], pulls) / np.where(closed_apart > 0, closed_apart, 1)
+    features[split] += (moves @ directions * gains) @ directions.T
+    return with_columns(
+        origins,
+        features=to_vectors(features),
+        n_before=origins["n_before"].to_numpy() + n_updates,
+        n_updates=np.zeros_like(n_updates),
+    )
+
+
+def _closed_share(n_updates: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """For each number of visits and each direction, the share of the gap that they close."""
+    return -np.expm1(-np.outer(n_updates, pulls))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import dot
@@ -61,5 +61,9 @@ def rerank(requests: DataFrame, model: FactorModel) -> DataFrame:
     """The distinct pairs of each ``request_id`` with their ``place``: best first, cold last."""
     candidates = requests.select("request_id", "user_id", "item_id").dropna().distinct()
     order = [F.desc_nulls_last("prediction"), "item_id", "user_id"]
-    scored = model.predict(candidates, keep_cold=True, hot=HotKeys(requests))
-    return number_rows(scored, ["request_id"], order, "place")
+    hot = HotKeys(requests, *candidates.columns)
+    scored = model.predict(candidates, keep_cold=True, hot=hot)
+    if hot.any_in("request_id"):
+        return number_rows(scored, ["request_id"], order, "place")
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
+    return scored.withColumn("place", place.cast("bigint"))

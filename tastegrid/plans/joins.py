@@ -17,7 +17,7 @@ MAX_SALTS = 100_000
 
 
 class HotKeys:
-    """The values of some bigint columns that have too many rows for one task.
+    """The values of some bigint columns, null among them, that have too many rows for one task.
 
     They are estimated from a sample, once and only when first needed. The estimate decides how
     rows are spread over tasks and never what a result holds.
@@ -28,19 +28,20 @@ class HotKeys:
         self._keys = keys or ("user_id", "item_id")
 
     @cached_property
-    def _salts(self) -> dict[str, dict[int, int]]:
+    def _salts(self) -> dict[str, dict[int | None, int]]:
+        salts = {key: {} for key in self._keys}
+        if is_small(self._facts):
+            return salts
         hottest = (
             self._facts.select(*self._keys)
             .sample(SAMPLE_FRACTION, seed=0)
             .unpivot([], list(self._keys), "key", "value")
-            .where(F.col("value").isNotNull())
             .groupBy("key", "value")
             .agg((F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).alias("load"))
             .where(F.col("load") > 1)
             .orderBy(F.desc("load"))
             .take(MAX_HOT_KEYS)
         )
-        salts = {key: {} for key in self._keys}
         for key, value, load in hottest:
             salts[key][value] = min(math.ceil(load), MAX_SALTS)
         return salts
@@ -51,19 +52,19 @@ class HotKeys:
 
     def salt_count(self, key: str) -> Column:
         """The number of parts that the rows of a value are spread over; 1 unless it is hot."""
-        salts = self._salts[key]
-        if not salts:
-            return F.lit(1)
-        counts = F.expr(f"map({', '.join(map(str, chain.from_iterable(salts.items())))})")
-        return F.when(F.col(key).isin(*salts), counts[F.col(key)]).otherwise(1)
+        salts = dict(self._salts[key])
+        count = F.when(F.isnull(key), salts.pop(None, 1))
+        if salts:
+            by_value = F.expr(f"map({', '.join(map(str, chain.from_iterable(salts.items())))})")
+            count = count.when(F.col(key).isin(*salts), by_value[F.col(key)])
+        return count.otherwise(1)
 
     def salt(self, key: str) -> Column:
-        """The part that a row goes to. Rows with a null key match nothing and go anywhere."""
-        parts = F.when(F.isnull(key), MAX_SALTS).otherwise(self.salt_count(key))
-        return F.pmod(F.hash(F.spark_partition_id(), *self._keys), parts)
+        """The part that a row goes to."""
+        return F.pmod(F.hash(F.spark_partition_id(), *self._keys), self.salt_count(key))
 
 
-def will_broadcast(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
@@ -74,12 +75,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a table that has one row per ``key`` (inner, left, semi or anti).
 
-    A table within the broadcast limit is left to Spark. A larger one is shuffled, with the facts
-    of each hot key spread over several tasks that each get a copy of the key's row.
+    This is a plain join unless the table is too large to broadcast and the facts have hot keys.
+    Then the facts of each such key are spread over several tasks, which each get a copy of its row.
     """
-    if will_broadcast(table):
-        return facts.join(table, key, how)
     hot = hot or HotKeys(facts, key)
+    if is_small(table) or not hot.any_in(key):
+        return facts.join(table, key, how)
     salted = facts.withColumn("_salt", hot.salt(key))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count(key) - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

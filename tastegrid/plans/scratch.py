@@ -7,14 +7,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.plans.session import session_defaults
 from tastegrid.sources import files
 from tastegrid.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Otherwise shuffle files stay until a garbage collection, and a long loop fills the local disks.
+DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -44,11 +49,14 @@ class Scratch:
         self._spark = spark
         self._folders: set[str] = set()
         self._tables: dict[DataFrame, str] = {}
+        self._settings = ExitStack()
 
     def __enter__(self) -> Scratch:
+        self._settings.enter_context(session_defaults(self._spark, DROP_FINISHED_SHUFFLES))
         return self
 
     def __exit__(self, *_) -> None:
+        self._settings.close()
         for folder in self._folders:
             files.delete(self._spark, folder)
 

@@ -40,6 +40,14 @@ def delete(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which must be free."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def write_manifest(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file, replacing any that is there."""
     file_system, location = _locate(spark, path)
@@ -55,9 +63,7 @@ def publish_manifest(spark: SparkSession, path: str, content: dict) -> None:
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     write_manifest(spark, draft, content)
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
+    move_into_place(spark, draft, path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.plans.scratch import Scratch
+from tastegrid.plans.session import session_defaults
 from tastegrid.sources import files
 
 ROCKSDB_STATE = {
@@ -74,7 +73,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with _defaults(self.spark, {} if small_state else ROCKSDB_STATE):
+        with session_defaults(self.spark, {} if small_state else ROCKSDB_STATE):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,18 +82,6 @@ class StreamJob(ABC):
             self.write_batch(scratch.table(batch), batch_id)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class BatchTable:
     """An append-only Parquet table with a partition per batch, which a repeated batch replaces."""
 

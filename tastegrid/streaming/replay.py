@@ -6,6 +6,7 @@ started from its checkpoint, works off what has arrived and stops, as it would o
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 from itertools import pairwise
 
@@ -17,7 +18,7 @@ from tastegrid.sources.lines import read_unpacked_lines, unpack_lines
 from tastegrid.streaming.base import StreamJob
 
 DELIVERIES = 2
-# The state of this many rows takes well under a gigabyte.
+# The state of this many rows takes about a gigabyte at most, over all executors.
 MAX_HEAP_STATE_ROWS = 2_000_000
 
 
@@ -51,7 +52,8 @@ class TableArchive:
 
     def follow(self, folder: str) -> DataFrame:
         """The stream of what is delivered to the folder."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(folder)
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class LineArchive(TableArchive):
@@ -65,15 +67,19 @@ class LineArchive(TableArchive):
 
 
 def replay(job: StreamJob, *archives: TableArchive, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed the archives, one for each of a new job's streams, through it and return its result."""
-    inbox = f"{job.folder}/inbox"
-    if files.exists(job.spark, inbox):
-        raise FileExistsError(f"{job.folder} was already backfilled; its rows would arrive twice")
-    folders = [f"{inbox}/{number}" for number in range(len(archives))]
-    small_state = sum(archive.rows.count() for archive in archives) <= MAX_HEAP_STATE_ROWS
-    for portions in zip(*(archive.portions(deliveries) for archive in archives)):
-        for archive, portion, folder in zip(archives, portions, folders):
-            archive.deliver(portion, folder)
-        streams = [archive.follow(folder) for archive, folder in zip(archives, folders)]
+    """Feed the archives, one for each of the job's streams, through it and return its result.
+
+    A delivery appears whole or not at all, and is never repeated. A backfill that was stopped at
+    any point is therefore completed by running it again on the same archives.
+    """
+    inboxes = {f"{job.folder}/inbox/{number}": archive for number, archive in enumerate(archives)}
+    small_state = sum(archive.extent.n_rows for archive in archives) <= MAX_HEAP_STATE_ROWS
+    for delivery in range(deliveries):
+        for inbox, archive in inboxes.items():
+            if not files.exists(job.spark, f"{inbox}/{delivery}"):
+                draft = f"{job.folder}/inbox/drafts/{uuid.uuid4().hex}"
+                archive.deliver(archive.portions(deliveries)[delivery], draft)
+                files.move_into_place(job.spark, draft, f"{inbox}/{delivery}")
+        streams = [archive.follow(inbox) for inbox, archive in inboxes.items()]
         job.start(*streams, small_state=small_state).awaitTermination()
     return job.read()

@@ -85,17 +85,15 @@ class PredictionFeedback(StreamJob):
 
     def transform(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
         # With the day in the join key, a row is compared with two days of its pair, not all time.
-        requested_at = F.col("requested_at")
-        days = F.array(requested_at, requested_at + ONE_DAY).cast("array<date>")
+        requested_at, received_at = F.col("requested_at"), F.col("received_at")
         served = requests.select(
-            "pair_id", "user_id", "item_id", requested_at, F.explode(days).alias("day")
-        )
-        rated = usable_events(feed.drop("rated_at")).withColumn(
-            "day", F.col("received_at").cast("date")
+            "pair_id", "user_id", "item_id", requested_at, requested_at.cast("date").alias("day")
         )
+        days = F.array(received_at - ONE_DAY, received_at).cast("array<date>")
+        rated = usable_events(feed.drop("rated_at")).withColumn("day", F.explode(days))
         return (
             served.join(rated, ["user_id", "item_id", "day"])
-            .where(F.col("received_at").between(requested_at, requested_at + ONE_DAY))
+            .where(received_at.between(requested_at, requested_at + ONE_DAY))
             .select("pair_id", "event_id", "user_id", "item_id", "score")
         )
 

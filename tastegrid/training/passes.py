@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -56,9 +57,9 @@ def pack(
     )
 
 
-def stratum_sizes(chunks: DataFrame) -> dict[int, int]:
-    """The number of visits in each stratum that has any."""
-    return dict(chunks.groupBy("stratum").sum("n_visits").collect())
+def stratum_sizes(chunks: DataFrame) -> Counter[int]:
+    """The number of visits in each stratum."""
+    return Counter(dict(chunks.groupBy("stratum").sum("n_visits").collect()))
 
 
 def run_pass(
@@ -111,15 +112,12 @@ def run_pass_in_slices(
     return vectors
 
 
-def merge_copies(copies: DataFrame, steps: Steps, tasks: int, keep_copies: bool) -> DataFrame:
-    """Combine what the copies of each ``variant``, ``is_item`` and ``id`` have learned.
-
-    With ``keep_copies`` all of them go on from the result; otherwise one row is left.
-    """
+def merge_copies(copies: DataFrame, steps: Steps, tasks: int) -> DataFrame:
+    """One row for each ``variant``, ``is_item`` and ``id``, with what its copies have learned."""
     return (
         copies.repartition(tasks, "id", "is_item")
         .sortWithinPartitions("variant", "is_item", "id", "n_updates")
-        .mapInArrow(partial(merging.merge_copies, steps, keep_copies), copies.schema)
+        .mapInArrow(partial(merging.merge_copies, steps), copies.schema)
     )
 
 

@@ -82,9 +82,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
     times = [datetime(2024, 2, 29, 2, 30) + timedelta(hours=12 * step) for step in range(24)]
 
     def rating() -> tuple:
-        return draw.choice(users), draw.choice(items), draw.choice(scores), draw.choice(
-            [*times, None]
-        )
+        return tuple(map(draw.choice, (users, items, scores, [*times, None])))
 
     def factors(ids: list) -> list[tuple]:
         ids = sorted({*ids, 100, 101} - {None, 6, 7})

@@ -37,9 +37,8 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, no_broadcast, how):
     salted = joins.lookup(facts, items, "item_id", how, joins.HotKeys(facts))
     plain = facts.join(items, "item_id", how)
     assert salted.columns == plain.columns
-    assert salted.toArrow().sort_by("user_id").to_pydict() == plain.toArrow().sort_by(
-        "user_id"
-    ).to_pydict()
+    got, wanted = (join.toArrow().sort_by("user_id").to_pydict() for join in (salted, plain))
+    assert got == wanted
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys_evenly(spark, skewed, no_broadcast):

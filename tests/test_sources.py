@@ -52,9 +52,8 @@ def test_count_records(spark, tmp_path):
     for rows in ([(8, 8)], [(-3, 2)]):
         counts = small_table(spark, rows, "id bigint, n_ratings bigint").coalesce(1)
         count_text.write_counts(counts, f"{tmp_path}/counts")
-    assert (
-        [part.read_text() for part in tmp_path.glob("counts/part-*")] == ["id\tn_ratings\n-3\t2\n"]
-    )
+    (part,) = tmp_path.glob("counts/part-*")
+    assert part.read_text() == "id\tn_ratings\n-3\t2\n"
 
 
 def test_factor_records_ascend_by_number(spark, tmp_path):

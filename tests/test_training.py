@@ -93,9 +93,8 @@ def test_training_learns_hidden_tastes(lopsided, monkeypatch, layout):
     train, test = split_ratings(lopsided)
     fitted = fit(train, chosen)
 
-    assert (
-        fitted.vectors.where("n_updates = 7 * n_ratings").count() == fitted.vectors.count() == 550
-    )
+    visited_in_every_sweep = fitted.vectors.where("n_updates = 7 * n_ratings")
+    assert visited_in_every_sweep.count() == fitted.vectors.count() == 550
     assert fitted.n_selected == [train.count()] * 7
     errors = rmse(test, fitted.model, baseline=fitted.mean_score).first()
     assert errors.rmse < 0.15 * errors.baseline_rmse
@@ -154,9 +153,8 @@ def test_resampled_shards_count_every_update_once(lopsided, monkeypatch):
 
 @pytest.mark.parametrize("score", ["score * 1e6", "-score / 1e3", "if(rating_id = 0, 1e30, score)"])
 def test_steps_follow_the_scale_of_the_scores(spark, score):
-    ratings = spark.createDataFrame(made_up.planted_ratings(60, 40, 3000)).withColumn(
-        "score", F.expr(score)
-    )
+    planted = spark.createDataFrame(made_up.planted_ratings(60, 40, 3000))
+    ratings = planted.withColumn("score", F.expr(score))
     fitted = fit(ratings, replace(QUICK, iterations=2, penalty=0.0))
     errors = rmse(ratings, fitted.model, baseline=0.0).first()
     assert errors.rmse < errors.baseline_rmse * (1.1 if "1e30" in score else 0.1)
