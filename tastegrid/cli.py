@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -85,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _session(command: str) -> SparkSession:
-    return SparkSession.builder.appName(f"tastegrid {command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tastegrid {command}")
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _path(text: str) -> str:

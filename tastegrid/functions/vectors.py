@@ -18,10 +18,9 @@ def is_finite(value: Column) -> Column:
 
 def is_usable(features: str, rank: int) -> Column:
     """True for a vector of exactly ``rank`` finite values, false for any other."""
-    # array_contains gives null, not false, when it finds no NaN but meets a null element.
-    complete = F.array_contains(features, F.expr("float('NaN')")).eqNullSafe(False)
-    bounded = (F.array_min(features) > -INFINITY) & (F.array_max(features) < INFINITY)
-    return (F.size(features) == rank) & complete & bounded
+    odd = (f"array_contains({features}, float('{value}'))" for value in ("NaN", "inf", "-inf"))
+    # array_contains gives null, not false, when it does not find its value but meets a null.
+    return F.expr(f"size({features}) = {rank} AND ({' OR '.join(odd)}) IS FALSE")
 
 
 def is_zero(features: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.sides import ITEM, SIDES, USER, per_id, split_sides, stack_sides
 from tastegrid.functions.vectors import dot, is_usable
-from tastegrid.plans.joins import HotKeys, attach_sides
+from tastegrid.plans.joins import HotKeys, attach_sides, is_small
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,26 @@ class FactorModel:
         kept = self.vectors.join(new, ["side", "id"], "anti")
         return FactorModel.from_vectors(self.rank, kept.unionByName(new))
 
+    def narrowed_to(self, pairs: DataFrame) -> FactorModel:
+        """A model that answers ``pairs`` alike. If they are few, a join shuffles little of it."""
+
+        def needed(side: str) -> DataFrame:
+            if is_small(self.factors(side)) or not is_small(pairs):
+                return self.factors(side)
+            ids = pairs.selectExpr(f"{side}_id AS id").distinct()
+            return self.factors(side).join(ids, "id", "semi")
+
+        return FactorModel(self.rank, *map(needed, SIDES))
+
     def with_figures(self, ratings: DataFrame, figure: Column, how: str = "left") -> FactorModel:
         """The model with an aggregate ``x`` over each id's ratings beside the id's vector.
 
         Pairs that look up their vectors then get ``user_x`` and ``item_x`` in the same join.
         """
+        # A merge join leaves the vectors spread by id, as the lookup that follows needs them.
         users, items = (
-            self.factors(side).join(per_id(ratings, side, figure), "id", how) for side in SIDES
+            self.factors(side).join(per_id(ratings, side, figure).hint("merge"), "id", how)
+            for side in SIDES
         )
         return FactorModel(self.rank, users, items)
 
@@ -74,10 +87,8 @@ class FactorModel:
 
     def with_coverage(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known`` and ``item_known``: whether each has a vector."""
-        known = self.vectors.select("side", "id", F.lit(True).alias("known"))
-        return attach_sides(pairs, *split_sides(known), "left").fillna(
-            {"user_known": False, "item_known": False}
-        )
+        known = (self.factors(side).selectExpr("id", "true AS known") for side in SIDES)
+        return attach_sides(pairs, *known, "left").fillna(False, ["user_known", "item_known"])
 
     def scorable(self, pairs: DataFrame) -> DataFrame:
         """The rows whose user and item both have a vector."""

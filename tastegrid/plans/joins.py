@@ -14,6 +14,8 @@ ROWS_PER_SALT = 100_000
 # Any key after the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 100_000
+# The usual size of the part of a Parquet file that cannot be split between tasks.
+ROW_GROUP_BYTES = 128 << 20
 
 
 class HotKeys:
@@ -67,7 +69,11 @@ class HotKeys:
 def is_small(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def lookup(
@@ -78,8 +84,13 @@ def lookup(
     This is a plain join unless the table is too large to broadcast and the facts have hot keys.
     Then the facts of each such key are spread over several tasks, which each get a copy of its row.
     """
+    if is_small(table):
+        return facts.join(table, key, how)
+    if how == "inner" and is_small(facts) and _estimated_bytes(table) < ROW_GROUP_BYTES:
+        # Spark would broadcast the facts, and leave all the work to the task that scans the table.
+        return facts.join(table.hint("merge"), key, how)
     hot = hot or HotKeys(facts, key)
-    if is_small(table) or not hot.any_in(key):
+    if not hot.any_in(key):
         return facts.join(table, key, how)
     salted = facts.withColumn("_salt", hot.salt(key))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count(key) - 1)))

@@ -63,8 +63,9 @@ def cores(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int, most_rows_per_task: int) -> int:
-    """Enough tasks to use every core and to keep each one short."""
-    return max(cores(spark), math.ceil(rows / most_rows_per_task))
+    """Equally many tasks for every core, and enough to keep each one short."""
+    at_once = cores(spark)
+    return at_once * max(1, math.ceil(rows / most_rows_per_task / at_once))
 
 
 def vectors_per_unit(rank: int) -> int:

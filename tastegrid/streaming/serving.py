@@ -31,7 +31,7 @@ class PairScoring(StreamJob):
         return requests.select("pair_id", "user_id", "item_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._answers.append(predict_with_status(batch, self._model), batch_id)
+        self._answers.append(predict_with_status(batch, self._model.narrowed_to(batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self._answers.read()
@@ -52,7 +52,8 @@ class DailyError(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         increments = (
-            self._model.residuals(batch, keep_cold=True)
+            self._model.narrowed_to(batch)
+            .residuals(batch, keep_cold=True)
             .groupBy(F.coalesce("rated_at", "received_at").cast("date").alias("rated_day"))
             .agg(
                 F.count("*").alias("n_events"),
@@ -98,7 +99,8 @@ class PredictionFeedback(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._matches.append(self._model.residuals(batch).drop("user_id", "item_id"), batch_id)
+        scored = self._model.narrowed_to(batch).residuals(batch)
+        self._matches.append(scored.drop("user_id", "item_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read()

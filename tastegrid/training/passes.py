@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.kernels import merging, sgd
-from tastegrid.kernels.sgd import DivergenceError, Move, Steps
+from tastegrid.kernels.chunks import pack_visits, visited_ids
+from tastegrid.kernels.moves import Move, stay
+from tastegrid.kernels.sgd import DivergenceError, Steps
 from tastegrid.kernels.units import SLAB_SCHEMA
 from tastegrid.plans.scratch import Scratch
 from tastegrid.plans.units import apply_by_unit
@@ -53,7 +55,7 @@ def pack(
         .repartitionById(tasks, F.expr(f"int(({cell}) * {tasks} DIV {cells})"))
         .sortWithinPartitions("turn")
         .drop("turn")
-        .mapInArrow(partial(sgd.pack_visits, longest_chain), CHUNK_SCHEMA)
+        .mapInArrow(partial(pack_visits, longest_chain), CHUNK_SCHEMA)
     )
 
 
@@ -104,9 +106,9 @@ def run_pass_in_slices(
     (last_chunk_from,) = chunks.agg(F.max("slab_no")).first()
     for done in range(0, last_chunk_from or 0, visits_per_slice):
         part = chunks.where(F.col("slab_no").between(done + 1, done + visits_per_slice))
-        visited = part.mapInArrow(sgd.visited_ids, "is_item boolean, id bigint")
+        visited = part.mapInArrow(visited_ids, "is_item boolean, id bigint")
         touched, resting = (vectors.join(visited, key, how) for how in ("semi", "anti"))
-        trained = run_pass(touched, part, steps, sgd.stay, tasks, touched.schema)
+        trained = run_pass(touched, part, steps, stay, tasks, touched.schema)
         superseded, vectors = vectors, scratch.table(trained.union(resting).select(vectors.columns))
         scratch.release(superseded)
     return vectors

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tastegrid.plans import joins
 from tests import made_up
 from tests.support import Outcome, Tables, run_job
 
@@ -91,3 +92,10 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def many_hot_keys(monkeypatch, no_broadcast):
+    """Treat every key with more than three rows as too hot for one task."""
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)

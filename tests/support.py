@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -17,6 +18,12 @@ from tastegrid.jobs.inputs import INPUTS_SQL, SCHEMAS
 
 Vectors = dict[tuple[str, int], np.ndarray]
 
+SQL_DEFINITIONS = {
+    name: sql
+    for name, job in jobs.catalogue().items()
+    if (sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+}
+
 
 class Tables:
     """A folder of the standard tables. ``learnable`` says that its scores follow real tastes."""

@@ -1,16 +1,11 @@
 """Every job that has an SQL definition returns what that SQL does."""
 
-import inspect
-
 import pytest
 
-from tastegrid.jobs import catalogue
-from tests.support import assert_same_rows
+from tests.support import SQL_DEFINITIONS, assert_same_rows
 
 DEFINITIONS = [
-    pytest.param(sql, id=name, marks=pytest.mark.job(name))
-    for name, job in catalogue().items()
-    if (sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+    pytest.param(sql, id=name, marks=pytest.mark.job(name)) for name, sql in SQL_DEFINITIONS.items()
 ]
 
 

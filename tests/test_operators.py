@@ -46,7 +46,7 @@ def test_an_often_rated_pair_is_matched_completely_over_lanes(spark, tiny_model,
     assert_same_rows(evaluation.match_actuals(ratings, tiny_model, "event_id"), expected)
 
 
-@pytest.mark.parametrize("rank", [1, 32, 1000])
+@pytest.mark.parametrize("rank", [1, 32, 128, 1000])
 def test_a_dot_product_adds_its_terms_in_order(spark, rank):
     left, right = np.random.default_rng(rank).normal(size=(2, rank))
     pairs = small_table(spark, [(left, right), (left, None)], "a array<double>, b array<double>")
@@ -60,9 +60,8 @@ def test_the_split_ignores_row_order_and_follows_the_seed(spark):
     )
     train = set(split_ratings(ratings)[0].collect())
     assert train == set(split_ratings(ratings.repartition(7))[0].collect())
-    assert (
-        len(train & set(split_ratings(ratings, seed=1)[0].collect())) == pytest.approx(1280, abs=90)
-    )
+    other = set(split_ratings(ratings, seed=1)[0].collect())
+    assert len(train & other) == pytest.approx(1280, abs=90)
 
 
 def test_a_starting_vector_depends_only_on_seed_side_and_id(spark):

@@ -3,15 +3,21 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tastegrid.jobs import assessment, catalogue
+from tastegrid.kernels.batches import group_totals, run_sums, sized
+from tastegrid.model import FactorModel
 from tastegrid.plans import joins
 from tastegrid.plans.numbering import number_rows
-from tastegrid.plans.scratch import Scratch, shared_folder
+from tastegrid.plans.scratch import DROP_FINISHED_SHUFFLES, Scratch, shared_folder
+from tastegrid.plans.session import session_defaults
 from tastegrid.plans.units import apply_by_unit, shard_count
 from tests.support import assert_same_rows
 
@@ -52,6 +58,32 @@ def test_a_salted_lookup_spreads_hot_and_null_keys_evenly(spark, skewed, no_broa
     assert len(sizes) == 8 and max(sizes) < 0.2 * sum(sizes)
 
 
+def test_a_few_pairs_take_only_their_own_vectors_from_a_large_model(spark):
+    factors = spark.range(2_000_000).selectExpr("id", "array(double(id)) AS features")
+    pairs = spark.range(-1, 5).selectExpr("id AS user_id", "7 + pmod(id, 2) AS item_id")
+    model = FactorModel(1, factors, factors).narrowed_to(pairs)
+    assert (model.users.count(), model.items.count()) == (5, 2)
+    expected = [(user, 7 + user % 2, user * (7.0 + user % 2)) for user in range(5)]
+    assert_same_rows(model.predict(pairs), expected)
+    assert_same_rows(model.predict(pairs, keep_cold=True), [*expected, (-1, 8, None)])
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(0, 5)).map(sorted), st.integers(1, 7))
+def test_group_totals_do_not_depend_on_where_batches_end(keys, batch_size):
+    def subtotals(batch, bounds):
+        return run_sums(batch["at"].to_numpy(), bounds)
+
+    rows = pa.record_batch({"key": pa.array(keys, pa.int64()), "at": np.arange(len(keys))})
+    found = [
+        (first["key"], first["at"], total)
+        for firsts, totals in group_totals(sized([rows], batch_size), subtotals, "key")
+        for first, total in zip(firsts.to_pylist(), totals, strict=True)
+    ]
+    places = {key: [at for at, own in enumerate(keys) if own == key] for key in keys}
+    assert found == [(key, own[0], sum(own)) for key, own in places.items()]
+
+
 def test_numbering_equals_a_window_also_for_a_group_that_spans_tasks(spark):
     rows = spark.range(0, 300_000, 1, 5).selectExpr(
         "id", "if(id % 3 = 0, 7, id % 11) AS team", "nullif(xxhash64(id) % 50000, 0) AS points"
@@ -100,6 +132,15 @@ def test_scratch_leaves_nothing_behind_even_after_a_failure(spark):
     assert shared_files() == before
 
 
+def test_scratch_drops_shuffle_files_only_for_a_while_and_unless_told_otherwise(spark):
+    (setting,) = DROP_FINISHED_SHUFFLES
+    with Scratch(spark):
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+    with session_defaults(spark, {setting: "false"}), Scratch(spark):
+        assert spark.conf.get(setting) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

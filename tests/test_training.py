@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tastegrid import DivergenceError, SgdSettings, fit, rmse, split_ratings
 from tastegrid.jobs.inputs import Inputs
-from tastegrid.kernels import sgd
+from tastegrid.kernels import chunks, moves, sgd
 from tastegrid.kernels.batches import to_matrix, to_vectors
 from tastegrid.kernels.units import unpacked
-from tastegrid.plans import joins, units
+from tastegrid.plans import units
 from tastegrid.sources.tables import small_table
 from tastegrid.training import biases, grid, least_squares, ordered, selection
 from tastegrid.training.settings import OrderedSettings
@@ -40,8 +40,8 @@ def train_one_cell(users, items, shrink, visits, steps):
     rows = [
         dict(zip(("user_id", "item_id", "score"), visit), stratum=0, unit=0) for visit in visits
     ]
-    chunks = sgd.pack_visits(sgd.VISITS_PER_CHUNK, iter([pa.RecordBatch.from_pylist(rows)]))
-    (trained,) = sgd.train_cell(steps, sgd.stay, False, pa.record_batch(vectors), unpacked(chunks))
+    slabs = chunks.pack_visits(chunks.VISITS_PER_CHUNK, iter([pa.RecordBatch.from_pylist(rows)]))
+    (trained,) = sgd.train_cell(steps, moves.stay, False, pa.record_batch(vectors), unpacked(slabs))
     return to_matrix(trained["features"])
 
 
@@ -62,7 +62,7 @@ def test_the_item_moves_along_the_new_user_vector():
 def test_waves_and_chunks_give_the_result_of_visiting_one_by_one(visits, min_wave_width):
     users, items = np.split(np.random.default_rng(0).random((17, 3)), [10])
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(sgd, "VISITS_PER_CHUNK", 8)
+        patch.setattr(chunks, "VISITS_PER_CHUNK", 8)
         patch.setattr(sgd, "MIN_WAVE_WIDTH", min_wave_width)
         trained = train_one_cell(users, items, 0.01, visits, sgd.Steps(2500, 0.5))
     for visit_no, (user, item, score) in enumerate(visits, 1):
@@ -206,7 +206,7 @@ def test_blocks_too_large_for_a_task_are_trained_in_slices_to_the_same_end(
     spark, supplied, monkeypatch
 ):
     monkeypatch.setattr(units, "UNIT_BYTES", 20 * 32 * 8)
-    monkeypatch.setattr(sgd, "VISITS_PER_CHUNK", 8)
+    monkeypatch.setattr(chunks, "VISITS_PER_CHUNK", 8)
     inputs = Inputs(spark, supplied.path)
     start = ordered.Progress.starting_from(inputs.model, 10_000)
     _, expected = brute_force.ordered_training(supplied.ratings, supplied.vectors, 2)
@@ -227,12 +227,6 @@ def test_the_training_curve_shows_steps_that_are_too_long(spark, supplied):
     assert np.isnan(curve.first().rmse)
 
 
-@pytest.fixture
-def many_hot_keys(monkeypatch, no_broadcast):
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-
-
 def test_least_squares_is_exact_when_ids_are_split_over_tasks(spark, supplied, many_hot_keys):
     inputs = Inputs(spark, supplied.path)
     refitted = least_squares.refit(inputs.ratings, inputs.model, 0.02, alternations=1)
