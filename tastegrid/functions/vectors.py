@@ -9,6 +9,9 @@ INFINITY = float("inf")
 
 # A longer sum of terms nests too deeply for Spark's analyser.
 MAX_SPELLED_OUT_RANK = 128
+# Spark does not fuse an expression that holds a lambda into its stage's one method. A long sum that
+# starts from this zero is thus cut into methods that are short enough for the JIT compiler.
+UNFUSED_ZERO = "aggregate(array(0D), 0D, (total, term) -> total + term)"
 
 
 def is_finite(value: Column) -> Column:
@@ -36,16 +39,14 @@ def widen(features: str) -> Column:
 def dot(left: str, right: str, rank: int) -> Column:
     """Dot product of two vector columns in double precision, null if either is null.
 
-    The terms are spelled out, which Spark compiles, whereas it interprets a fold over arrays at a
-    fifth of the speed. They are added from first to last, so equal vectors give equal results.
+    The terms are added from first to last, so equal vectors give equal results. At usual ranks they
+    are spelled out, which Spark compiles, whereas it interprets a fold over arrays.
     """
     if rank > MAX_SPELLED_OUT_RANK:
         products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     terms = (f"double(get({left}, {at})) * double(get({right}, {at}))" for at in range(rank))
-    # Spark gives a repeated subexpression a method of its own. Naming each term twice so keeps
-    # the stage's main method short enough for the JIT compiler, which is worth a factor of five.
-    return F.expr(" + ".join(["0D", *(f"greatest({term}, {term})" for term in terms)]))
+    return F.expr(" + ".join([UNFUSED_ZERO, *terms]))
 
 
 def squared_norm(features: str | Column) -> Column:

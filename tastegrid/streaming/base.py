@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.plans.scratch import Scratch
 from tastegrid.plans.session import session_defaults
+from tastegrid.plans.units import cores
 from tastegrid.sources import files
 
 ROCKSDB_STATE = {
@@ -61,8 +62,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Run a batch every ``interval``, or by default process what has arrived and stop.
 
-        State is kept on disk, unless the session names a store or ``small_state`` vouches that it
-        fits on the heap, where it is several times faster.
+        State is kept on disk. If ``small_state`` vouches that it fits on the heap, which is several
+        times faster, it is kept there in one partition per core. The session's settings come first.
         """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = (
@@ -72,8 +73,9 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )
+        heap_state = {"spark.sql.shuffle.partitions": str(cores(self.spark))}
         # A query copies the session's settings when it starts.
-        with session_defaults(self.spark, {} if small_state else ROCKSDB_STATE):
+        with session_defaults(self.spark, heap_state if small_state else ROCKSDB_STATE):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

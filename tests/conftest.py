@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         # No result may depend on the session's zone or on where Arrow batches end.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
