@@ -19,10 +19,7 @@ ENDS = ("near", "far")
 def connected_components(ratings: DataFrame) -> DataFrame:
     """For each ``side`` and ``id``: its component, named by its smallest user, and that one's size.
 
-    Every user first joins one of its items, which leaves a smaller graph of items. That graph is
-    contracted step by step: each node merges into the node of least random priority that any one
-    batch of links connects it to. Even if a batch showed no more than a node's neighbours, a long
-    chain would shrink by a constant factor per step (Bögeholz, Brand and Todor, ICDE 2020).
+    Every user first joins one of its items, which leaves a smaller graph of items.
     """
     with Scratch(ratings.sparkSession) as scratch:
         members = scratch.table(
@@ -31,18 +28,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         links = attach(ratings, USER, one_side(members, USER)).selectExpr(
             "item_id AS near_id", "user_node AS far_id"
         )
-        merges = []
-        for step in count():
-            links = scratch.table(_undirected(links))
-            if links.isEmpty():
-                break
-            merges.append(scratch.table(_merge_targets(links, step)))
-            links = _contracted(links, merges[-1])
-
-        roots = None
-        for table in reversed(merges):
-            roots = table if roots is None else scratch.table(_followed(table, roots))
-        members = materialize(members if roots is None else _followed(members, roots))
+        members = materialize(merge_linked(members, links, scratch))
 
     components = members.groupBy("node").agg(
         F.min(F.when(F.col("side") == USER, F.col("id"))).alias("component_id"),
@@ -52,6 +38,28 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, components, "node").drop("node")
 
 
+def merge_linked(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace each ``node`` of ``members`` by one that stands for all nodes connected to it.
+
+    ``links`` has ``near_id`` and ``far_id``. The graph is contracted step by step: each node merges
+    into the node of least random priority that any one batch of links connects it to. Even if a
+    batch showed no more than a node's neighbours, a long chain would shrink by a constant factor
+    per step (Bögeholz, Brand and Todor, ICDE 2020). The result reads tables of ``scratch``.
+    """
+    merges = []
+    for step in count():
+        links = scratch.table(_undirected(links))
+        if links.isEmpty():
+            break
+        merges.append(scratch.table(_merge_targets(links, step)))
+        links = _contracted(links, merges[-1])
+
+    roots = None
+    for table in reversed(merges):
+        roots = table if roots is None else scratch.table(_followed(table, roots))
+    return members if roots is None else _followed(members, roots)
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     return (
         links.where(F.col("near_id") != F.col("far_id"))
