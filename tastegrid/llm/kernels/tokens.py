@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,29 +17,30 @@ TOKEN = np.dtype("<u4")
 BYTES_PER_SLICE = 1 << 22
 CACHE_BYTES = 32 << 20
 WORDS_PER_CALL = 1024
+SPACE, LINE_FEED, COMMA, FULL_STOP = CUT_BEFORE = b" \n,."
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(self._tokenizer)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._token_bytes = _token_bytes(tokenizer) if _splits_into_words(tokenizer) else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
+        if self._token_bytes is None:
+            encode = partial(self._tokenizer.encode, add_special_tokens=False)
+            ids = pa.array([encode(text).ids for text in texts.to_pylist()], self._ids.type)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+        is_cut = _word_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        words = _strings(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
@@ -57,11 +60,16 @@ class Encoder:
         return self._ids.take(places)
 
     def _tokenized(self, words: pa.Array) -> pa.LargeListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        """Words that cannot fuse go in as one string, which costs a third of one string each."""
+        data, bounds = flat_bytes(words)
+        joinable = _word_starts(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        strings = _strings(data, bounds[~joinable]).to_pylist()
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [strings], is_pretokenized=True, add_special_tokens=False
         )
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(bounds_of(counts), pa.array(encoding.ids, pa.uint32()))
+        ids = np.array(encoding.ids, np.uint32)
+        offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.LargeListArray.from_arrays(offsets, ids)
 
 
 def cut_into_pieces(batches: Batches, definition: str, window: int, end_id: int) -> Batches:
@@ -86,16 +94,43 @@ def cut_into_pieces(batches: Batches, definition: str, window: int, end_id: int)
             )
 
 
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a token always starts at a space that has a visible character beside it."""
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks places where the byte-level pre-tokenizer splits, whatever lies further away."""
+    is_start = np.zeros(len(data) + 1, bool)
+    visible, here = (data > 0x20) & (data < 0x7F), data[1:-1]
+    after_letter = (data[:-2] | 0x20) - ord("a") < 26
+    is_start[1:-2] = (
+        (here == SPACE) & (visible[:-2] | visible[2:])
+        | (here == LINE_FEED) & visible[:-2]
+        | ((here == COMMA) | (here == FULL_STOP)) & after_letter
+    )
+    return is_start
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
         and not any(
-            token.lstrip or token.rstrip or " " in token.content
+            token.lstrip or token.rstrip or set(CUT_BEFORE) & set(token.content.encode())
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token has a character for each."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(token.content.encode())
+    return sizes
