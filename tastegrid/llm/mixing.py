@@ -128,12 +128,12 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> Data
 
 
 def _thresholds(sizes: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each source with words, the draw below which its partial pass takes documents."""
+    """For each source with a partial pass, the draw below which that takes documents."""
     wanted, words = F.col("wanted"), F.col("words")
     before = F.sum(words).over(Window.partitionBy("source").orderBy("bucket")) - words
     unsettled = targets.selectExpr(
-        "source", "0L AS bucket", "greatest(target - passes * source_size, 0) AS wanted"
-    )
+        "source", "0L AS bucket", "target - passes * source_size AS wanted"
+    ).where(wanted > 0)
     settled = []
     for shift in range(DRAW_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         boundaries = scratch.table(
