@@ -5,6 +5,7 @@ from tastegrid.model import FactorModel
 from tastegrid.operators.evaluation import rmse
 from tastegrid.operators.ratings import as_ratings, split_ratings, usable_ratings
 from tastegrid.operators.recommend import most_similar, recommend_items, recommend_users
+from tastegrid.plans.scratch import temporary_results
 from tastegrid.sources.model_store import InvalidModelError, load_model, save_model
 from tastegrid.sources.rating_text import read_ratings
 from tastegrid.training.application import train_and_evaluate
@@ -27,6 +28,7 @@ __all__ = [
     "rmse",
     "save_model",
     "split_ratings",
+    "temporary_results",
     "train_and_evaluate",
     "usable_ratings",
 ]

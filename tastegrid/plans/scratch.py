@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Otherwise shuffle files stay until a garbage collection, and a long loop fills the local disks.
 DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_result_folders: ContextVar[list[str]] = ContextVar("result_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -38,8 +42,26 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a table now. Like a checkpoint, it stays for as long as anyone may read it."""
-    return write_table(frame, fresh_folder(frame.sparkSession, "table"))
+    """Compute a table now. It stays for good, or until :func:`temporary_results` ends."""
+    folder = fresh_folder(frame.sparkSession, "table")
+    _result_folders.get([]).append(folder)
+    return write_table(frame, folder)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """When the ``with`` block ends, remove the tables behind the DataFrames returned within it.
+
+    Write out what is needed before that. Outputs, such as saved models, are not affected.
+    """
+    folders = []
+    token = _result_folders.set(folders)
+    try:
+        yield
+    finally:
+        _result_folders.reset(token)
+        for folder in folders:
+            files.delete(spark, folder)
 
 
 class Scratch:
@@ -74,8 +96,10 @@ class Scratch:
         return table
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a table outlive the ``with`` block."""
-        self._folders.remove(self._tables.pop(table))
+        """Let a table outlive the ``with`` block, as one from :func:`materialize` does."""
+        folder = self._tables.pop(table)
+        self._folders.remove(folder)
+        _result_folders.get([]).append(folder)
         return table
 
     def release(self, table: DataFrame | None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.plans.scratch import Scratch
+from tastegrid.plans.scratch import Scratch, temporary_results
 from tastegrid.plans.session import session_defaults
 from tastegrid.plans.units import cores
 from tastegrid.sources import files
@@ -80,7 +80,7 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed only as far as a batch is read, and is reloaded for every reading.
-        with Scratch(self.spark) as scratch:
+        with temporary_results(self.spark), Scratch(self.spark) as scratch:
             self.write_batch(scratch.table(batch), batch_id)
 
 
