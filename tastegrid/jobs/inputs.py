@@ -73,9 +73,10 @@ class Inputs:
     def rating_files(self) -> Iterator[DataFrame]:
         """Restore the archived rating files for the ``with`` block, and read their lines."""
         with Scratch(self.spark) as scratch:
-            folder = scratch.folder()
-            unpack_lines(self.table("rating_lines"), folder)
-            yield read_unpacked_lines(self.spark.read, folder)
+            folder, lines = scratch.folder(), self.table("rating_lines")
+            unpack_lines(lines, folder)
+            names = scratch.table(lines.select("file_name").distinct())
+            yield read_unpacked_lines(self.spark.read, folder, names)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -14,6 +14,10 @@ from tastegrid.kernels.batches import (
     with_columns,
 )
 
+# Once fewer users than this have events left, each is faster by itself, in runs of events.
+MIN_USERS_PER_TURN = 16
+EVENTS_PER_RUN = 64
+
 
 def adapt_users(step: float, penalty: float, rows: Batches) -> Batches:
     """Fold each user's rows into one.
@@ -37,14 +41,38 @@ def _fold(step: float, penalty: float, batch: pa.RecordBatch) -> pa.RecordBatch:
     states, lasts = bounds[:-1], bounds[1:] - 1
 
     active, ends, turn = states, lasts, 1
-    while (going := active + turn <= ends).any():
+    while (going := active + turn <= ends).sum() >= MIN_USERS_PER_TURN:
         active, ends = active[going], ends[going]
         user, item = features[active], features[active + turn]
         residual = scores[active + turn] - np.vecdot(user, item)
         shrink = penalty / (n_updates[active] + turn)
         features[active] = user + 2 * step * (residual[:, None] * item - shrink[:, None] * user)
         turn += 1
+    for state, end in zip(active[going], ends[going]):
+        for first in range(state + turn, end + 1, EVENTS_PER_RUN):
+            run = np.arange(first, min(first + EVENTS_PER_RUN, end + 1))
+            kept = 1 - 2 * step * penalty / (n_updates[state] + run - state)
+            features[state] = _after(features[state], features[run], scores[run], kept, 2 * step)
 
     total = n_updates[states] + lasts - states
     folded = with_columns(batch.take(lasts), n_updates=total, features=to_vectors(features[states]))
     return folded.cast(batch.schema)
+
+
+def _after(
+    user: np.ndarray, items: np.ndarray, scores: np.ndarray, kept: np.ndarray, rate: float
+) -> np.ndarray:
+    """The vector after ``user = kept * user + rate * residual * item`` for each event in turn.
+
+    Each residual is linear in the earlier ones, so one triangular system gives them all. Steps so
+    long that the system might be ill-conditioned are taken one by one.
+    """
+    if rate * np.vecdot(items, items).max() > 1 or kept.min() < 0.9:
+        for item, score, share in zip(items, scores, kept):
+            user = share * user + rate * (score - user @ item) * item
+        return user
+    shrunk = np.cumprod(kept)
+    before = shrunk / kept
+    coupling = np.tril(rate * (items @ items.T) * np.outer(before, 1 / shrunk), -1)
+    residuals = np.linalg.solve(coupling + np.eye(len(items)), scores - before * (items @ user))
+    return shrunk[-1] * (user + rate * (residuals / shrunk) @ items)

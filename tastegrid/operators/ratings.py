@@ -11,6 +11,7 @@ from tastegrid.functions.vectors import is_finite
 from tastegrid.plans.joins import attach_sides
 
 DEFAULT_TRAIN_FRACTION = 0.8
+REPEATS_PER_ARRAY = 1 << 16
 VERDICTS = ("no_user", "no_item", "no_score", "not_finite", "ok")
 
 
@@ -50,6 +51,22 @@ def with_verdict(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("verdict", verdict)
 
 
+def with_rating_ids(ratings: DataFrame) -> DataFrame:
+    """``user_id``, ``item_id`` and ``score`` with a ``rating_id``, for ratings that have none.
+
+    The id is a hash of the rating and its number among equal ones. So repeats are drawn on their
+    own in a split, and yet no id depends on the order, the files or the partitions of the rows.
+    """
+    values, step = ["user_id", "item_id", "score"], REPEATS_PER_ARRAY
+    return (
+        ratings.groupBy(*values)
+        .count()
+        .selectExpr("*", f"explode(sequence(1L, count, {step})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {step - 1}, count))) AS number")
+        .select(F.xxhash64(*values, "number").alias("rating_id"), *values)
+    )
+
+
 def split_ratings(
     ratings: DataFrame, train_fraction: float = DEFAULT_TRAIN_FRACTION, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:

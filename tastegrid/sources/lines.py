@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+# Readers drop a byte order mark that opens a file. Which line opens a part file is chance, so a
+# line that starts with one, or with this escape, is written with the escape before it.
+BYTE_ORDER_MARK = "\ufeff"
+ESCAPE = "\\"
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line at ``path``.
@@ -21,17 +26,28 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
     """Add the archived ``lines`` to ``folder`` as headerless text files.
 
     Each ``file_name`` becomes a subfolder of part files, so that many tasks can write a long file.
-    The subfolder spells the name in hexadecimal, which is safe on any file system.
+    The subfolder is named by a digest, which any file system takes however long or odd the name is.
     """
-    lines.select(
-        F.concat(F.lit("x"), F.hex("file_name")).alias("file"), "line_text"
-    ).write.mode("append").partitionBy("file").text(folder)
+    line = F.col("line_text")
+    at_risk = line.startswith(BYTE_ORDER_MARK) | line.startswith(ESCAPE)
+    escaped = F.when(at_risk, F.concat(F.lit(ESCAPE), line)).otherwise(line).alias("line_text")
+    lines.select(_subfolder(), escaped).write.mode("append").partitionBy("file").text(folder)
+
+
+def read_unpacked_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, names: DataFrame
+) -> DataFrame:
+    """The lines that :func:`unpack_lines` put in a folder, given each distinct ``file_name``."""
+    subfolder = F.substring_index(F.substring_index("_metadata.file_path", "/file=", -1), "/", 1)
+    value = F.col("value")
+    line = F.when(value.startswith(ESCAPE), F.substr(value, F.lit(2))).otherwise(value)
+    return (
+        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .select(subfolder.alias("file"), line.alias("line_text"))
+        .join(names.select(_subfolder(), "file_name"), "file", "left")
+        .select("file_name", "line_text")
+    )
 
 
-def read_unpacked_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Like :func:`read_lines` for a folder filled by :func:`unpack_lines`."""
-    subfolder = F.substring_index(F.col("_metadata.file_path"), "/file=x", -1)
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.unhex(F.substring_index(subfolder, "/", 1)).cast("string").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+def _subfolder() -> Column:
+    return F.concat(F.lit("x"), F.left(F.sha2("file_name", 256), F.lit(32))).alias("file")

@@ -74,6 +74,21 @@ class Versions:
         return f"{self.root}/versions/{number}.json"
 
 
+def replace_table(table: DataFrame, root: str) -> DataFrame:
+    """Publish a table as the next version under ``root``, and return a scan of it."""
+    versions = Versions(table.sparkSession, root)
+    versions.publish_table(versions.next_number(), table)
+    return current_table(table.sparkSession, root)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table that was last published under ``root``."""
+    versions = Versions(spark, root)
+    if (number := versions.latest()) is None:
+        raise FileNotFoundError(f"{root} holds no published table")
+    return versions.table(number)
+
+
 class KeyedTable:
     """A table with one row per key, changed by atomic upserts.
 

@@ -1,23 +1,26 @@
 """Backfilling a streaming job from archived tables.
 
-The rows are delivered to a folder in order, a portion at a time. After each delivery the job is
-started from its checkpoint, works off what has arrived and stops, as it would on a schedule.
+The rows are delivered to a folder in order, in portions of bounded size. After each delivery the job
+is started from its checkpoint, works it off as one batch and stops, as it would on a schedule.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.plans.scratch import materialize
 from tastegrid.sources import files
 from tastegrid.sources.lines import read_unpacked_lines, unpack_lines
 from tastegrid.streaming.base import StreamJob
 
-DELIVERIES = 2
+ROWS_PER_BATCH = 20_000_000
+MIN_DELIVERIES = 2
 # The state of this many rows takes about a gigabyte at most, over all executors.
 MAX_HEAP_STATE_ROWS = 2_000_000
 
@@ -30,21 +33,23 @@ class TableArchive:
         self.order = order
 
     @cached_property
-    def extent(self) -> Row:
-        """``n_rows``, and the ``low`` and ``high`` end of their order, which are 0 without rows."""
-        return self.rows.agg(
-            F.count("*").alias("n_rows"),
-            F.zeroifnull(F.min(self.order)).alias("low"),
-            F.zeroifnull(F.max(self.order)).alias("high"),
-        ).first()
-
-    def portions(self, count: int) -> list[DataFrame]:
-        """Consecutive, equally wide ranges of the order that together hold every row."""
-        _, low, high = self.extent
-        cuts = [low + (high - low) * at // count for at in range(1, count + 1)]
-        order = F.col(self.order)
-        later = [(order > start) & (order <= end) for start, end in pairwise(cuts)]
-        return [self.rows.where(within) for within in [order <= cuts[0], *later]]
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return self.rows.count()
+
+    def cuts(self, count: int) -> list[int]:
+        """Values of the order that cut the rows into ``count`` portions, equal to within 2%."""
+        if count == 1:
+            return []
+        shares = [at / count for at in range(1, count)]
+        (cuts,) = self.rows.agg(F.percentile_approx(self.order, shares, 100 * count)).first()
+        return cuts or [0] * (count - 1)
+
+    def portion(self, cuts: Sequence[int], number: int) -> DataFrame:
+        """The rows above the cut before position ``number``, up to and including that at it."""
+        rows, order = self.rows, F.col(self.order)
+        rows = rows.where(order > cuts[number - 1]) if number else rows
+        return rows.where(order <= cuts[number]) if number < len(cuts) else rows
 
     def deliver(self, portion: DataFrame, folder: str) -> None:
         """Add a portion's files to the folder."""
@@ -59,27 +64,37 @@ class TableArchive:
 class LineArchive(TableArchive):
     """Lines that arrive as the text files they came from."""
 
+    @cached_property
+    def _names(self) -> DataFrame:
+        return materialize(self.rows.select("file_name").distinct())
+
     def deliver(self, portion: DataFrame, folder: str) -> None:
         unpack_lines(portion, folder)
 
     def follow(self, folder: str) -> DataFrame:
-        return read_unpacked_lines(self.rows.sparkSession.readStream, folder)
+        return read_unpacked_lines(self.rows.sparkSession.readStream, folder, self._names)
 
 
-def replay(job: StreamJob, *archives: TableArchive, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(job: StreamJob, *archives: TableArchive, batch_rows: int = ROWS_PER_BATCH) -> DataFrame:
     """Feed the archives, one for each of the job's streams, through it and return its result.
 
-    A delivery appears whole or not at all, and is never repeated. A backfill that was stopped at
-    any point is therefore completed by running it again on the same archives.
+    A delivery has up to about ``batch_rows`` rows. It appears whole or not at all, and is never
+    repeated. A backfill that was stopped at any point is therefore completed by running it again on
+    the same archives; it keeps the cuts between deliveries that it recorded at its start.
     """
     inboxes = {f"{job.folder}/inbox/{number}": archive for number, archive in enumerate(archives)}
-    small_state = sum(archive.extent.n_rows for archive in archives) <= MAX_HEAP_STATE_ROWS
-    for delivery in range(deliveries):
-        for inbox, archive in inboxes.items():
+    n_rows, plan_file = sum(archive.n_rows for archive in archives), f"{job.folder}/inbox/cuts.json"
+    if not files.exists(job.spark, plan_file):
+        count = max(MIN_DELIVERIES, math.ceil(n_rows / batch_rows))
+        plan = {"count": count, "cuts": [archive.cuts(count) for archive in archives]}
+        files.publish_manifest(job.spark, plan_file, plan)
+    plan = files.read_manifest(job.spark, plan_file)
+    for delivery in range(plan["count"]):
+        for (inbox, archive), cuts in zip(inboxes.items(), plan["cuts"], strict=True):
             if not files.exists(job.spark, f"{inbox}/{delivery}"):
                 draft = f"{job.folder}/inbox/drafts/{uuid.uuid4().hex}"
-                archive.deliver(archive.portions(deliveries)[delivery], draft)
+                archive.deliver(archive.portion(cuts, delivery), draft)
                 files.move_into_place(job.spark, draft, f"{inbox}/{delivery}")
         streams = [archive.follow(inbox) for inbox, archive in inboxes.items()]
-        job.start(*streams, small_state=small_state).awaitTermination()
+        job.start(*streams, small_state=n_rows <= MAX_HEAP_STATE_ROWS).awaitTermination()
     return job.read()

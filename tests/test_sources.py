@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tastegrid import FactorModel, InvalidModelError, load_model, read_ratings, save_model
+from tastegrid.operators.ratings import split_ratings, with_rating_ids
 from tastegrid.sources import count_text, factor_text, rating_text
 from tastegrid.sources.lines import read_lines, read_unpacked_lines, unpack_lines
 from tastegrid.sources.tables import small_table
-from tastegrid.sources.versions import KeyedTable
+from tastegrid.sources.versions import KeyedTable, current_table, replace_table
 from tests.made_up import RATING_LINES, awkward_rows
 from tests.support import assert_same_rows
 
@@ -31,8 +32,27 @@ def test_every_line_is_loaded_or_quarantined_and_a_rerun_replaces_both(spark, tm
 
 def test_unpacked_files_give_back_the_same_names_and_lines(spark, tmp_path):
     lines = [row[1:] for row in awkward_rows()["rating_lines"]]
-    unpack_lines(small_table(spark, lines, LINES), str(tmp_path))
-    assert_same_rows(read_unpacked_lines(spark.read, str(tmp_path)), lines)
+    marked, plain = "\ufeff1\t2\t3", "1\t2\t3"
+    lines += [("a" * 200, marked), ("a" * 200, plain), ("b", plain), ("b", marked), ("b", "\\x")]
+    table = small_table(spark, lines, LINES)
+    unpack_lines(table, str(tmp_path))
+    names = table.select("file_name").distinct()
+    assert_same_rows(read_unpacked_lines(spark.read, str(tmp_path), names), lines)
+
+
+def test_the_split_of_text_ignores_its_layout_and_draws_repeats_on_their_own(spark, tmp_path):
+    lines = [f"{at}\t{at % 7}\t3" for at in range(1000)] + ["-1\t-1\t5"] * 1000
+    test_parts = []
+    for name, order, partition_bytes in (("one", lines, "128m"), ("other", lines[::-1], "2k")):
+        (tmp_path / name).write_text("\n".join(order))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+        try:
+            ratings = with_rating_ids(read_ratings(spark, f"{tmp_path}/{name}"))
+            test_parts.append(split_ratings(ratings)[1].collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(*test_parts)
+    assert 150 < sum(row.user_id == -1 for row in test_parts[0]) < 250
 
 
 def test_strict_readers_fail_on_one_malformed_line(spark, tmp_path):
@@ -82,22 +102,22 @@ def test_records_are_numbered_across_files_and_their_splits(spark, tmp_path):
 
 
 def claim_another_rank(folder):
-    manifest = json.loads((folder / "model.json").read_text())
-    (folder / ".model.json.crc").unlink()
-    (folder / "model.json").write_text(json.dumps(manifest | {"rank": 3}))
+    manifest = json.loads((folder / "versions/0.json").read_text())
+    (folder / "versions/.0.json.crc").unlink()
+    (folder / "versions/0.json").write_text(json.dumps(manifest | {"rank": 3}))
 
 
 def cut_the_manifest_short(folder):
-    (folder / ".model.json.crc").unlink()
-    (folder / "model.json").write_text('{"rank": 2')
+    (folder / "versions/.0.json.crc").unlink()
+    (folder / "versions/0.json").write_text('{"rank": 2')
 
 
 def lose_the_manifest(folder):
-    (folder / "model.json").unlink()
+    (folder / "versions/0.json").unlink()
 
 
 def lose_a_file(folder):
-    next(folder.glob("item_factors/part-*")).unlink()
+    next(folder.glob("data/*/item_factors/part-*")).unlink()
 
 
 @pytest.mark.parametrize(
@@ -113,6 +133,28 @@ def test_a_damaged_model_is_refused(spark, tmp_path, damage):
         load_model(spark, str(tmp_path))
 
 
+def test_a_model_survives_being_saved_onto_itself_and_a_save_that_fails(spark, tmp_path):
+    rows, folder = [(1, [0.1, 1 / 3])], str(tmp_path)
+    factors = small_table(spark, rows, FACTORS)
+    save_model(FactorModel(2, factors, factors), folder)
+    save_model(load_model(spark, folder), folder)
+    others = spark.range(9).selectExpr("id", "array(1D, 2D) AS features")
+    with pytest.raises(SparkRuntimeException):
+        save_model(FactorModel(2, others, others.where("assert_true(id < 8) IS NULL")), folder)
+    assert_same_rows(load_model(spark, folder).users, rows, tolerance=0)
+    save_model(FactorModel(2, others, others), folder)
+    assert load_model(spark, folder).users.count() == 9
+    assert_same_rows(load_model(spark, folder, version=1).items, rows, tolerance=0)
+
+
+def test_published_lists_stay_until_their_replacement_is_whole(spark, tmp_path):
+    replace_table(spark.range(2), str(tmp_path))
+    with pytest.raises(SparkRuntimeException):
+        replace_table(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path))
+    assert current_table(spark, str(tmp_path)).count() == 2
+    assert replace_table(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_a_keyed_table_is_right_across_compaction_repeats_and_failed_writes(spark, tmp_path):
     schema = "key bigint, value bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_layers=2)

@@ -1,10 +1,17 @@
 """Streams give the same result under redeliveries, any arrival order, and crashes."""
 
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastegrid.jobs import backfills
 from tastegrid.jobs.inputs import Inputs
+from tastegrid.kernels.adaptation import adapt_users
+from tastegrid.kernels.batches import sized, to_matrix, to_vectors
+from tastegrid.plans.scratch import shared_folder
 from tastegrid.sources.lines import read_lines
 from tastegrid.streaming.base import with_max_delay
 from tastegrid.streaming.ingest import LatestRatings, RatingCounts, TextIngest
@@ -77,7 +84,8 @@ def test_daily_error(spark, supplied, inputs, scrambled_feed, tmp_path):
 def test_feedback_matches_requests_logged_weeks_late(
     spark, supplied, inputs, scrambled_feed, tmp_path
 ):
-    newest_first = TableArchive(inputs.table("score_pairs"), "pair_id").portions(2)[::-1]
+    requests = TableArchive(inputs.table("score_pairs"), "pair_id")
+    newest_first = [requests.portion(requests.cuts(2), number) for number in (1, 0)]
     result = run_roughly(
         lambda: PredictionFeedback(spark, str(tmp_path), inputs.model),
         tmp_path,
@@ -107,12 +115,12 @@ def test_a_promised_delay_bounds_the_state_and_changes_no_result(spark, supplied
 
 def test_user_vectors(spark, inputs, tmp_path):
     archive = TableArchive(inputs.table("rating_feed"), "event_id")
-    at_once = replay(UserAdaptation(spark, f"{tmp_path}/once", inputs.model), archive, deliveries=1)
-    redelivered = archive.portions(3)[0], archive.rows
+    smoothly = replay(UserAdaptation(spark, f"{tmp_path}/once", inputs.model), archive)
+    redelivered = archive.portion(archive.cuts(3), 0), archive.rows
     result = run_roughly(
         lambda: UserAdaptation(spark, str(tmp_path), inputs.model), tmp_path, redelivered
     )
-    assert_same_rows(result, at_once.collect())
+    assert_same_rows(result, smoothly.collect())
 
 
 def test_a_stopped_backfill_is_completed_by_running_it_again(spark, supplied, inputs, tmp_path):
@@ -140,6 +148,35 @@ def test_online_training(spark, supplied, inputs, scrambled_feed, tmp_path):
     assert OnlineTraining(spark, str(tmp_path), inputs.model).latest_model().is_sound()
 
 
+def test_a_backfill_runs_in_bounded_batches_and_leaves_no_table_behind(
+    spark, supplied, inputs, tmp_path
+):
+    shared, feed = Path(shared_folder(spark)), inputs.table("rating_feed")
+    before, batch_rows = set(shared.iterdir()), feed.count() // 4 + 1
+    job = OnlineTraining(spark, str(tmp_path), inputs.model)
+    result = replay(job, TableArchive(feed, "event_id"), batch_rows=batch_rows)
+    expected = dict.fromkeys(supplied.vectors, 0) | brute_force.count_ends(supplied.events)
+    assert_same_rows(result.drop("features"), [(*key, count) for key, count in expected.items()])
+    assert job.versions.latest() == 3 and set(shared.iterdir()) == before
+    n_events = [job.read(at).selectExpr("sum(n_updates) / 2").first()[0] for at in range(5)]
+    assert np.diff(n_events).max() <= 1.02 * batch_rows
+
+
+@pytest.mark.parametrize("length", [1.0, 8.0])
+def test_a_hot_users_events_are_folded_in_runs_as_they_would_be_in_turn(length):
+    draw, users = np.random.default_rng(0), np.repeat(range(40), [3000, *range(1, 40)])
+    features, scores = draw.normal(size=(len(users), 5)), draw.uniform(0, 5, len(users))
+    features *= length / np.linalg.norm(features, axis=1, keepdims=True)
+    rows = {"user_id": users, "n_updates": users, "score": scores, "features": to_vectors(features)}
+    folded = pa.concat_batches(list(adapt_users(0.01, 0.02, sized([pa.record_batch(rows)], 1700))))
+    for user, found in enumerate(to_matrix(folded["features"])):
+        state, *events = np.flatnonzero(users == user)
+        p = features[state]
+        for number, at in enumerate(events, user + 1):
+            p, _ = brute_force.update(p, features[at], scores[at], 0.01, 0.02 / number, 0)
+        np.testing.assert_allclose(found, p, atol=1e-11)
+
+
 def test_text_files_are_ingested_once(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
