@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tastegrid import jobs
 from tastegrid.operators.ratings import DEFAULT_TRAIN_FRACTION
+from tastegrid.plans.scratch import temporary_results
 from tastegrid.sources.lines import read_lines
 from tastegrid.sources.tables import write_table
 from tastegrid.training.application import train_and_evaluate
@@ -19,15 +20,24 @@ from tastegrid.training.settings import CHOICES, SgdSettings
 
 SETTING_HELP = {
     "rank": "length of the vectors",
-    "blocks": "blocks per side that train in parallel; small inputs may use fewer",
+    "blocks": "blocks per side, which can train in parallel",
     "iterations": "sweeps over the ratings, or diagonals if strata are resampled",
     "step_decay": "exponent by which steps shrink",
     "penalty": "weight of the squared vector values",
     "strata": "take all strata in turn, or draw a new diagonal for each iteration",
     "schedule": "shrink steps with each sweep, or with each update",
     "step_offset": "added to the count of updates in the update schedule",
-    "start": "start from each id's mean score, or from uniform values",
+    "start": "start from each id's mean score, or from uniform values; see --start-limit",
+    "start_limit": (
+        "largest uniform starting value; unless it is near 2 * sqrt(mean score / rank), a short "
+        "run may predict worse than the mean score does"
+    ),
     "id_domain": "give vectors to the rated ids, or to all from 0 to the largest",
+    "steps": "shorten steps that would overshoot, or take them as they are and risk divergence",
+    "visit_order": "visit a cell's ratings in a random order, or by their ids",
+    "precision": "precision of the arithmetic",
+    "split_above": "train an id as one copy for every so many of its ratings; 0 splits none",
+    "merge_every": "sweeps after which the copies of an id are averaged",
     "seed": "decides the split, starting vectors, blocks and visiting order",
 }
 
@@ -39,15 +49,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     if options.command == "run":
-        result = jobs.run(options.job, _session(options.job), options.data, options.output)
-        write_table(result, f"{options.output}/result").show()
+        with temporary_results(spark := _session(options.job)):
+            result = jobs.run(options.job, spark, options.data, options.output)
+            write_table(result, f"{options.output}/result").show()
         return
     try:
         settings = SgdSettings(**{name: getattr(options, name) for name in SETTING_HELP})
     except ValueError as error:
         parser.error(str(error))
-    lines = read_lines(_session("train").read, options.input)
-    report = train_and_evaluate(lines, options.output, settings, options.train_fraction)
+    with temporary_results(spark := _session("train")):
+        lines = read_lines(spark.read, options.input)
+        report = train_and_evaluate(lines, options.output, settings, options.train_fraction)
     print(json.dumps(report.first().asDict()))
 
 

@@ -36,3 +36,13 @@ def drawn_blocks(
 def stratum_of(user_block: Column, item_block: Column, blocks: int | Column) -> Column:
     """The stratum of a cell. Stratum 0 is the diagonal."""
     return F.pmod(item_block - user_block, F.lit(blocks))
+
+
+def nested_stratum_of(user_block: Column, item_block: Column, blocks: int) -> Column:
+    """The stratum of a cell, numbered so that neighbouring strata pair the same groups of blocks.
+
+    For a power of two it is the blocks' exclusive or. An odd factor of ``blocks`` is rotated.
+    """
+    even = blocks & -blocks
+    rotation = F.pmod(F.floor(item_block / even) - F.floor(user_block / even), blocks // even)
+    return rotation * even + user_block.bitwiseXOR(item_block) % even

@@ -26,10 +26,12 @@ def random_fraction(purpose: str, seed: int, *keys: Column | str) -> Column:
     return _fraction(random_bits(purpose, seed, *keys))
 
 
-def random_vector(length: int | Column, purpose: str, seed: int, *keys: Column | str) -> Column:
-    """An array of independent uniform doubles from 0 (included) to 1 (excluded)."""
+def random_vector(
+    length: int | Column, purpose: str, seed: int, *keys: Column | str, limit: float = 1.0
+) -> Column:
+    """An array of independent uniform doubles from 0 (included) to ``limit`` (excluded)."""
     row_bits = F.array_repeat(random_bits(purpose, seed, *keys), length)
-    return F.transform(row_bits, lambda bits, at: _fraction(F.xxhash64(bits, at)))
+    return F.transform(row_bits, lambda bits, at: _fraction(F.xxhash64(bits, at)) * limit)
 
 
 def random_noise(length: int | Column, purpose: str, seed: int, *keys: Column | str) -> Column:

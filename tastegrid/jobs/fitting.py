@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, replace
+import math
+from dataclasses import asdict
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.functions.blocks import drawn_blocks
 from tastegrid.functions.measures import root_mean_square
 from tastegrid.functions.randomness import DEFAULT_SEED
 from tastegrid.functions.vectors import widen
@@ -16,27 +18,29 @@ from tastegrid.jobs.inputs import INPUTS_SQL, STORED_RANK, Inputs, output_folder
 from tastegrid.operators.gradients import gradient_steps
 from tastegrid.operators.ratings import split_ratings
 from tastegrid.operators.recommend import recommend_items
+from tastegrid.plans.scratch import temporary_results
 from tastegrid.sources.model_store import save_model
 from tastegrid.sources.tables import small_table, write_table
-from tastegrid.sources.versions import Versions
+from tastegrid.sources.versions import replace_table
 from tastegrid.training import least_squares, ordered, selection
 from tastegrid.training.application import train_and_evaluate
 from tastegrid.training.biases import fit_biases
 from tastegrid.training.fit import Variant, fit
 from tastegrid.training.settings import (
+    DEFAULT_BLOCKS,
     DEFAULT_ITERATIONS,
     DEFAULT_PENALTY,
     DEFAULT_RANK,
+    DEFAULT_STEP_DECAY,
+    DEFAULT_STEP_OFFSET,
+    PLAIN_METHOD,
     OrderedSettings,
     SgdSettings,
 )
-from tastegrid.training.start import uniform_factors
+from tastegrid.training.start import uniform_factors, uniform_vector
 
 logger = logging.getLogger(__name__)
 
-# Held-out error levels off after about five sweeps, as fit_early_stopping shows; more only overfit.
-ROUTINE = SgdSettings(iterations=5)
-
 # The stored model counts as having had this many updates, which keeps further steps small.
 STORED_UPDATES = 10_000
 
@@ -48,10 +52,10 @@ def train_evaluate_from_text(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: SgdSettings = ROUTINE,
+    settings: SgdSettings = SgdSettings(),
 ) -> DataFrame:
     """Read the rating files, train on 80%, export counts and vectors, and test on the rest."""
-    with Inputs(spark, data_dir).rating_files() as lines:
+    with temporary_results(spark), Inputs(spark, data_dir).rating_files() as lines:
         return train_and_evaluate(lines, output_folder(spark, output_dir), settings)
 
 
@@ -69,7 +73,7 @@ def fit_factors(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: SgdSettings = ROUTINE,
+    settings: SgdSettings = SgdSettings(),
 ) -> DataFrame:
     """Train a model on the whole log, save it, and list its vectors."""
     fitted = fit(Inputs(spark, data_dir).ratings, settings)
@@ -90,8 +94,50 @@ def fit_resampled_diagonals(
     return fitted.vectors.select("side", "id", "n_ratings", "n_updates", widen("features"))
 
 
+def fit_plain_updates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank: int = DEFAULT_RANK,
+    blocks: int = DEFAULT_BLOCKS,
+    iterations: int = DEFAULT_ITERATIONS,
+    step_decay: float = DEFAULT_STEP_DECAY,
+    penalty: float = DEFAULT_PENALTY,
+    earlier_updates: int = STORED_UPDATES,
+) -> DataFrame:
+    """Train from scratch with no step shortened or averaged, and list all that a replay needs.
+
+    Each iteration draws new blocks and visits the ratings whose two blocks agree, by ascending
+    ``rating_id``. Steps start as if ``earlier_updates`` had been made; 0 gives the longest. Start
+    values are uniform, up to the limit at which first predictions are about the mean score.
+    """
+    ratings = Inputs(spark, data_dir).ratings
+    (mean_score,) = ratings.agg(F.round(F.avg("score"), 1)).first()
+    settings = SgdSettings(
+        rank,
+        blocks,
+        iterations,
+        step_decay,
+        penalty,
+        step_offset=DEFAULT_STEP_OFFSET + earlier_updates,
+        start_limit=2 * math.sqrt(abs(mean_score or 1) / max(rank, 1)),
+        **PLAIN_METHOD,
+    )
+    fitted = fit(ratings, settings)
+    save_model(fitted.model, f"{output_folder(spark, output_dir)}/model", asdict(settings))
+    return fitted.vectors.select(
+        "side",
+        "id",
+        "n_ratings",
+        uniform_vector(rank, settings.seed, settings.start_limit).alias("start_features"),
+        drawn_blocks("side", "id", range(iterations), blocks, settings.seed).alias("blocks"),
+        "n_updates",
+        "features",
+    )
+
+
 def fit_predict_new_ratings(
-    spark: SparkSession, data_dir: str, settings: SgdSettings = ROUTINE
+    spark: SparkSession, data_dir: str, settings: SgdSettings = SgdSettings()
 ) -> DataFrame:
     """Train on the log and predict the ratings that came after it, as a test across time."""
     inputs = Inputs(spark, data_dir)
@@ -103,7 +149,7 @@ def fit_and_recommend(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: SgdSettings = ROUTINE,
+    settings: SgdSettings = SgdSettings(),
 ) -> DataFrame:
     """Train and save a fresh model, then publish each user's ten best unrated items."""
     folder = output_folder(spark, output_dir)
@@ -111,7 +157,7 @@ def fit_and_recommend(
     model = fit(inputs.ratings, settings).model
     save_model(model, f"{folder}/model", asdict(settings))
     lists = recommend_items(model, 10, seen=inputs.table("ratings"))
-    return write_table(lists, f"{folder}/recommendations")
+    return replace_table(lists, f"{folder}/recommendations")
 
 
 def fit_early_stopping(
@@ -128,7 +174,7 @@ def tune_rank_and_penalty(
     """Compare two ranks and two penalties on one split, and save the best model."""
     train, test = split_ratings(Inputs(spark, data_dir).ratings)
     variants = [Variant(*choice) for choice in product(TUNED_RANKS, TUNED_PENALTIES)]
-    return _keep(selection.tune(train, test, ROUTINE, variants), output_dir)
+    return _keep(selection.tune(train, test, SgdSettings(), variants), output_dir)
 
 
 def _keep(chosen: selection.Selection, output_dir: str | None) -> DataFrame:
@@ -142,7 +188,7 @@ def cross_validated_predictions(
 ) -> DataFrame:
     """Predict every rating from a rank-5 model of the other four folds; write each fold's RMSE."""
     folder = output_folder(spark, output_dir)
-    settings = replace(ROUTINE, rank=5, penalty=1.0)
+    settings = SgdSettings(rank=5, penalty=1.0)
     predicted = selection.cross_validate(Inputs(spark, data_dir).ratings, settings)
     predictions = write_table(
         predicted.select("rating_id", "score", "fold_no", "prediction"), f"{folder}/predictions"
@@ -162,11 +208,9 @@ def retrain_with_feed(
     """Train the stored model further on the log and the feed, and publish it as a new version."""
     inputs = Inputs(spark, data_dir)
     events = inputs.events.withColumnRenamed("event_id", "rating_id").drop("received_at")
-    settings = replace(ROUTINE, rank=STORED_RANK)
+    settings = SgdSettings(rank=STORED_RANK)
     fitted = fit(inputs.ratings.unionByName(events), settings, warm_start=inputs.model.vectors)
-    versions = Versions(spark, f"{output_folder(spark, output_dir)}/model")
-    with versions.publish(versions.next_number()) as folder:
-        save_model(fitted.model, folder, asdict(settings))
+    save_model(fitted.model, f"{output_folder(spark, output_dir)}/model", asdict(settings))
     origin = (
         F.when(~F.col("warm"), "new").when(F.col("n_ratings") == 0, "kept").otherwise("updated")
     )

@@ -1,12 +1,17 @@
-"""The dataflows that all gradient training is made of: packing visits, a pass, and a merge."""
+"""The dataflows that all gradient training is made of: packing visits, and running passes.
+
+Passes run in one of two ways, with the same result. If a task has room for its blocks, these go
+from pass to pass whole, which costs no join. Otherwise only the vectors that are visited move.
+"""
 
 from __future__ import annotations
 
-import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,48 +19,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.kernels import merging, sgd
-from tastegrid.kernels.chunks import pack_visits, visited_ids
+from tastegrid.kernels import sgd
+from tastegrid.kernels.chunks import pack_visits, visited_copies
 from tastegrid.kernels.moves import Move, stay
 from tastegrid.kernels.sgd import DivergenceError, Steps
 from tastegrid.kernels.units import SLAB_SCHEMA
 from tastegrid.plans.scratch import Scratch
 from tastegrid.plans.units import apply_by_unit
+from tastegrid.sources import files
+from tastegrid.sources.tables import PLAIN_VECTORS
 
 CHUNK_SCHEMA = f"{SLAB_SCHEMA}, stratum bigint, n_visits bigint"
+STOP_SCHEMA = "due bigint, unit bigint, variant int, is_item boolean, id bigint, copy int"
+VECTOR_KEY = ["variant", "is_item", "id", "copy"]
 
 # Units share a task until it would handle more than this many visits and vectors.
 ROWS_PER_TASK = 1_000_000
+# Losing an executor repeats at most this many passes.
+PASSES_PER_TABLE = 10
+FINISHED = -1
 
 
-def pack(
-    visits: DataFrame,
-    strata: Sequence[int],
-    units: int,
-    tasks: int,
-    longest_chain: int = sys.maxsize,
-) -> DataFrame:
+class Pass(NamedTuple):
+    """A stratum's part of what :func:`pack` made, its steps, and where vectors go after it."""
+
+    chunks: DataFrame
+    steps: Steps
+    move: Move
+
+
+def pack(visits: DataFrame, strata: Sequence[int], units: int, tasks: int) -> DataFrame:
     """Sort ratings by ``turn`` within each ``stratum`` and ``unit``, and pack them into chunks.
 
     This is the only time that training shuffles ratings row by row; passes move whole chunks. A
     task gets consecutive cells, so a table partitioned by stratum has few files. A chunk's
     ``slab_no`` is the number of its first visit.
-
-    By default every update sees all earlier ones. With ``longest_chain``, a vector visited more
-    often than that in a chunk is trained in parallel lanes, which are averaged after the chunk.
     """
     cells = len(strata) * units
     tasks = min(tasks, cells)
     listed = ", ".join(map(str, strata))
     cell = f"(array_position(array({listed}), stratum) - 1) * {units} + unit"
     fold = ["smallint(fold)"] if "fold" in visits.columns else []
+    ends = "user_id", "user_copy", "item_id", "item_copy"
     return (
-        visits.selectExpr("turn", "int(stratum)", "int(unit)", "user_id", "item_id", "score", *fold)
+        visits.selectExpr("turn", "int(stratum)", "int(unit)", *ends, "score", *fold)
         .where(f"stratum IN ({listed})")
         .repartitionById(tasks, F.expr(f"int(({cell}) * {tasks} DIV {cells})"))
         .sortWithinPartitions("turn")
         .drop("turn")
-        .mapInArrow(partial(pack_visits, longest_chain), CHUNK_SCHEMA)
+        .mapInArrow(pack_visits, CHUNK_SCHEMA)
+        .withColumn("variant", F.lit(0))
     )
 
 
@@ -64,62 +77,75 @@ def stratum_sizes(chunks: DataFrame) -> Counter[int]:
     return Counter(dict(chunks.groupBy("stratum").sum("n_visits").collect()))
 
 
-def run_pass(
-    vectors: DataFrame,
-    chunks: DataFrame,
-    steps: Steps,
-    move: Move,
-    tasks: int,
-    as_rows: StructType | None,
+def run_on_whole_blocks(
+    scratch: Scratch, vectors: DataFrame, passes: Sequence[Pass], tasks: int
 ) -> DataFrame:
-    """Train on one stratum's chunks: sequentially within each ``unit``, in parallel across them.
-
-    Args:
-        vectors: Slabs from the pass before, or rows of ``unit``, ``is_item``, ``id``,
-            ``n_updates``, ``features``, ``pace`` (a factor on the step size) and ``shrink`` (the
-            share of the penalty that one visit applies). Any other columns pass through.
-        chunks: The stratum's part of what :func:`pack` made.
-        steps: The step sizes.
-        move: Gives the trained vectors their units for the next pass.
-        tasks: The number of tasks.
-        as_rows: The schema of those rows to get them back, or None to get slabs.
+    """Train sequentially within each ``unit`` and in parallel across them; give a scratch table.
+
+    ``vectors`` has :data:`VECTOR_KEY`, ``unit`` for the first pass, ``n_updates``, ``features``,
+    ``pace`` (a factor on the step size) and ``shrink`` (the share of the penalty that one visit
+    applies). Any other columns pass through. Between passes the vectors travel as slabs.
     """
-    return apply_by_unit(
-        vectors,
-        chunks.selectExpr("unit", "slab_no", "slab"),
-        partial(sgd.train_cell, steps, move, as_rows is None),
-        SLAB_SCHEMA if as_rows is None else as_rows.toNullable(),
-        tasks,
-        order=["slab_no"],
-    )
+    rows, written = vectors.schema, None
+    for some in batched(passes, PASSES_PER_TABLE):
+        for each in some:
+            vectors = _run_pass(vectors, each, tasks, rows if each is passes[-1] else None)
+        vectors = scratch.table(vectors)
+        scratch.release(written)
+        written = vectors
+    return vectors
 
 
-def run_pass_in_slices(
-    scratch: Scratch, vectors: DataFrame, chunks: DataFrame, steps: Steps, tasks: int, capacity: int
+def run_in_slices(
+    scratch: Scratch, vectors: DataFrame, passes: Sequence[Pass], tasks: int, capacity: int
 ) -> DataFrame:
-    """The same pass, on rows and without a move, for units of more than ``capacity`` vectors.
+    """The same for units of more than ``capacity`` vectors. Given units and moves are not used.
 
-    The cells are worked through a slice of consecutive visits at a time, and a task gets only the
-    vectors that its slice touches.
+    Cells are worked through a slice of consecutive visits at a time. Each vector carries its route,
+    the slices that visit it, and waits in the folder of the next one. A slice thus reads and writes
+    only the vectors that it visits, and the cost is linear in the visits for any number of blocks.
     """
-    key, visits_per_slice = ["is_item", "id"], max(1, capacity // 2)
-    (last_chunk_from,) = chunks.agg(F.max("slab_no")).first()
-    for done in range(0, last_chunk_from or 0, visits_per_slice):
-        part = chunks.where(F.col("slab_no").between(done + 1, done + visits_per_slice))
-        visited = part.mapInArrow(visited_ids, "is_item boolean, id bigint")
-        touched, resting = (vectors.join(visited, key, how) for how in ("semi", "anti"))
-        trained = run_pass(touched, part, steps, stay, tasks, touched.schema)
-        superseded, vectors = vectors, scratch.table(trained.union(resting).select(vectors.columns))
-        scratch.release(superseded)
-    return vectors
+    rows, folder, spark = vectors.columns, scratch.folder(), vectors.sparkSession
+    slice_no = F.expr(f"(slab_no - 1) DIV {max(1, capacity // 2)}")
+    sliced = [one.chunks.withColumn("due", slice_no + (at << 32)) for at, one in enumerate(passes)]
+    chunks = reduce(DataFrame.union, sliced).select("due", "unit", "variant", "slab")
+    routes = (
+        chunks.mapInArrow(visited_copies, STOP_SCHEMA)
+        .groupBy(*VECTOR_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("due", "unit"))).alias("route"))
+    )
+    routed = vectors.join(routes, VECTOR_KEY, "left")
+    _send_on(routed, folder)
 
+    def waiting_for(due: int) -> DataFrame:
+        files.make_folder(spark, f"{folder}/due={due}")
+        return spark.read.schema(routed.schema).parquet(f"{folder}/due={due}")
 
-def merge_copies(copies: DataFrame, steps: Steps, tasks: int) -> DataFrame:
-    """One row for each ``variant``, ``is_item`` and ``id``, with what its copies have learned."""
-    return (
-        copies.repartition(tasks, "id", "is_item")
-        .sortWithinPartitions("variant", "is_item", "id", "n_updates")
-        .mapInArrow(partial(merging.merge_copies, steps), copies.schema)
+    for (due,) in sorted(chunks.select("due").distinct().collect()):
+        part = Pass(sliced[due >> 32].where(F.col("due") == due), passes[due >> 32].steps, stay)
+        _send_on(_run_pass(waiting_for(due), part, tasks, routed.schema), folder)
+        files.delete(spark, f"{folder}/due={due}")
+    trained = scratch.table(waiting_for(FINISHED).select(rows))
+    files.delete(spark, folder)
+    return trained
+
+
+def _send_on(vectors: DataFrame, folder: str) -> None:
+    stop, rest = F.get("route", 0), F.slice("route", 2, F.array_size("route"))
+    due = F.coalesce(stop["due"], F.lit(FINISHED))
+    onward = vectors.withColumns({"due": due, "unit": stop["unit"], "route": rest})
+    onward.write.options(**PLAIN_VECTORS).parquet(folder, "append", "due")
+
+
+def _run_pass(vectors: DataFrame, one: Pass, tasks: int, as_rows: StructType | None) -> DataFrame:
+    """Takes rows or slabs, and gives rows of the schema ``as_rows``, or slabs without one."""
+    return apply_by_unit(
+        vectors,
+        one.chunks.selectExpr("unit", "slab_no", "slab"),
+        partial(sgd.train_cell, one.steps, one.move, as_rows is None),
+        SLAB_SCHEMA if as_rows is None else as_rows.toNullable(),
+        tasks,
+        order=["slab_no"],
     )
 
 

@@ -20,6 +20,20 @@ CHOICES = {
     "schedule": ("sweep", "update"),
     "start": ("means", "uniform"),
     "id_domain": ("rated", "dense"),
+    "steps": ("guarded", "plain"),
+    "visit_order": ("random", "arrival"),
+    "precision": ("single", "double"),
+}
+
+# The settings under which every update is exactly the textbook one, in an order anyone can replay.
+PLAIN_METHOD = {
+    "strata": "resample",
+    "schedule": "update",
+    "start": "uniform",
+    "steps": "plain",
+    "visit_order": "arrival",
+    "precision": "double",
+    "split_above": 0,
 }
 
 
@@ -27,10 +41,11 @@ CHOICES = {
 class SgdSettings:
     """How to minimise summed squared error plus ``penalty`` times all squared vector values.
 
+    These and the ratings decide the model. The size and layout of the data or cluster do not.
+
     Attributes:
         rank: Length of the vectors.
-        blocks: Blocks per side. When strata rotate this is an upper limit: every stratum costs a
-            Spark stage, so a small input is cut into fewer.
+        blocks: Blocks per side, and so the most tasks that can train one model at once.
         iterations: Number of iterations; see ``strata``.
         step_decay: Exponent by which steps shrink as training goes on.
         penalty: Weight of the squared vector values in the objective.
@@ -40,9 +55,19 @@ class SgdSettings:
             done. With ``update``, a step is ``(step_offset + updates so far) ** -step_decay``.
         step_offset: See ``schedule``.
         start: With ``means``, vectors start out predicting each id's mean score. With ``uniform``,
-            their values are drawn from 0 to 1.
+            their values are drawn from 0 to ``start_limit``.
+        start_limit: See ``start``. First predictions are about ``rank * start_limit ** 2 / 4``.
         id_domain: With ``rated``, the ids that occur get a vector. With ``dense``, so does every
             other id from 0 to the largest.
+        steps: With ``guarded``, a step is shortened where it would carry a prediction past its
+            score. With ``plain``, none is.
+        visit_order: Visit a cell's ratings in a fixed ``random`` order, or by ``arrival``, which
+            is ascending ``rating_id``.
+        precision: Of the arithmetic. ``single`` halves what each pass moves.
+        split_above: An id is trained as one copy for every so many of its ratings. With 0, no id
+            is split and every update sees all earlier ones.
+        merge_every: Copies are averaged after this many sweeps, and at the end. ``blocks``
+            resampled iterations count as a sweep.
         seed: Decides starting vectors, blocks and visiting order.
     """
 
@@ -55,12 +80,20 @@ class SgdSettings:
     schedule: str = "sweep"
     step_offset: float = DEFAULT_STEP_OFFSET
     start: str = "means"
+    start_limit: float = 1.0
     id_domain: str = "rated"
+    steps: str = "guarded"
+    visit_order: str = "random"
+    precision: str = "single"
+    split_above: int = 2048
+    merge_every: int = 5
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        _require_counts(self, "rank", "blocks", "iterations")
-        _require_non_negative(self, "step_decay", "penalty", "step_offset")
+        _require_counts(self, "rank", "blocks", "iterations", "merge_every")
+        _require_non_negative(
+            self, "step_decay", "penalty", "step_offset", "start_limit", "split_above"
+        )
         for name, choices in CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
