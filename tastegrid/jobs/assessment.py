@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.jobs.inputs import INPUTS_SQL, Inputs
+from tastegrid.jobs.inputs import INPUTS_SQL, Inputs, output_folder
 from tastegrid.operators import evaluation, gradients
 from tastegrid.operators.clusters import cluster_vectors
 from tastegrid.operators.inspection import summarise_model
 from tastegrid.operators.order_agreement import order_agreement
+from tastegrid.operators.rank_reduction import principal_axes
+from tastegrid.sources.model_store import save_model
+from tastegrid.sources.tables import small_table
 from tastegrid.training.settings import DEFAULT_PENALTY
 
 ERROR_PERCENTILES = (25, 50, 75, 90, 95, 99)
@@ -229,3 +232,19 @@ def item_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items in sixteen groups of similar vectors, as a view of what the model has learned."""
     model = Inputs(spark, data_dir).model
     return cluster_vectors(model.items, model.rank, 16).withColumnRenamed("id", "item_id")
+
+
+def model_rank_reduction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kept_share: float = 0.999
+) -> DataFrame:
+    """What each lower rank keeps of the stored model, and its error; save the smallest good one."""
+    inputs = Inputs(spark, data_dir)
+    axes = principal_axes(inputs.model)
+    chosen = axes.rank_for(kept_share)
+    save_model(axes.truncated(chosen), f"{output_folder(spark, output_dir)}/model")
+    figures = zip(axes.singular_values, axes.kept_shares, axes.rmse_by_rank(inputs.ratings))
+    return small_table(
+        spark,
+        [(rank, *own, rank == chosen) for rank, own in enumerate(figures, 1)],
+        "kept_rank bigint, singular_value double, kept_share double, rmse double, chosen boolean",
+    )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.functions.sides import ITEM, USER
 from tastegrid.jobs.inputs import INPUTS_SQL, Inputs, output_folder
-from tastegrid.operators import recommend, scoring
+from tastegrid.operators import reasons, recommend, scoring
 from tastegrid.sources.tables import write_table
+from tastegrid.sources.versions import replace_table
 
 LIST_LENGTH = 10
 LIKED_FROM = 4.0
@@ -77,6 +79,31 @@ FROM (
 """
 
 
+def requested_pair_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested pair, the item most like its own that the user has scored 4 or more."""
+    inputs = Inputs(spark, data_dir)
+    liked = inputs.ratings.where(F.col("score") >= LIKED_FROM)
+    explained = reasons.with_reasons(inputs.table("score_pairs"), liked, inputs.model.items)
+    return explained.select("pair_id", "n_reasons", "reason_item_id", "similarity")
+
+
+REQUESTED_PAIR_REASONS_SQL = f"""{INPUTS_SQL},
+directed AS (SELECT *, sqrt(list_dot_product(q, q)) AS norm FROM items WHERE norm > 0),
+liked AS (SELECT DISTINCT user_id, item_id AS reason_item_id FROM used WHERE score >= 4),
+best AS (
+    SELECT pair_id, count(*) OVER (PARTITION BY pair_id) AS n_reasons, reason_item_id,
+        list_dot_product(a.q, b.q) / (a.norm * b.norm) AS similarity
+    FROM score_pairs JOIN directed a USING (item_id) JOIN liked USING (user_id)
+    JOIN directed b ON b.item_id = reason_item_id AND b.item_id <> a.item_id
+    QUALIFY row_number() OVER (
+        PARTITION BY pair_id ORDER BY round(similarity, 9) DESC, reason_item_id
+    ) = 1
+)
+SELECT pair_id, coalesce(n_reasons, 0) AS n_reasons, reason_item_id, similarity
+FROM score_pairs LEFT JOIN best USING (pair_id)
+"""
+
+
 def top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten items of highest prediction."""
     return recommend.recommend_items(Inputs(spark, data_dir).model, LIST_LENGTH)
@@ -109,7 +136,7 @@ def recommend_unseen_items(
     """Publish every user's ten best items among those that the log never pairs with the user."""
     inputs = Inputs(spark, data_dir)
     lists = recommend.recommend_items(inputs.model, LIST_LENGTH, seen=inputs.table("ratings"))
-    return write_table(lists, f"{output_folder(spark, output_dir)}/recommendations")
+    return replace_table(lists, f"{output_folder(spark, output_dir)}/recommendations")
 
 
 RECOMMEND_UNSEEN_ITEMS_SQL = f"""{INPUTS_SQL}
