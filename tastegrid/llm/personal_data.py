@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,6 +85,42 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     different kinds may overlap. Learned spans overlap no other. A null or empty text has no spans.
     Repeated rows are each returned, and repeating an identifier adds no trust.
     """
+    return _spans_by_key(docs, settings).select("key.doc_id", "spans")
+
+
+def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+    """Every row with all its columns, and each span of its text replaced by ``<kind>``.
+
+    Of overlapping spans, the first gives its name to all. A text without spans stays as it is.
+    """
+    found = materialize(_spans_by_key(docs, settings).where(F.size("spans") > 0).distinct())
+    places = F.expr("transform(spans, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))")
+    redacted = bind(
+        F.sort_array(places),
+        lambda spans: bind(F.split("text", ""), lambda characters: _redacted(characters, spans)),
+    )
+    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(redacted)
+    rows = keyed(docs).join(found, "key", "left")
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _redacted(characters: Column, spans: Column) -> Column:
+    def between(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+    def assembled(covered_to: Column) -> Column:
+        def up_to(span: Column, at: Column) -> Column:
+            done = F.zeroifnull(F.get(covered_to, at - 1))
+            mark = F.format_string("<%s>", span["kind"])
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
+
+        rest = between(F.array_max(covered_to), F.size(characters))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    return bind(_running(F.greatest, spans["end"]), assembled)
+
+
+def _spans_by_key(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     scanned = materialize(keyed(docs).select("key", _mentions(F.col("text")).alias("mentions")))
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.table(_apart_from_seeds(scanned.select("key", F.inline("mentions"))))
@@ -102,7 +139,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
         F.sort_array(F.concat(seeds, F.coalesce("learned", F.array()))),
         lambda span: span.withField("kind", F.lit(list(KINDS))[span["kind"]]),
     )
-    return scanned.join(learned, "key", "left").select("key.doc_id", spans.alias("spans"))
+    return scanned.join(learned, "key", "left").select("key", spans.alias("spans"))
 
 
 def _span(mention: Column, learned: bool, confidence: Column) -> Column:
@@ -134,7 +171,7 @@ def _matches(
             return F.when(passes(values[at]), described)
 
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.filter(F.transform(_running_totals(strides), mention), lambda m: m.isNotNull())
+        return F.filter(F.transform(_running(add, strides), mention), lambda m: m.isNotNull())
 
     return bind(
         F.regexp_extract_all(text, F.lit(form), 0),
@@ -144,18 +181,20 @@ def _matches(
     )
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums by doubling, in n log n. Appending to an array one by one would take n²."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Running sums or maxima by doubling, in n log n. Appending one by one would take n²."""
 
-    def doubled(sums: Column, level: Column) -> Column:
+    def doubled(so_far: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda total, at: total + F.zeroifnull(F.get(sums, at - reach)))
+        return F.transform(
+            so_far, lambda own, at: combine(own, F.zeroifnull(F.get(so_far, at - reach)))
+        )
 
-    def totals(values: Column) -> Column:
+    def scanned(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
         return F.aggregate(levels, values, doubled)
 
-    return bind(numbers, totals)
+    return bind(numbers, scanned)
 
 
 def _patterns(gap_before: Column, gap_after: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.documents import bind, count_matches, keyed, words
-from tastegrid.plans.scratch import materialize
+from tastegrid.plans.scratch import Scratch, materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS = 50
@@ -87,15 +87,17 @@ def judge_quality(
     over half of their words in repeated phrases. Any other text is kept if ``quality``, its
     posterior probability, reaches ``min_probability``. Repeated rows are each judged and counted.
     """
-    return _judged(docs, rules, min_probability).drop("key")
+    return _judged(materialize(_signals(docs)), rules, min_probability).drop("key")
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
-    rejected = _judged(docs, rules, min_probability).where(~F.col("kept")).select("key")
-    return keyed(docs).join(rejected.distinct(), "key", "anti").select("row.*")
+    with Scratch(docs.sparkSession) as scratch:
+        judged = _judged(scratch.table(_signals(docs)), rules, min_probability)
+        rejected = materialize(judged.where(~F.col("kept")).select("key").distinct())
+    return keyed(docs).join(rejected, "key", "anti").select("row.*")
 
 
 def fit_vote_model(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int) -> VoteModel:
@@ -122,12 +124,10 @@ def fit_vote_model(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int)
     return model
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:
+def _judged(signals: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"there must be from 1 to {MAX_RULES} rules")
-    voted = materialize(_signals(keyed(docs))).withColumn(
-        "votes", F.array(*(rule.vote() for rule in rules))
-    )
+    voted = signals.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     model = fit_vote_model(sorted(voted.groupBy("votes").count().collect()), len(rules))
     quality = model.probability_column(F.col("votes"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
@@ -137,7 +137,7 @@ def _judged(docs: DataFrame, rules: Sequence[Rule], min_probability: float) -> D
     return voted.withColumns({"quality": quality, "base_failed": base_failed, "kept": kept})
 
 
-def _signals(rows: DataFrame) -> DataFrame:
+def _signals(docs: DataFrame) -> DataFrame:
     text, tokens, lines = F.col("text"), F.col("words"), F.col("lines")
     # Letters, joined by single hyphens or apostrophes, with ordinary punctuation around them.
     plain = r"""["'(¿¡\p{Pi}]?+[\p{L}\p{M}]++(?:['’-][\p{L}\p{M}]++)*+[.,;:!?]?+["')\p{Pf}]?+"""
@@ -159,9 +159,8 @@ def _signals(rows: DataFrame) -> DataFrame:
         "words": words(text),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
     }
-    return rows.withColumns(parts).select(
-        "key", "doc_id", *(value.cast("bigint").alias(name) for name, value in signals.items())
-    )
+    counts = (value.cast("bigint").alias(name) for name, value in signals.items())
+    return keyed(docs).withColumns(parts).select("key", "doc_id", *counts)
 
 
 def _ends_a_sentence(line: Column) -> Column:

@@ -4,7 +4,8 @@ One suffix array over a corpus fits no machine, so the windows are partitioned f
 into overlapping segments such that equal windows fall in segments with the same anchor. A segment
 whose anchor occurs nowhere else holds no repeat. Copies of the others are counted, and the distinct
 ones are shuffled by anchor into collections of bounded size, whose suffix arrays are built column
-by column. An anchor with too many distinct segments is split by cutting these again with longer
+by column. Copies are never inserted twice, and an anchor that has only copied segments needs no
+comparison. An anchor with too many distinct segments is split by cutting these again with longer
 anchors, at last as long as the window, so no repeat is lost to a limit.
 """
 

@@ -8,7 +8,7 @@ import random
 import re
 
 from tastegrid.llm import jobs
-from tastegrid.llm.personal_data import find_personal_data
+from tastegrid.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
@@ -67,3 +67,16 @@ def test_contexts_lead_from_seeds_to_other_forms_and_on_to_other_contexts(spark)
     ]
     called, faxed = [*local, local[0]], [*local, "0555-77.88"]
     assert_same_rows(learned, [("phone", number) for number in called + faxed])
+
+
+def test_redaction_replaces_spans_and_nothing_else(spark):
+    redacted = {
+        "😀 a@b.org, or\n10.0.0.1": "😀 <email>, or\n<ip>",
+        "+1 555 010 0199 é": "<phone> é",
+        "to x.10.0.0.1.10.0.0.2@b.org!": "to <email>!",
+    }
+    docs = corpus.table(spark, corpus.numbered(redacted) * 2 + corpus.ODD_ROWS)
+    result = redact_personal_data(docs)
+    assert result.columns == docs.columns
+    expected = corpus.numbered(redacted.values()) * 2 + corpus.ODD_ROWS
+    assert_same_rows(result.select("doc_id", "text"), [row[:2] for row in expected])
