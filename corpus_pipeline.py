@@ -15,7 +15,7 @@ from tastegrid.llm.line_templates import strip_boilerplate
 from tastegrid.llm.packing import place_pieces
 from tastegrid.llm.quality_rules import drop_low_quality
 from tastegrid.llm.simhash import drop_near_duplicates
-from tastegrid.plans.scratch import Scratch
+from tastegrid.plans.scratch import Scratch, temporary_results
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     with Scratch(spark) as scratch:
         for _, stage in STAGES:
-            previous, docs = docs, scratch.table(stage(spark, docs, sf_dir))
+            with temporary_results(spark):
+                previous, docs = docs, scratch.table(stage(spark, docs, sf_dir))
             scratch.release(previous)
         return scratch.keep(docs)
