@@ -1,7 +1,7 @@
 """The dataflows that all gradient training is made of: packing visits, and running passes.
 
-Passes run in one of two ways, with the same result. If a task has room for its blocks, these go
-from pass to pass whole, which costs no join. Otherwise only the vectors that are visited move.
+Passes run in one of two ways, with the same result. Either blocks go from pass to pass whole, which
+costs no join, or only the vectors that are visited move, which suits a model of any size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,7 @@ from tastegrid.kernels.moves import Move, stay
 from tastegrid.kernels.sgd import DivergenceError, Steps
 from tastegrid.kernels.units import SLAB_SCHEMA
 from tastegrid.plans.scratch import Scratch
+from tastegrid.plans.session import session_defaults
 from tastegrid.plans.units import apply_by_unit
 from tastegrid.sources import files
 from tastegrid.sources.tables import PLAIN_VECTORS
@@ -38,6 +39,8 @@ ROWS_PER_TASK = 1_000_000
 # Losing an executor repeats at most this many passes.
 PASSES_PER_TABLE = 10
 FINISHED = -1
+# Passes have a fixed partitioning, so planning their chain anew after each one only costs time.
+PLANNED_ONCE = {"spark.sql.adaptive.enabled": "false"}
 
 
 class Pass(NamedTuple):
@@ -90,7 +93,8 @@ def run_on_whole_blocks(
     for some in batched(passes, PASSES_PER_TABLE):
         for each in some:
             vectors = _run_pass(vectors, each, tasks, rows if each is passes[-1] else None)
-        vectors = scratch.table(vectors)
+        with session_defaults(vectors.sparkSession, PLANNED_ONCE):
+            vectors = scratch.table(vectors)
         scratch.release(written)
         written = vectors
     return vectors
@@ -101,42 +105,46 @@ def run_in_slices(
 ) -> DataFrame:
     """The same for units of more than ``capacity`` vectors. Given units and moves are not used.
 
-    Cells are worked through a slice of consecutive visits at a time. Each vector carries its route,
-    the slices that visit it, and waits in the folder of the next one. A slice thus reads and writes
-    only the vectors that it visits, and the cost is linear in the visits for any number of blocks.
+    Cells are worked through a slice of consecutive visits at a time, and each vector waits in the
+    folder of the next slice that visits it. A slice thus reads and writes only the vectors that it
+    visits, so the cost is linear in the visits for any size of model and number of blocks.
     """
-    rows, folder, spark = vectors.columns, scratch.folder(), vectors.sparkSession
+    spark, folder, rows = vectors.sparkSession, scratch.folder(), vectors.drop("unit")
     slice_no = F.expr(f"(slab_no - 1) DIV {max(1, capacity // 2)}")
     sliced = [one.chunks.withColumn("due", slice_no + (at << 32)) for at, one in enumerate(passes)]
     chunks = reduce(DataFrame.union, sliced).select("due", "unit", "variant", "slab")
-    routes = (
+    in_turn = Window.partitionBy(*VECTOR_KEY).orderBy("due")
+    stops = scratch.table(
         chunks.mapInArrow(visited_copies, STOP_SCHEMA)
-        .groupBy(*VECTOR_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("due", "unit"))).alias("route"))
+        .repartition(*VECTOR_KEY)
+        .distinct()
+        .withColumn("first", F.row_number().over(in_turn) == 1)
+        .withColumn("next_due", F.lead("due").over(in_turn)),
+        "due",
     )
-    routed = vectors.join(routes, VECTOR_KEY, "left")
-    _send_on(routed, folder)
+
+    def send_on(routed: DataFrame) -> None:
+        onward = routed.select(*rows.columns, F.coalesce("next_due", F.lit(FINISHED)).alias("due"))
+        onward.write.options(**PLAIN_VECTORS).parquet(folder, "append", "due")
 
     def waiting_for(due: int) -> DataFrame:
         files.make_folder(spark, f"{folder}/due={due}")
-        return spark.read.schema(routed.schema).parquet(f"{folder}/due={due}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/due={due}")
 
+    first_stops = stops.where("first").select(*VECTOR_KEY, F.col("due").alias("next_due"))
+    send_on(rows.join(first_stops, VECTOR_KEY, "left"))
     for (due,) in sorted(chunks.select("due").distinct().collect()):
-        part = Pass(sliced[due >> 32].where(F.col("due") == due), passes[due >> 32].steps, stay)
-        _send_on(_run_pass(waiting_for(due), part, tasks, routed.schema), folder)
+        is_due = F.col("due") == due
+        visited = waiting_for(due).join(stops.where(is_due), VECTOR_KEY)
+        part = Pass(sliced[due >> 32].where(is_due), passes[due >> 32].steps, stay)
+        send_on(_run_pass(visited, part, tasks, visited.schema))
         files.delete(spark, f"{folder}/due={due}")
-    trained = scratch.table(waiting_for(FINISHED).select(rows))
+    trained = scratch.table(waiting_for(FINISHED))
     files.delete(spark, folder)
+    scratch.release(stops)
     return trained
 
 
-def _send_on(vectors: DataFrame, folder: str) -> None:
-    stop, rest = F.get("route", 0), F.slice("route", 2, F.array_size("route"))
-    due = F.coalesce(stop["due"], F.lit(FINISHED))
-    onward = vectors.withColumns({"due": due, "unit": stop["unit"], "route": rest})
-    onward.write.options(**PLAIN_VECTORS).parquet(folder, "append", "due")
-
-
 def _run_pass(vectors: DataFrame, one: Pass, tasks: int, as_rows: StructType | None) -> DataFrame:
     """Takes rows or slabs, and gives rows of the schema ``as_rows``, or slabs without one."""
     return apply_by_unit(

@@ -115,6 +115,12 @@ def test_the_size_of_data_and_cluster_decides_only_how_blocks_share_units():
     assert all(layout.width * layout.blocks_per_unit == 16 for layout in layouts)
 
 
+def test_only_visited_vectors_move_if_blocks_are_too_large_or_mostly_idle():
+    few, many = grid.Grid(SgdSettings()), grid.Grid(SgdSettings(blocks=1024))
+    assert few.moves_whole_blocks(10**8, 4 * 10**6) and not few.moves_whole_blocks(10**8, 10**7)
+    assert not many.moves_whole_blocks(10**8, 4 * 10**6)
+
+
 def fit_by_plain_loop(ratings, chosen):
     """Visit the cells of all ``chosen.blocks`` strata in turn, one rating at a time."""
     rows = ratings.select("user_id", "item_id", "score").collect()
