@@ -1,7 +1,7 @@
 """Backfilling a streaming job from archived tables.
 
-The rows are delivered to a folder in order, in portions of bounded size. After each delivery the job
-is started from its checkpoint, works it off as one batch and stops, as it would on a schedule.
+The rows are delivered to a folder in order, in portions of bounded size. After each delivery the
+job is started from its checkpoint, works it off as one batch and stops, as it would on a schedule.
 """
 
 from __future__ import annotations
