@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.llm.fingerprints import as_hex
+from tastegrid.llm.fingerprints import as_hex, fingerprint_documents
 from tastegrid.llm.language_id import fit_languages
 from tastegrid.llm.line_templates import remove_template_lines
 from tastegrid.llm.mixing import MixPlan, cyclic_weights, plan_mix
@@ -124,6 +124,11 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's one-permutation MinHash of 5-word shingles."""
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -132,3 +137,17 @@ def packed_pieces(
     return place_pieces(pieces).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+JOBS = (
+    simhash_groups,
+    source_mix,
+    quality_scores,
+    quality_verdicts,
+    languages,
+    personal_data_spans,
+    texts_without_boilerplate,
+    repeated_passage_removal,
+    document_fingerprints,
+    packed_pieces,
+)

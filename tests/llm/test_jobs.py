@@ -1,9 +1,9 @@
-"""Every operator on a table without rows."""
+"""Every job on a table without rows, and from the command line."""
 
 import pytest
 
 from tastegrid.llm import jobs
-from tastegrid.llm.fingerprints import fingerprint_documents
+from tastegrid.llm.__main__ import main
 from tests.llm import corpus
 
 
@@ -12,24 +12,12 @@ def empty_folder(spark, tmp_path_factory):
     return corpus.folder_of(spark, [], tmp_path_factory.mktemp("no_documents"))
 
 
-def fingerprints(spark, folder):
-    return fingerprint_documents(jobs.read_documents(spark, folder))
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.simhash_groups,
-        jobs.source_mix,
-        jobs.quality_scores,
-        jobs.quality_verdicts,
-        jobs.languages,
-        jobs.personal_data_spans,
-        jobs.texts_without_boilerplate,
-        jobs.repeated_passage_removal,
-        fingerprints,
-        jobs.packed_pieces,
-    ],
-)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_no_documents_give_no_rows(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
+
+
+def test_the_command_writes_a_jobs_result(spark, tmp_path):
+    output = f"{tmp_path}/fingerprints"
+    main(["document_fingerprints", "--data", corpus.supplied_folder(), "--output", output])
+    assert spark.read.parquet(output).count() == len(corpus.supplied_rows())
