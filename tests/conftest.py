@@ -15,6 +15,7 @@ from tests.support import Outcome, Tables, run_job
 
 # On small tables a job mostly waits for planning and scheduling, so several run at a time.
 JOBS_AT_ONCE = 5
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def pytest_addoption(parser):
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The queries are too short to repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER_ONLY)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
