@@ -90,11 +90,14 @@ def requested_pair_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUESTED_PAIR_REASONS_SQL = f"""{INPUTS_SQL},
 directed AS (SELECT *, sqrt(list_dot_product(q, q)) AS norm FROM items WHERE norm > 0),
 liked AS (SELECT DISTINCT user_id, item_id AS reason_item_id FROM used WHERE score >= 4),
+candidates AS MATERIALIZED (
+    SELECT pair_id, item_id, reason_item_id FROM score_pairs JOIN liked USING (user_id)
+    WHERE reason_item_id <> item_id
+),
 best AS (
     SELECT pair_id, count(*) OVER (PARTITION BY pair_id) AS n_reasons, reason_item_id,
         list_dot_product(a.q, b.q) / (a.norm * b.norm) AS similarity
-    FROM score_pairs JOIN directed a USING (item_id) JOIN liked USING (user_id)
-    JOIN directed b ON b.item_id = reason_item_id AND b.item_id <> a.item_id
+    FROM candidates JOIN directed a USING (item_id) JOIN directed b ON b.item_id = reason_item_id
     QUALIFY row_number() OVER (
         PARTITION BY pair_id ORDER BY round(similarity, 9) DESC, reason_item_id
     ) = 1
