@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.jobs import read_documents, standard_mix, standard_pieces
-from tastegrid.llm.line_templates import strip_boilerplate
+from tastegrid.llm.line_templates import TemplateSettings, strip_boilerplate
 from tastegrid.llm.packing import place_pieces
 from tastegrid.llm.quality_rules import drop_low_quality
 from tastegrid.llm.simhash import drop_near_duplicates
@@ -24,8 +24,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines of recurring templates and recount ``n_chars``. Every row stays."""
-    return strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove the lines of recurring templates and recount ``n_chars``. Every row stays.
+
+    The first of a group of near copies keeps their common lines, so that the content survives once.
+    """
+    stripped = strip_boilerplate(docs, TemplateSettings(spare_originals=True))
+    return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

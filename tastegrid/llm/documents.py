@@ -27,6 +27,11 @@ def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def first_key() -> Column:
+    """An aggregate of keyed rows: the ``key`` of least id, null last."""
+    return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

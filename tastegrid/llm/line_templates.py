@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.documents import LETTER, bind, keyed, words
+from tastegrid.llm.documents import LETTER, bind, first_key, keyed, words
 from tastegrid.plans.joins import HotKeys, lookup
 from tastegrid.plans.scratch import Scratch, materialize
 
@@ -28,12 +28,17 @@ class TemplateSettings:
     A template recurs if ``min_documents`` different texts have a line of it. Copies of a whole text
     count once, since removing their lines would leave none of them. A template keeps the
     ``leading_tokens``, a share of ``similarity`` of all tokens, and at least ``min_constants``.
+
+    Near copies are different texts, so enough of them make all their common lines recur, and their
+    content leaves the corpus. ``spare_originals`` prevents that: a text keeps the recurring lines
+    that no smaller id has, if these make up over half of its bytes. Equal texts fare alike.
     """
 
     min_documents: int = 5
     leading_tokens: int = 3
     similarity: float = 0.6
     min_constants: int = 5
+    spare_originals: bool = False
 
     def __post_init__(self):
         if self.min_documents < 2 or min(self.leading_tokens, self.min_constants) < 1:
@@ -84,12 +89,25 @@ def _with_dropped(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
         lines, templates = _parse(rows, settings, scratch)
-        dropped = materialize(
-            lookup(lines, templates.select("template_id"), "template_id", "semi")
-            .groupBy("key")
-            .agg(F.collect_set("line_no").alias("dropped"))
-        )
-    return rows.join(dropped, "key", "left")
+        lines = lookup(lines, templates.select("template_id"), "template_id", "semi")
+        if settings.spare_originals:
+            dropped = _dropped_but_from_originals(lines, scratch)
+        else:
+            dropped = lines.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
+        return rows.join(materialize(dropped), "key", "left")
+
+
+def _dropped_but_from_originals(recurring: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each text's ``dropped`` lines, without those of a body that it is the first to have."""
+    lines = scratch.table(
+        recurring.select("key", "text_bytes", "line_no", "line_bytes", "template_id").distinct()
+    )
+    firsts = scratch.table(lines.groupBy("template_id").agg(first_key().alias("first")))
+    own, line_no = F.col("key.text_hash") == F.col("first.text_hash"), F.col("line_no")
+    is_original = 2 * F.sum(F.when(own, F.col("line_bytes"))) > F.max("text_bytes")
+    borrowed = F.collect_set(F.when(~own, line_no))
+    dropped = F.when(is_original, borrowed).otherwise(F.collect_set(line_no))
+    return lookup(lines, firsts, "template_id").groupBy("key").agg(dropped.alias("dropped"))
 
 
 def _remaining_text() -> Column:
@@ -127,14 +145,18 @@ def _lines_in_leaves(rows: DataFrame, leading_tokens: int) -> DataFrame:
         F.regexp_replace(line, TOKEN_WITH_DIGIT, WILDCARD),
         lambda masked: F.when(masked.rlike(LETTER), masked).otherwise(line),
     )
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     return (
-        rows.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        rows.withColumn("text_bytes", F.octet_length("text"))
+        .select("key", "text_bytes", numbered)
         .where(line.rlike(r"\S"))
         .withColumn("tokens", words(F.when(line.rlike("[0-9]"), masked).otherwise(line)))
         .select(
             "key",
             "key.text_hash",
+            "text_bytes",
             "line_no",
+            F.octet_length(line).alias("line_bytes"),
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens)).alias("leaf"),
             F.array_join(tokens, " ").alias("line"),
         )

@@ -36,6 +36,24 @@ def test_variable_fields_become_wildcards_when_hot_leaves_are_split(spark, many_
     assert_same_rows(line_templates.recurring_templates(docs), [(text, 30) for text in expected])
 
 
+def test_the_first_of_many_near_copies_can_keep_their_common_lines(spark, many_hot_keys):
+    body, endings = corpus.prose(50, 300), [corpus.prose(60 + at, 10) for at in range(8)]
+    near_copies = [f"Share!\n{body}\n{ending}" for ending in endings]
+    # However often the first page is repeated, its boilerplate does not add up to a body.
+    pages = corpus.numbered(full for _, full in PAGES) * 10
+    rows = [*pages, *corpus.numbered(near_copies, 500), corpus.row(600, near_copies[0])]
+    docs = corpus.table(spark, [*rows, corpus.row(None, near_copies[1]), *corpus.ODD_ROWS])
+    settings = line_templates.TemplateSettings(spare_originals=True)
+
+    original = f"{body}\n{endings[0]}"
+    expected = corpus.numbered(own for own, _ in PAGES) * 10 + corpus.ODD_ROWS
+    expected += [*corpus.numbered([original, *endings[1:]], 500), (600, original)]
+    assert_same_rows(
+        line_templates.strip_boilerplate(docs, settings).select("doc_id", "text"),
+        [row[:2] for row in expected] + [(None, endings[1])],
+    )
+
+
 def test_no_line_of_five_different_texts_survives_and_little_else_goes(spark):
     texts_with = defaultdict(set)
     for _, text, *_ in corpus.supplied_rows(scale="sf0.01"):

@@ -30,5 +30,16 @@ def test_each_stages_decisions_take_effect(spark):
     assert Counter(piece.doc_id for piece in results[4] if piece.start == 0) == mixed
 
 
+def test_the_content_of_near_copies_survives_exactly_once(spark):
+    body = corpus.prose(0, 300)
+    texts = [f"{body}\n{corpus.prose(at, 10)}" for at in range(1, 9)]
+    docs = corpus.table(spark, corpus.numbered(texts * 2))
+    for stage in corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents:
+        docs = materialize(stage(spark, docs, "unused"))
+    assert [(row.doc_id, row.text) for row in docs.collect() if body in row.text] == [
+        (100, texts[0])
+    ]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus.folder_of(spark, [], tmp_path)).collect() == []
