@@ -16,7 +16,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.documents import keyed
+from tastegrid.llm.documents import first_key, keyed
 from tastegrid.llm.kernels.simhash import BITS, HALF, majority_bits, subtree_links
 from tastegrid.operators.components import merge_linked
 from tastegrid.plans.joins import lookup
@@ -52,17 +52,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one of least id, null last.
 
-    Ties, as between repeated rows, are broken by a hash of the row.
+    Ties, as between repeated rows, are broken by a hash of the row. Only the texts of such ties are
+    grouped. All others are filtered by one join against the keys that go.
     """
-    _, groups = _grouped(docs, shingle_words, max_distance)
-    leaders = groups.where("leads").select(F.col("leader").alias("key"))
-    return (
-        keyed(docs)
-        .groupBy("key")
-        .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-        .join(leaders, "key", "semi")
-        .select("row.*")
+    members, groups = _grouped(docs, shingle_words, max_distance)
+    contested = materialize(
+        lookup(members, groups, "fingerprint")
+        .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
+        .count()
+        .where(~F.col("leads") | (F.col("count") > 1))
+        .drop("count")
     )
+    rows, tied = keyed(docs), contested.where("leads")
+    kept = rows.join(contested, "key", "anti").select("row")
+    if not tied.isEmpty():
+        winner = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        winners = rows.join(materialize(tied), "key", "semi").groupBy("key").agg(winner)
+        kept = kept.union(winners.select("row"))
+    return kept.select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
@@ -107,15 +114,12 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     members = materialize(
         keyed(docs).select("key", simhash("text", shingle_words).alias("fingerprint"))
     )
-    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
     with Scratch(docs.sparkSession) as scratch:
-        classes = scratch.table(members.groupBy("fingerprint").agg(first.alias("key")))
+        classes = scratch.table(members.groupBy("fingerprint").agg(first_key().alias("key")))
         links = hamming_links(classes, max_distance, scratch)
         classes = merge_linked(classes.withColumn("node", F.col("fingerprint")), links, scratch)
-        leaders = classes.groupBy("node").agg(first.alias("leader"))
-        groups = lookup(classes, leaders, "node").select(
-            "fingerprint", "leader", (F.col("key") == F.col("leader")).alias("leads")
-        )
+        leaders = classes.groupBy("node").agg(first_key().alias("leader"))
+        groups = lookup(classes, leaders, "node").select("fingerprint", "leader")
         return members, materialize(groups)
 
 

@@ -56,6 +56,16 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert_same_rows(kept.select("doc_id"), [(least_id(group),) for group in groups_of(rows)])
 
 
+def test_rows_that_differ_only_in_other_columns_leave_one(spark, many_hot_keys):
+    tied = [corpus.row(1, corpus.prose(1), source=source) for source in ("a", "b", None)]
+    others = corpus.numbered([corpus.prose(1)] * 20 + [corpus.prose(2)]) * 2
+    one, other = (
+        simhash.drop_near_duplicates(corpus.table(spark, rows)).orderBy("doc_id").collect()
+        for rows in (tied + others, others + tied[::-1])
+    )
+    assert one == other and [row.doc_id for row in one] == [1, 120]
+
+
 @pytest.mark.parametrize(("max_distance", "subtree"), [(0, 10_000), (2, 100), (5, 10_000)])
 def test_the_trie_finds_every_close_pair(spark, monkeypatch, max_distance, subtree):
     monkeypatch.setattr(simhash, "LEAVES_PER_SUBTREE", subtree)
