@@ -35,11 +35,16 @@ def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 
 
 def slices(texts: pa.Array, size: int = BYTES_PER_SLICE) -> Iterator[slice]:
-    """Runs of whole texts of about ``size`` bytes, so that memory does not follow the batch."""
+    """Runs of whole texts of about ``size`` bytes, so that memory does not follow the batch.
+
+    What a run freed goes back to the system. Arrow would hold on to it, also in an idle worker.
+    """
     if len(texts):
         starts = flat_bytes(texts)[1][:-1]
         edges = run_bounds(starts // size, np.arange(len(texts)) // ROWS_PER_SLICE)
-        yield from (slice(*edge) for edge in pairwise(edges.tolist()))
+        for edge in pairwise(edges.tolist()):
+            yield slice(*edge)
+            pa.default_memory_pool().release_unused()
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
