@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.documents import bind, count_matches, keyed, words
+from tastegrid.llm.documents import WORD, bind, count_matches, keyed, words
 from tastegrid.plans.scratch import Scratch, materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
+START_BITS = 32
 # The fit reads one count per pattern of votes, so at most 3 ** MAX_RULES rows for any corpus.
 MAX_RULES = 12
 # Each estimate starts from this many imagined documents, which steadies it on a small corpus.
@@ -30,6 +31,12 @@ PRIOR_ACCURACY = 0.8
 MAX_EM_STEPS = 200
 EM_TOLERANCE = 1e-7
 
+# Letters, joined by single hyphens or apostrophes, with ordinary punctuation around them.
+PLAIN_WORD = r"""["'(¿¡\p{Pi}]?+[\p{L}\p{M}]++(?:['’-][\p{L}\p{M}]++)*+[.,;:!?]?+["')\p{Pf}]?+"""
+PLAIN_RUN = rf"(?<!\S)(?:\p{{L}}++ |{PLAIN_WORD}(?:\s++|\z))++"
+LOWER_CASE_RUN = r"[\p{Ll} ]++"
+ENDED_LINE = r"""(?s)\A.*[.!?"'…。！？”»][ \t\r]*+\z"""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -138,37 +145,64 @@ def _judged(signals: DataFrame, rules: Sequence[Rule], min_probability: float) -
 
 
 def _signals(docs: DataFrame) -> DataFrame:
+    """Most of a text is plain. It is cut away in long runs, and the counts read what remains."""
     text, tokens, lines = F.col("text"), F.col("words"), F.col("lines")
-    # Letters, joined by single hyphens or apostrophes, with ordinary punctuation around them.
-    plain = r"""["'(¿¡\p{Pi}]?+[\p{L}\p{M}]++(?:['’-][\p{L}\p{M}]++)*+[.,;:!?]?+["')\p{Pf}]?+"""
+    odd_text, not_lower = F.col("odd_text"), F.col("not_lower")
+    parts = {
+        "words": words(text),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+        "odd_text": F.regexp_replace(text, PLAIN_RUN, ""),
+        "not_lower": F.regexp_replace(text, LOWER_CASE_RUN, ""),
+    }
+    n_odd_words = count_matches(odd_text, WORD)
     signals = {
         "n_words": F.size(tokens),
-        "word_chars": F.length(F.array_join(tokens, "")),
-        "n_symbols": count_matches(text, "[#*$%&|<>]"),
+        "word_chars": F.length(F.concat_ws("", tokens)),
+        "n_symbols": count_matches(odd_text, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeated_windows(tokens),
+        "n_repeat_words": _words_in_repeated_windows(tokens, _colliding_starts(F.col("windows"))),
         "n_distinct_words": F.size(F.array_distinct(tokens)),
-        "n_odd_words": F.size(tokens) - count_matches(text, rf"(?<!\S){plain}(?!\S)"),
-        "n_letterless_words": F.size(tokens) - count_matches(text, r"\p{L}\S*"),
-        "n_non_letters": count_matches(text, r"[^\p{L}\s\p{M}]"),
-        "n_capitals": count_matches(text, r"\p{Lu}"),
+        "n_odd_words": n_odd_words,
+        "n_letterless_words": n_odd_words - count_matches(odd_text, r"\p{L}\S*"),
+        "n_non_letters": count_matches(not_lower, r"[^\p{L}\s\p{M}]"),
+        "n_capitals": count_matches(not_lower, r"\p{Lu}"),
         "n_lines": F.size(lines),
-        "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
-    }
-    parts = {
-        "words": words(text),
-        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+        "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike(ENDED_LINE))),
     }
     counts = (value.cast("bigint").alias(name) for name, value in signals.items())
-    return keyed(docs).withColumns(parts).select("key", "doc_id", *counts)
+    rows = keyed(docs).withColumns(parts).withColumn("windows", _hashed_windows(tokens))
+    return rows.select("key", "doc_id", *counts)
+
+
+def _hashed_windows(tokens: Column) -> Column:
+    """A sorted bigint per window: its hash in the upper half, and its start in the lower."""
+
+    def packed(_: Column, start: Column) -> Column:
+        digest = F.hash(*(tokens[start + shift] for shift in range(WINDOW_WORDS)))
+        return F.shiftleft(digest.cast("bigint"), START_BITS).bitwiseOR(start)
+
+    n_windows = F.size(tokens) - (WINDOW_WORDS - 1)
+    return F.sort_array(F.transform(F.array_repeat(F.lit(0), n_windows), packed))
+
+
+def _colliding_starts(windows: Column) -> Column:
+    """The starts of the windows that share their hash. Every repeated window is among them."""
+    start_mask = (1 << START_BITS) - 1
+
+    def like_previous(place: Column) -> Column:
+        difference = windows[place].bitwiseXOR(windows[place - 1])
+        return F.shiftrightunsigned(difference, START_BITS) == 0
 
+    def both_starts(place: Column) -> Column:
+        return F.array(*(windows[place - by].bitwiseAND(start_mask).cast("int") for by in (0, 1)))
 
-def _ends_a_sentence(line: Column) -> Column:
-    return F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).rlike("""[.!?"'…。！？”»]""")
+    places = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), like_previous)
+    starts = F.array_distinct(F.flatten(F.transform(places, both_starts)))
+    return F.when(F.size(windows) > 1, starts).otherwise(F.array())
 
 
-def _words_in_repeated_windows(tokens: Column) -> Column:
-    """Sorting brings equal windows together, so a text of n words costs n log n."""
+def _words_in_repeated_windows(tokens: Column, starts: Column) -> Column:
+    """Compare the windows at ``starts`` word for word. Sorting brings equal ones together."""
 
     def window(start: Column) -> Column:
         phrase = F.concat_ws(" ", *(tokens[start + shift] for shift in range(WINDOW_WORDS)))
@@ -178,12 +212,11 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             return entry["phrase"].isin(*(F.get(ordered, place + by)["phrase"] for by in (-1, 1)))
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+        repeated = F.filter(ordered, has_twin)["start"]
+        places = F.transform(repeated, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - WINDOW_WORDS), window)
-    return F.when(F.size(tokens) > WINDOW_WORDS, bind(F.sort_array(windows), covered)).otherwise(0)
+    return bind(F.sort_array(F.transform(starts, window)), covered)
 
 
 def _logit(probability: float) -> float:

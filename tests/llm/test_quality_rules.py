@@ -34,6 +34,21 @@ def test_counts_are_those_of_a_plain_loop(spark, tmp_path):
     assert not any(row.kept and row.base_failed for row in judged)
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among this many windows, about ten pairs agree in a 32-bit hash.
+    text = corpus.prose(0, 300_000) + " a b c a b c"
+    judged = quality_rules.judge_quality(corpus.table(spark, corpus.numbered([text]))).first()
+    assert judged.n_repeat_words == base_counts(text)[4] == 6
+
+
+def test_signals_of_a_text_with_odd_words(spark):
+    text = "It's well-known, (Ünï) 42 a#b -- ÉCOLE.\t\nno end here\n \n«Fin»"
+    judged = quality_rules.judge_quality(corpus.table(spark, corpus.numbered([text]))).first()
+    assert (judged.n_words, judged.n_odd_words, judged.n_letterless_words) == (11, 3, 2)
+    assert (judged.n_capitals, judged.n_non_letters) == (8, 13)
+    assert (judged.n_lines, judged.n_ended_lines) == (3, 2)
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark):
     labels = {doc_id: quality for doc_id, quality, _ in corpus.supplied_rows("labels", "sf0.01")}
     judged = jobs.quality_verdicts(spark, corpus.supplied_folder("sf0.01")).collect()
