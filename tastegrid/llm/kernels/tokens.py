@@ -28,7 +28,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._token_bytes = _token_bytes(tokenizer) if _splits_into_words(tokenizer) else None
-        self._forget()
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
@@ -44,14 +45,8 @@ class Encoder:
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
     def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._forget()
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        places = self._recall(words)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
@@ -59,6 +54,18 @@ class Encoder:
         self._ids = pa.concat_arrays([self._ids, *map(self._tokenized, calls)])
         return self._ids.take(places)
 
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """Each distinct word's place in the cache, or -1. A full cache keeps only these words."""
+        # Arrow builds its hash table from the second argument, and the cache is far larger.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(asked >= 0)
+        places = np.full(len(words), -1)
+        places[asked[hits]] = hits
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words, self._ids = self._words.take(hits), self._ids.take(hits)
+            places[asked[hits]] = np.arange(len(hits))
+        return places
+
     def _tokenized(self, words: pa.Array) -> pa.LargeListArray:
         """Words that cannot fuse go in as one string, which costs a third of one string each."""
         data, bounds = flat_bytes(words)

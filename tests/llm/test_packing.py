@@ -45,8 +45,10 @@ def test_each_piece_goes_to_the_tightest_window(lengths, size):
         filled[window] += length
 
 
+@pytest.mark.parametrize("cache_bytes", [3_000, 1 << 25])
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_the_encoder_gives_the_ids_of_whole_texts(name):
+def test_the_encoder_gives_the_ids_of_whole_texts(name, cache_bytes, monkeypatch):
+    monkeypatch.setattr("tastegrid.llm.kernels.tokens.CACHE_BYTES", cache_bytes)
     definition = tokenizer_file(name).read_text()
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     draw = np.random.default_rng(0)
