@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Iterator
 
-from tastegrid.kernels.batches import Batches, groups
+import pyarrow as pa
 
 SEQUENCE_BITS = 32
 
@@ -53,14 +52,18 @@ class OpenWindows:
             used, node = used or in_use[node ^ 1], node >> 1
 
 
-def place_sorted(pieces: Batches, window: int) -> Batches:
-    """Add ``sequence_id`` and ``offset`` to pieces sorted by ``shard`` and falling ``length``."""
-    for (shard,), batches in groups(pieces, "shard"):
-        windows = OpenWindows(window)
-        for batch in batches:
-            lengths = batch["length"].to_pylist()
-            if lengths[0] > window:
-                raise ValueError(f"a piece of {lengths[0]} ids does not fit a window of {window}")
-            numbers, offsets = np.array([windows.place(length) for length in lengths]).T
-            batch = batch.append_column("sequence_id", pa.array(numbers + (shard << SEQUENCE_BITS)))
-            yield batch.append_column("offset", pa.array(offsets))
+def place_sorted(pieces: Iterator[tuple[pa.Array, pa.Array]], window: int) -> Iterator[pa.Array]:
+    """The ``sequence_id`` and ``offset`` of pieces that come by shard and falling length."""
+    open_shard = windows = None
+    for shards, lengths in pieces:
+        sequence_ids, offsets = [], []
+        for shard, length in zip(shards.to_pylist(), lengths.to_pylist(), strict=True):
+            if length > window:
+                raise ValueError(f"a piece of {length} ids does not fit a window of {window}")
+            if shard != open_shard:
+                open_shard, windows = shard, OpenWindows(window)
+            number, offset = windows.place(length)
+            sequence_ids.append((shard << SEQUENCE_BITS) + number)
+            offsets.append(offset)
+        fields = [pa.array(values, pa.int64()) for values in (sequence_ids, offsets)]
+        yield pa.StructArray.from_arrays(fields, ["sequence_id", "offset"])

@@ -8,12 +8,12 @@ same mix of lengths and are packed independently. Token ids pass through a singl
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tastegrid.llm.documents import keyed
 from tastegrid.llm.kernels.best_fit import place_sorted
@@ -23,6 +23,7 @@ from tastegrid.plans.joins import HotKeys
 WINDOW = 1024
 DOCUMENTS_PER_SHARD = 4096
 PIECES = "doc_id long, draw long, start long, length long, doc_tokens long, ids binary"
+PLACES = "sequence_id long, offset long"
 
 
 def cut_pieces(
@@ -50,15 +51,22 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Further columns travel along. Sequence ids are not consecutive. Pieces of equal length are
-    placed in the order of their draws, so a task that is run again places them as before.
+    Further columns travel along without leaving the JVM. Sequence ids are not consecutive. Pieces
+    of equal length are placed in the order of their draws, so a task that is run again places them
+    as before.
     """
-    placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+
+    def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return place_sorted(batches, window)
+
+    # A place depends on the pieces before it, so Spark must keep the sort and not filter earlier.
+    place = F.arrow_udf(places, PLACES).asNondeterministic()
     return (
         pieces.repartition("shard")
         .sortWithinPartitions("shard", F.desc("length"), "draw", "start")
-        .mapInArrow(partial(place_sorted, window=window), placed)
-        .drop("shard", "draw")
+        .withColumn("_place", place("shard", "length"))
+        .select("*", "_place.*")
+        .drop("shard", "draw", "_place")
     )
 
 

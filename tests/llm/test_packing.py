@@ -88,3 +88,11 @@ def test_sequences_of_several_shards_hold_their_pieces_and_then_padding(spark, m
     assert_same_rows(found, [(*p[:2], p[2].tobytes()) for p in expected_pieces(rows, 40)])
     for key, (_, n_tokens, *_) in sequences.items():
         assert ids[key][n_tokens:].tolist() == [9] * (40 - n_tokens) * (n_tokens.bit_count() > 1)
+
+
+def test_later_filters_and_aggregates_change_no_place(spark):
+    docs = corpus.table(spark, corpus.numbered(corpus.prose(n, n) for n in range(1, 60)))
+    placed = packing.place_pieces(materialize(packing.cut_pieces(docs, tokenizer_file(), 40)), 40)
+    expected = [(p.doc_id, p.sequence_id, p.offset) for p in placed.collect() if p.start == 0]
+    firsts = placed.where("start = 0").groupBy("doc_id").max("sequence_id", "offset")
+    assert_same_rows(firsts, expected)
