@@ -3,6 +3,9 @@
 A stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns they were
 given, whatever further ones there are. Any column may be null, rows may repeat, texts may be empty
 or very long, and an empty table gives an empty one.
+
+Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, the stages that hand texts
+to Python set it. It stays set, since their results are computed after they return.
 """
 
 from __future__ import annotations
@@ -17,6 +20,15 @@ from tastegrid.llm.quality_rules import drop_low_quality
 from tastegrid.llm.simhash import drop_near_duplicates
 from tastegrid.plans.scratch import Scratch, temporary_results
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A task holds a few batches outside the heap, in the JVM and again in Python.
+ARROW_BATCH_BYTES = 8 << 20
+
+
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included. Repeats fare alike."""
@@ -34,6 +46,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of least id, of each group of near duplicates or repeated rows."""
+    _bound_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -44,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's pieces, with their token ids and their places in sequences of 1024 tokens."""
+    _bound_arrow_batches(spark)
     return place_pieces(standard_pieces(docs))
 
 
