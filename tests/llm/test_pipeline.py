@@ -43,3 +43,13 @@ def test_the_content_of_near_copies_survives_exactly_once(spark):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus.folder_of(spark, [], tmp_path)).collect() == []
+
+
+def test_the_sessions_own_batch_size_is_respected(spark):
+    docs, setting = corpus.table(spark, corpus.ODD_ROWS[:2]), corpus_pipeline.ARROW_BATCH_SETTING
+    spark.conf.set(setting, "1m")
+    corpus_pipeline.pack(spark, docs, "unused")
+    assert spark.conf.get(setting) == "1m"
+    spark.conf.unset(setting)
+    corpus_pipeline.pack(spark, docs, "unused")
+    assert int(spark.conf.get(setting)) == corpus_pipeline.ARROW_BATCH_BYTES
