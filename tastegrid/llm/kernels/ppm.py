@@ -6,7 +6,7 @@ in base 256. A gram's context is thus ``gram >> 8``, and the empty context is 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,23 +29,54 @@ class ContextTree(NamedTuple):
     escape_bits: np.ndarray
 
 
+class TreeShard(NamedTuple):
+    """Some whole contexts of a tree, in a form whose code lengths add up over the shards.
+
+    A byte costs 8 bits, plus the escape from every known context that precedes it, plus the
+    ``step_bits`` of every known gram that ends with it. A step takes back its context's escape and
+    the price of the next shorter gram, so only the longest gram and the escapes above it remain.
+    """
+
+    grams: np.ndarray
+    step_bits: np.ndarray
+    contexts: np.ndarray
+    escape_bits: np.ndarray
+
+
 def freeze(grams: np.ndarray, counts: np.ndarray) -> ContextTree:
     """The tree for ascending grams, which must include the shorter ends of each gram.
 
     An escape rules out the bytes that its context knows. That raises all probabilities in the next
     shorter context by one factor, which is taken off the price of the escape.
     """
+    _, n_known, totals = _contexts(grams, counts)
+    shares = counts / totals.repeat(n_known)
+    lengths = np.searchsorted(256 ** np.arange(1, MAX_ORDER + 2), grams, side="right")
+    shorter = np.searchsorted(grams, _last_bytes(grams, lengths - 1))
+    return _priced(grams, counts, np.where(lengths > 1, shares[shorter], 1 / 256))
+
+
+def freeze_shard(grams: np.ndarray, counts: np.ndarray, excluded: np.ndarray) -> TreeShard:
+    """The shard for ascending grams; ``excluded`` is the probability of each one's shorter end."""
+    tree = _priced(grams, counts, excluded)
+    escapes = tree.escape_bits[np.searchsorted(tree.contexts, grams >> 8)]
+    steps = tree.gram_bits - escapes + np.log2(excluded)
+    return TreeShard(grams, steps, tree.contexts, tree.escape_bits)
+
+
+def _contexts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each context's first row, its number of grams, and its total with the escapes."""
     bounds = run_bounds(grams >> 8)
     firsts, n_known = bounds[:-1], np.diff(bounds)
-    totals = np.add.reduceat(counts, firsts) + n_known
-    total_of = totals.repeat(n_known)
+    return firsts, n_known, np.add.reduceat(counts, firsts) + n_known
 
-    lengths = np.searchsorted(256 ** np.arange(1, MAX_ORDER + 2), grams, side="right")
-    shorter = np.searchsorted(grams, _last_bytes(grams, lengths - 1))
-    excluded = np.where(lengths > 1, counts[shorter] / total_of[shorter], 1 / 256)
+
+def _priced(grams: np.ndarray, counts: np.ndarray, excluded: np.ndarray) -> ContextTree:
+    firsts, n_known, totals = _contexts(grams, counts)
     left = 1 - np.add.reduceat(excluded, firsts)
     escape_bits = np.log2(totals / n_known * np.where(left > 0, left, 1))
-    return ContextTree(grams, np.log2(total_of / counts), grams[firsts] >> 8, escape_bits)
+    gram_bits = np.log2(totals.repeat(n_known) / counts)
+    return ContextTree(grams, gram_bits, grams[firsts] >> 8, escape_bits)
 
 
 def count_grams(batches: Batches, order: int) -> Batches:
@@ -61,17 +92,57 @@ def count_grams(batches: Batches, order: int) -> Batches:
 
 def code_lengths(texts: pa.Array, trees: Sequence[ContextTree], order: int) -> np.ndarray:
     """The bits that each whole text (row) takes under each tree (column)."""
-    totals = np.zeros((len(texts), len(trees)))
+
+    def price(grams: np.ndarray) -> Iterator[np.ndarray]:
+        return (_gram_bits(tree, grams, order) for tree in trees)
+
+    return _summed(texts, order, len(trees), price)
+
+
+def shard_lengths(texts: pa.Array, shards: Sequence[TreeShard | None], order: int) -> np.ndarray:
+    """What each shard (column) adds to the 8 bits per byte of each text (row); None adds 0."""
+
+    def price(grams: np.ndarray) -> Iterator[np.ndarray]:
+        levels = []
+        for length in range(1, order + 2):
+            rows = np.flatnonzero(grams >= 256**length)
+            levels.append((rows, *_distinct(_last_bytes(grams[rows], length))))
+        for shard in shards:
+            bits = np.zeros(len(grams))
+            for rows, ends, places in levels if shard else ():
+                steps = _value_of(shard.grams, shard.step_bits, ends)
+                escapes = _value_of(shard.contexts, shard.escape_bits, ends >> 8)
+                bits[rows] += (steps + escapes).take(places)
+            yield bits
+
+    return _summed(texts, order, len(shards), price)
+
+
+def _summed(
+    texts: pa.Array, order: int, width: int, price: Callable[[np.ndarray], Iterator[np.ndarray]]
+) -> np.ndarray:
+    """Add up over each text what ``price`` gives, column by column, for the longest grams."""
+    totals = np.zeros((len(texts), width))
     for grams, bounds in _gram_slabs(*flat_bytes(texts), order):
         present = np.flatnonzero(np.diff(bounds))
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        for column, tree in enumerate(trees):
-            bits = _gram_bits(tree, distinct, order).take(places)
-            totals[present, column] += np.add.reduceat(bits, bounds[present])
+        distinct, places = _distinct(grams)
+        for column, bits in enumerate(price(distinct)):
+            totals[present, column] += np.add.reduceat(bits.take(places), bounds[present])
     return totals
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending so that searches stay in the cache, and each value's place."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(encoded.indices.to_numpy())
+
+
+def _value_of(ascending: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(ascending[:-1], keys)
+    return np.where(ascending[at] == keys, values[at], 0)
+
+
 def _gram_bits(tree: ContextTree, grams: np.ndarray, order: int) -> np.ndarray:
     """Escape to ever shorter contexts until one knows the byte; at last all bytes are alike."""
     bits, pending = np.zeros(len(grams)), np.ones(len(grams), bool)

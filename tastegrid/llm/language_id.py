@@ -6,18 +6,32 @@ of all training texts. The counts are then frozen, so a text's score depends on
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import to_vectors
 from tastegrid.llm.documents import LETTER, keyed
-from tastegrid.llm.kernels.ppm import MAX_ORDER, ContextTree, code_lengths, count_grams, freeze
+from tastegrid.llm.kernels.ppm import (
+    MAX_ORDER,
+    ContextTree,
+    TreeShard,
+    code_lengths,
+    count_grams,
+    freeze,
+    freeze_shard,
+    shard_lengths,
+)
 from tastegrid.plans.scratch import Scratch
 
 UNDETERMINED = "und"
+GRAMS_PER_CONTEXT = 256
 
 
 @dataclass(frozen=True)
@@ -47,55 +61,144 @@ class LanguageModel:
         rows = keyed(docs)
         if not self.trees:
             return rows.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
-        bits, least, readable = F.col("bits"), F.col("least"), F.col("readable")
-        scored = rows.select(
-            "doc_id",
-            F.col("text").rlike(LETTER).alias("readable"),
-            self.code_lengths(docs.sparkSession, "text").alias("bits"),
-        ).withColumn("least", F.array_min(bits))
-        best = F.lit(list(self.trees))[F.array_position(bits, least) - 1]
-        odds = F.aggregate(bits, F.lit(0.0), lambda total, each: total + F.pow(2.0, least - each))
-        return scored.select(
-            "doc_id",
-            F.when(readable, best).otherwise(UNDETERMINED).alias("lang_pred"),
-            F.when(readable, 1 / odds).otherwise(0.0).alias("score"),
-        )
+        bits = self.code_lengths(docs.sparkSession, "text").alias("bits")
+        return _likeliest(rows.select("doc_id", _readable(), bits), list(self.trees))
+
+
+@dataclass(frozen=True)
+class ShardedLanguageModel:
+    """Trees that are too large to broadcast, as a table of grams partitioned by ``shard``.
 
+    Texts are read once per shard, and executors hold one shard at a time.
+    """
+
+    order: int
+    languages: list[str]
+    grams: DataFrame
+    n_shards: int
+
+    def shard(self, number: int) -> list[TreeShard | None]:
+        """Each language's part of a shard, or None where it has no context there."""
+        rows = self.grams.where(F.col("shard") == number)
+        parts = {lang: freeze_shard(*own) for lang, own in _by_language(rows, "count", "excluded")}
+        return [parts.get(lang) for lang in self.languages]
+
+    def code_length_table(self, docs: DataFrame) -> DataFrame:
+        """Per distinct ``key``: ``bits``, an array of what the text takes in each language."""
+        spark, rows, totals = docs.sparkSession, keyed(docs), None
+        with Scratch(spark) as scratch:
+            for number in range(self.n_shards):
+                shared = spark.sparkContext.broadcast([p and tuple(p) for p in self.shard(number)])
+                plain = F.array_repeat(8.0 * F.octet_length("text"), len(self.languages))
+                part = rows.select("key", plain.alias("bits"), self._added(shared).alias("added"))
+                part = part.dropDuplicates(["key"])
+                if totals is not None:
+                    part = part.drop("bits").join(totals, "key")
+                bits = F.zip_with("bits", "added", lambda so_far, added: so_far + added)
+                previous, totals = totals, scratch.table(part.select("key", bits.alias("bits")))
+                scratch.release(previous)
+                shared.destroy()
+            return scratch.keep(totals)
 
-def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 4_000_000) -> LanguageModel:
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """The same as :meth:`LanguageModel.identify`."""
+        rows = keyed(docs).select("key", "doc_id", _readable())
+        return _likeliest(rows.join(self.code_length_table(docs), "key"), self.languages)
+
+    def _added(self, shared: Broadcast) -> Column:
+        order = self.order
+
+        def bits(texts):
+            shards = [arrays and TreeShard(*arrays) for arrays in shared.value]
+            return to_vectors(shard_lengths(texts, shards, order))
+
+        return F.arrow_udf(bits, "array<double>")("text")
+
+
+def fit_languages(
+    docs: DataFrame, order: int = 4, max_grams: int = 4_000_000
+) -> LanguageModel | ShardedLanguageModel:
     """Learn from every row with a ``lang`` and a non-empty ``text``; repeated rows count again.
 
-    Contexts have up to ``order`` bytes. The model goes to every executor, so it holds at most
-    ``max_grams`` grams of 32 bytes or less: a gram stays if its share of its language's bytes is at
-    least ``languages * (order + 1) / max_grams``. Rarer ones are coded through an escape.
+    Contexts have up to ``order`` bytes, and every counted gram is kept. An executor is sent at most
+    ``max_grams`` grams of 32 bytes or less at a time. A larger model is cut into shards, which
+    costs a reading of the texts for each and changes no code length.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
+    if max_grams < GRAMS_PER_CONTEXT:
+        raise ValueError(f"max_grams must hold a whole context, {GRAMS_PER_CONTEXT} grams")
     texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    gram, count = F.col("gram"), F.sum("count").alias("count")
+    gram, one, count = F.col("gram"), F.col("one"), F.sum("count").alias("count")
+    leading_ones = F.lit([256**length for length in range(1, order + 2)])
     with Scratch(docs.sparkSession) as scratch:
-        longest = scratch.table(
+        counts = scratch.table(
             texts.mapInArrow(
                 lambda batches: count_grams(batches, order), "lang string, gram long, count long"
             )
             .groupBy("lang", "gram")
             .agg(count)
-        )
-        sizes = longest.groupBy("lang").agg(F.sum("count").alias("n_bytes"))
-        min_share = sizes.count() * (order + 1) / max_grams
-        leading_ones = F.lit([256**length for length in range(1, order + 2)])
-        counts = (
-            longest.withColumn("one", F.explode(leading_ones))
-            .where(gram >= F.col("one"))
-            .groupBy("lang", (gram % F.col("one") + F.col("one")).alias("gram"))
+            .withColumn("one", F.explode(leading_ones))
+            .where(gram >= one)
+            .groupBy("lang", "one", (gram % one + one).alias("gram"))
             .agg(count)
-            .join(sizes, "lang")
-            .where(F.col("count") >= min_share * F.col("n_bytes"))
-            .drop("n_bytes")
-            .toArrow()
         )
-    trees = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == lang).sort_by("gram")
-        trees[lang] = freeze(own["gram"].to_numpy(), own["count"].to_numpy())
-    return LanguageModel(order, trees)
+        sizes = dict(counts.groupBy("lang").count().collect())
+        if sum(sizes.values()) <= max_grams:
+            trees = {lang: freeze(*own) for lang, own in _by_language(counts, "count")}
+            return LanguageModel(order, trees)
+        n_shards = _count_shards(counts, sum(sizes.values()), max_grams)
+        sharded = _with_excluded(counts).withColumn("shard", _shard_of(n_shards))
+        grams = scratch.keep(scratch.table(sharded, "shard"))
+        return ShardedLanguageModel(order, sorted(sizes), grams, n_shards)
+
+
+def _shard_of(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64("lang", F.shiftright("gram", 8)), F.lit(n_shards)).cast("int")
+
+
+def _count_shards(counts: DataFrame, n_grams: int, max_grams: int) -> int:
+    """A number of shards at which none has more than ``max_grams`` grams."""
+    n_shards, largest = 1, n_grams
+    while largest > max_grams:
+        n_shards = math.ceil(n_shards * largest / max_grams)
+        largest = counts.groupBy(_shard_of(n_shards)).count().agg(F.max("count")).first()[0]
+    return n_shards
+
+
+def _with_excluded(counts: DataFrame) -> DataFrame:
+    """Give each gram the probability of its shorter end, which may lie in another shard."""
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    share = F.col("count") / F.sum(F.col("count") + 1).over(context)
+    # The longest grams are nobody's shorter end.
+    ends = counts.where(F.col("one") < counts.agg(F.max("one")).first()[0])
+    shares = ends.select("lang", F.col("gram").alias("shorter"), share.alias("share"))
+    one = F.shiftright("one", 8)
+    return (
+        counts.withColumn("shorter", F.col("gram") % one + one)
+        .join(shares, ["lang", "shorter"], "left")
+        .select("lang", "gram", "count", F.coalesce("share", F.lit(1 / 256)).alias("excluded"))
+    )
+
+
+def _by_language(grams: DataFrame, *columns: str) -> Iterator[tuple[str, list[np.ndarray]]]:
+    """In the order of their names: each language's ascending grams, and their ``columns``."""
+    table = grams.select("lang", "gram", *columns).toArrow()
+    for lang in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.field("lang") == lang).drop_columns("lang").sort_by("gram")
+        yield lang, [column.to_numpy() for column in own.columns]
+
+
+def _readable() -> Column:
+    return F.col("text").rlike(LETTER).alias("readable")
+
+
+def _likeliest(scored: DataFrame, languages: Sequence[str]) -> DataFrame:
+    bits, least, readable = F.col("bits"), F.col("least"), F.col("readable")
+    best = F.lit(list(languages))[F.array_position(bits, least) - 1]
+    odds = F.aggregate(bits, F.lit(0.0), lambda total, each: total + F.pow(2.0, least - each))
+    return scored.withColumn("least", F.array_min(bits)).select(
+        "doc_id",
+        F.when(readable, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(readable, 1 / odds).otherwise(0.0).alias("score"),
+    )
