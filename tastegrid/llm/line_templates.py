@@ -19,6 +19,7 @@ from tastegrid.plans.scratch import Scratch, materialize
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+TOKEN_WITH_LETTER = r"[^\p{L}]*+\p{L}\S*+"
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class TemplateSettings:
     count once, since removing their lines would leave none of them. A template keeps the
     ``leading_tokens``, a share of ``similarity`` of all tokens, and at least ``min_constants``.
 
+    A line of ``distinctive_words`` words, not counting those with digits, rarely recurs by chance,
+    so two unrelated texts are enough for it. Texts are unrelated if at most half of the shorter
+    one's runs of three words are in the longer.
+
     Near copies are different texts, so enough of them make all their common lines recur, and their
     content leaves the corpus. ``spare_originals`` prevents that: a text keeps the recurring lines
     that no smaller id has, if these make up over half of its bytes. Equal texts fare alike.
@@ -39,9 +44,11 @@ class TemplateSettings:
     similarity: float = 0.6
     min_constants: int = 5
     spare_originals: bool = False
+    distinctive_words: int = 4
 
     def __post_init__(self):
-        if self.min_documents < 2 or min(self.leading_tokens, self.min_constants) < 1:
+        token_counts = self.leading_tokens, self.min_constants, self.distinctive_words
+        if self.min_documents < 2 or min(token_counts) < 1:
             raise ValueError("min_documents must be 2 or more, and the token counts 1 or more")
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must be above 0 and at most 1")
@@ -126,16 +133,77 @@ def _parse(
     n_documents = F.count_distinct("text_hash").alias("n_documents")
     recurs = F.col("n_documents") >= settings.min_documents
 
-    # Only a leaf that enough documents reach can hold a recurring template.
     lines = _lines_in_leaves(rows, settings.leading_tokens)
-    visits = scratch.table(lines.select("leaf", "text_hash"))
-    busy = scratch.table(visits.groupBy("leaf").agg(n_documents).where(recurs).select("leaf"))
+    enough_words = f"^(?:{TOKEN_WITH_LETTER}){{{settings.distinctive_words}}}"
+    distinctive = F.when(F.col("line").rlike(enough_words), F.col("variant")).alias("variant")
+    visits = scratch.table(lines.select("leaf", "text_hash", "text_bytes", distinctive))
+    shared = scratch.table(_shared_by_few(visits, rows, settings.min_documents, scratch))
+
+    # Any other recurring template lies in a leaf that enough documents reach.
+    busy = visits.groupBy("leaf").agg(n_documents).where(recurs).select("leaf")
+    busy = scratch.table(busy.union(shared.select("leaf")).distinct())
     lines = scratch.table(lookup(lines, busy, "leaf", "semi", HotKeys(visits, "leaf")))
 
     variants = scratch.table(lines.groupBy("variant", "leaf", "line").agg(n_documents))
     templates = scratch.table(_templates(variants, settings))
-    lines = scratch.table(lookup(lines.drop("leaf", "line"), templates, "variant"))
-    return lines, lines.groupBy("template_id", "template").agg(n_documents).where(recurs)
+    parsed = scratch.table(lookup(lines.drop("leaf", "line"), templates, "variant"))
+    common = scratch.table(parsed.groupBy("template_id", "template").agg(n_documents).where(recurs))
+
+    # A shared line that fits no common template is its own.
+    covered = lookup(templates, common.select("template_id"), "template_id", "semi")
+    uncovered = scratch.table(shared.select("variant").join(covered, "variant", "anti"))
+    own = {"template_id": F.col("variant"), "template": F.col("line")}
+    rare = lookup(lines, uncovered, "variant", "semi").withColumns(own).select(parsed.columns)
+    rare_templates = rare.groupBy("template_id", "template").agg(n_documents)
+    return parsed.union(rare), common.union(rare_templates)
+
+
+def _shared_by_few(
+    visits: DataFrame, rows: DataFrame, min_documents: int, scratch: Scratch
+) -> DataFrame:
+    """Each ``variant`` and ``leaf`` that under ``min_documents`` texts have, two unrelated."""
+    holders = visits.where(F.isnotnull("variant"))
+    n_texts = F.count_distinct("text_hash").alias("n_texts")
+    few = holders.groupBy("variant").agg(n_texts).where(F.col("n_texts") < min_documents)
+    few = scratch.table(few.where("n_texts > 1").select("variant"))
+    by_size = F.sort_array(F.collect_set(F.struct("text_bytes", "text_hash")))["text_hash"]
+    pairs = scratch.table(
+        lookup(holders, few, "variant", "semi")
+        .groupBy("variant", "leaf")
+        .agg(by_size.alias("texts"))
+        .select("*", F.posexplode("texts").alias("at", "shorter"))
+        .withColumn("longer", F.explode(F.slice("texts", F.col("at") + 2, F.size("texts"))))
+        .drop("texts", "at")
+    )
+    related = _related(pairs.select("shorter", "longer").distinct(), rows, scratch)
+    return pairs.join(related, ["shorter", "longer"], "anti").select("variant", "leaf").distinct()
+
+
+def _related(pairs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of text hashes whose ``longer`` has over half of the shingles of ``shorter``."""
+
+    def shingles_of(tokens: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - 3, F.lit(0)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(tokens, at + 1, 3)))
+
+    paired = pairs.select(F.explode(F.array("shorter", "longer")).alias("text_hash"))
+    texts = rows.select("key.text_hash", "text")
+    texts = scratch.table(
+        texts.join(scratch.table(paired.distinct()), "text_hash", "semi")
+        .dropDuplicates(["text_hash"])
+        .withColumn("shingles", F.array_distinct(bind(words(F.col("text")), shingles_of)))
+        .drop("text")
+    )
+    shingle = F.explode("shingles").alias("shingle")
+    longer = texts.withColumnRenamed("text_hash", "longer").join(pairs, "longer", "semi")
+    return (
+        pairs.join(texts.withColumnRenamed("text_hash", "shorter"), "shorter")
+        .select("shorter", "longer", F.size("shingles").alias("n_shingles"), shingle)
+        .join(longer.select("longer", shingle), ["longer", "shingle"], "semi")
+        .groupBy("shorter", "longer", "n_shingles")
+        .count()
+        .where(2 * F.col("count") > F.col("n_shingles"))
+    )
 
 
 def _lines_in_leaves(rows: DataFrame, leading_tokens: int) -> DataFrame:

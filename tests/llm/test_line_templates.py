@@ -10,11 +10,13 @@ from tests.support import assert_same_rows
 def page(number):
     """A made-up page: its own lines, and the same with boilerplate around them."""
     own = [*corpus.prose(1000 + number).split("\n"), "", f"{number} {number * 7}"]
-    own += ["Only four pages have this line."] * (number < 4) * 3
+    own += ["Four pages only."] * (number < 4) * 3
+    rare = ["Only four pages have this line."] * (number < 4) * 3
     author, topic = corpus.prose(2000 + number, 1), ("art", "sport", "law")[number % 3]
     header = f"Page {number} of 30"
     footer = f"This was  posted by {author} under {topic} for all readers"
-    return "\n".join(own), "\n".join([header, *own[:2], "Share!", *own[2:], footer, "Share!"])
+    full = [header, *own[:2], "Share!", *own[2:], *rare, footer, "Share!"]
+    return "\n".join(own), "\n".join(full)
 
 
 PAGES = [page(number) for number in range(30)]
@@ -33,7 +35,17 @@ def test_template_lines_go_and_everything_else_stays(spark):
 def test_variable_fields_become_wildcards_when_hot_leaves_are_split(spark, many_hot_keys):
     docs = corpus.table(spark, corpus.numbered(full for _, full in PAGES))
     expected = ["Page <*> of <*>", "Share!", "This was posted by <*> under <*> for all readers"]
-    assert_same_rows(line_templates.recurring_templates(docs), [(text, 30) for text in expected])
+    expected = [(text, 30) for text in expected] + [("Only four pages have this line.", 4)]
+    assert_same_rows(line_templates.recurring_templates(docs), expected)
+
+
+def test_two_unrelated_texts_lose_a_long_line_and_near_copies_keep_theirs(spark):
+    licence, body = "Licensed under CC BY-NC 4.0.", corpus.prose(70, 300).split("\n")
+    edited = [body[0], *(f"{line} Edited." for line in body[1:])]
+    own = [corpus.prose(71), "\n".join(body), "\n".join(edited), "\n".join(body[:2])]
+    full = [f"{text}\n{licence}" for text in own[:2]] + own[2:]
+    stripped = line_templates.strip_boilerplate(corpus.table(spark, corpus.numbered(full)))
+    assert_same_rows(stripped.select("doc_id", "text"), [row[:2] for row in corpus.numbered(own)])
 
 
 def test_the_first_of_many_near_copies_can_keep_their_common_lines(spark, many_hot_keys):
