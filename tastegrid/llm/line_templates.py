@@ -29,6 +29,7 @@ class TemplateSettings:
     A template recurs if ``min_documents`` different texts have a line of it. Copies of a whole text
     count once, since removing their lines would leave none of them. A template keeps the
     ``leading_tokens``, a share of ``similarity`` of all tokens, and at least ``min_constants``.
+    Fewer than that suffice if proportionally more texts have them: by default, three in nine texts.
 
     A line of ``distinctive_words`` words, not counting those with digits, rarely recurs by chance,
     so two unrelated texts are enough for it. Texts are unrelated if at most half of the shorter
@@ -243,9 +244,12 @@ def _templates(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
         .where(F.col("support") >= settings.min_documents)
     )
     tokens, n_tokens = F.col("tokens"), F.size("tokens")
-    n_constants = F.greatest(F.ceil(settings.similarity * n_tokens), F.lit(settings.min_constants))
+    n_similar = F.ceil(settings.similarity * n_tokens)
+    n_constants = F.least(F.greatest(n_similar, F.lit(settings.min_constants)), n_tokens)
+    ranked = F.sort_array(tokens["support"], asc=False)
+    is_common = n_similar * ranked[n_similar - 1] >= settings.min_constants * settings.min_documents
     # The support that the line's constant part has. Tokens with at most half of that are variable.
-    level = F.sort_array(tokens["support"], asc=False)[F.least(n_constants, n_tokens) - 1]
+    level = ranked[F.when(is_common, n_similar).otherwise(n_constants) - 1]
 
     def generalised(entry: Column) -> Column:
         return F.when(2 * entry["support"] > F.col("level"), entry["token"]).otherwise(WILDCARD)

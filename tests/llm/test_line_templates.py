@@ -48,6 +48,14 @@ def test_two_unrelated_texts_lose_a_long_line_and_near_copies_keep_theirs(spark)
     assert_same_rows(stripped.select("doc_id", "text"), [row[:2] for row in corpus.numbered(own)])
 
 
+def test_a_short_line_gets_a_wildcard_once_its_constants_are_common(spark):
+    names = [corpus.prose(3000 + at, 1) for at in range(9)]
+    texts = [f"Thanks for reading, {name}" for name in names]
+    texts += [f"We went to {name}" for name in names[:5]]
+    found = line_templates.recurring_templates(corpus.table(spark, corpus.numbered(texts)))
+    assert_same_rows(found, [("Thanks for reading, <*>", 9)])
+
+
 def test_the_first_of_many_near_copies_can_keep_their_common_lines(spark, many_hot_keys):
     body, endings = corpus.prose(50, 300), [corpus.prose(60 + at, 10) for at in range(8)]
     near_copies = [f"Share!\n{body}\n{ending}" for ending in endings]
