@@ -71,7 +71,6 @@ class Bootstrap:
     ``min_confidence``, and ``min_support`` identifiers of its kind.
     """
 
-    iterations: int = 3
     min_confidence: float = 0.75
     min_support: int = 5
     unknown_weight: float = 0.25
@@ -232,17 +231,22 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap, scratch: Scratch) -> Da
     hot = HotKeys(edges, "identifier", "pattern")
     seeds = mentions.where(F.isnotnull("kind")).selectExpr("identifier", "kind", "1D AS confidence")
     known = scratch.table(_likeliest_kind(seeds))
-    n_known = known.count()
-    for _ in range(settings.iterations):
+    # A pattern can lose trust again, so any earlier state ends the search, not only the last.
+    seen = set()
+    while (state := _digest(known)) not in seen:
+        seen.add(state)
         patterns = _trusted_patterns(lookup(edges, known, "identifier", "left", hot), settings)
         proposed = lookup(edges, patterns, "pattern", hot=hot).select(seeds.columns)
-        known = scratch.table(_likeliest_kind(seeds.union(proposed)))
-        n_before, n_known = n_known, known.count()
-        if n_known == n_before:
-            break
+        previous, known = known, scratch.table(_likeliest_kind(seeds.union(proposed)))
+        scratch.release(previous)
     return known
 
 
+def _digest(known: DataFrame) -> tuple[int, int | None]:
+    """Stands for the set of identifiers and their kinds."""
+    return tuple(known.agg(F.count("*"), F.bit_xor(F.xxhash64("identifier", "kind"))).first())
+
+
 def _likeliest_kind(proposals: DataFrame) -> DataFrame:
     best = F.max(F.struct("confidence", "kind")).alias("best")
     return proposals.groupBy("identifier").agg(best).select("identifier", "best.*")
