@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.sides import ITEM, SIDES, USER, per_id, split_sides, stack_sides
 from tastegrid.functions.vectors import dot, is_usable
+from tastegrid.plans.cells import attach_vectors
 from tastegrid.plans.joins import HotKeys, attach_sides, is_small
 
 
@@ -83,7 +84,8 @@ class FactorModel:
         A cold pair, which lacks either vector, is dropped unless ``keep_cold`` is set. If the pairs
         are costly to compute, pass the ``hot`` keys of the table that they come from.
         """
-        return attach_sides(pairs, self.users, self.items, "left" if keep_cold else "inner", hot)
+        how = "left" if keep_cold else "inner"
+        return attach_vectors(pairs, self.users, self.items, self.rank, how, hot)
 
     def with_coverage(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known`` and ``item_known``: whether each has a vector."""

@@ -29,6 +29,11 @@ class HotKeys:
         self._facts = facts
         self._keys = keys or ("user_id", "item_id")
 
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of facts."""
+        return self._facts.count()
+
     @cached_property
     def _salts(self) -> dict[str, dict[int | None, int]]:
         salts = {key: {} for key in self._keys}
