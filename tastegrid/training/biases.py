@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.sides import ITEM, OTHER_SIDE, SIDES, USER, per_id, stack_sides
-from tastegrid.plans.joins import HotKeys, lookup
+from tastegrid.plans.cells import Cells
+from tastegrid.plans.joins import HotKeys
 from tastegrid.plans.scratch import Scratch, materialize
-from tastegrid.plans.units import task_count
+from tastegrid.plans.units import cores
 
-# Up to this many offsets, of 16 bytes each, are broadcast from one step to the next.
+# A side's offsets are broadcast if no more than this many pass through the driver in all steps.
 MAX_BROADCAST_IDS = 2_000_000
 STEPS_PER_WRITE = 7
-RATINGS_PER_TASK = 5_000_000
 
 
 def fit_biases(ratings: DataFrame, alternations: int = 10, damping: float = 5.0) -> DataFrame:
@@ -26,33 +26,40 @@ def fit_biases(ratings: DataFrame, alternations: int = 10, damping: float = 5.0)
         raise ValueError("alternations must be at least 1")
     spark = ratings.sparkSession
     size = ratings.agg(
-        F.count("*").alias("ratings"),
         F.avg("score").alias("mean"),
         *[F.approx_count_distinct(f"{side}_id").alias(side) for side in SIDES],
     ).first()
-    hot = HotKeys(ratings)
-    with Scratch(spark) as scratch:
-        # With a user's ratings next to each other, the sums per user shrink before the shuffle.
-        clustered = scratch.table(
-            ratings.select("user_id", "item_id", "score", hot.salt("user_id").alias("part"))
-            .repartition(task_count(spark, size.ratings, RATINGS_PER_TASK), "user_id", "part")
-            .sortWithinPartitions("user_id")
-            .drop("part")
-        ).withColumn("excess", F.col("score").cast("double") - (size.mean or 0.0))
-        biases = {ITEM: _step(clustered.withColumn("user_bias", F.lit(0.0)), ITEM, damping)}
+    cells = Cells.sized_for(size.asDict(), 1, cores(spark), HotKeys(ratings))
+    small = {side for side in SIDES if size[side] * alternations <= MAX_BROADCAST_IDS}
+    # A cached table keeps its partitioning, so the steps move offsets and never the ratings.
+    placed = cells.place(ratings.select("user_id", "item_id", "score")).persist()
+    try:
+        centred = placed.withColumn("excess", F.col("score").cast("double") - (size.mean or 0.0))
+        return _alternate(cells, centred, alternations, damping, small)
+    finally:
+        placed.unpersist()
+
+
+def _alternate(
+    cells: Cells, placed: DataFrame, alternations: int, damping: float, small: set[str]
+) -> DataFrame:
+    """Run the steps. The offsets of a ``small`` side are broadcast, others go to their cells."""
+    with Scratch(placed.sparkSession) as scratch:
+        first = _step(placed.withColumn("user_bias", F.lit(0.0)), ITEM, damping)
+        biases = {ITEM: scratch.table(first)}
         steps = ([USER, ITEM] * alternations)[:-1]
         for step_no, side in enumerate(steps, 1):
             other = OTHER_SIDE[side]
-            small = size[other] <= MAX_BROADCAST_IDS
-            # The input of the last step is always written, since the result reads it twice.
-            if not small or (len(steps) - step_no) % STEPS_PER_WRITE == 0:
-                biases[other] = scratch.table(biases[other])
-            known = biases[other].select("id", "bias").toDF(f"{other}_id", f"{other}_bias")
-            if small:
-                explained = clustered.join(F.broadcast(known), f"{other}_id")
+            known = biases[other].select("id", "bias")
+            if other in small:
+                known = F.broadcast(known.toDF(f"{other}_id", f"{other}_bias"))
+                explained = placed.join(known, f"{other}_id")
             else:
-                explained = lookup(clustered, known, f"{other}_id", hot=hot)
+                explained = cells.attach(placed, other, known)
             biases[side] = _step(explained, side, damping)
+            # The input of the last step is always written, since the result reads it twice.
+            if side not in small or (len(steps) - step_no) % STEPS_PER_WRITE == 1:
+                biases[side] = scratch.table(biases[side])
         return materialize(stack_sides(biases[USER], biases[ITEM]))
 
 
