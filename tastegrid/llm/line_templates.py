@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from tastegrid.llm.documents import LETTER, bind, first_key, keyed, words
 from tastegrid.plans.joins import HotKeys, lookup
 from tastegrid.plans.scratch import Scratch, materialize
+from tastegrid.plans.units import task_count
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 TOKEN_WITH_LETTER = r"[^\p{L}]*+\p{L}\S*+"
+# The shingles of this much text take under a hundred megabytes in a join.
+COMPARED_BYTES_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -181,27 +184,45 @@ def _shared_by_few(
 
 
 def _related(pairs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of text hashes whose ``longer`` has over half of the shingles of ``shorter``."""
+    """The pairs of text hashes whose ``longer`` has over half of the shingles of ``shorter``.
+
+    Shingles take more room than their text, so the texts of a pair meet first and are cut there.
+    """
 
     def shingles_of(tokens: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - 3, F.lit(0)))
         return F.transform(starts, lambda at: F.xxhash64(F.slice(tokens, at + 1, 3)))
 
-    paired = pairs.select(F.explode(F.array("shorter", "longer")).alias("text_hash"))
-    texts = rows.select("key.text_hash", "text")
+    both = F.explode(F.array("shorter", "longer")).alias("text_hash")
+    meetings = scratch.table(pairs.select(both, "longer").distinct())
     texts = scratch.table(
-        texts.join(scratch.table(paired.distinct()), "text_hash", "semi")
+        rows.select("key.text_hash", "text")
+        .join(scratch.table(meetings.select("text_hash").distinct()), "text_hash", "semi")
         .dropDuplicates(["text_hash"])
-        .withColumn("shingles", F.array_distinct(bind(words(F.col("text")), shingles_of)))
-        .drop("text")
+        .join(meetings, "text_hash")
+        .withColumn("text_bytes", F.octet_length("text"))
     )
-    shingle = F.explode("shingles").alias("shingle")
-    longer = texts.withColumnRenamed("text_hash", "longer").join(pairs, "longer", "semi")
+    n_bytes, longest = texts.agg(F.sum("text_bytes"), F.max("text_bytes")).first()
+    tasks = task_count(texts.sparkSession, n_bytes or 0, COMPARED_BYTES_PER_TASK)
+
+    def shingled(some: DataFrame) -> DataFrame:
+        shingles = F.array_distinct(bind(words(F.col("text")), shingles_of))
+        return (
+            some.withColumn("task", F.pmod("longer", F.lit(tasks)).cast("int"))
+            .repartitionById(tasks, "task")
+            .withColumn("shingles", shingles)
+            .withColumn("n_shingles", F.size("shingles"))
+            .selectExpr("*", "text_hash AS shorter", "explode_outer(shingles) AS shingle")
+        )
+
+    # A hash join is faster, but only a merge join can spill the shingles of a huge text.
+    method = "shuffle_hash" if (longest or 0) <= COMPARED_BYTES_PER_TASK else "merge"
+    match = ["shingle", "longer", "task"]
+    longer = shingled(texts.where("text_hash = longer")).select(match)
     return (
-        pairs.join(texts.withColumnRenamed("text_hash", "shorter"), "shorter")
-        .select("shorter", "longer", F.size("shingles").alias("n_shingles"), shingle)
-        .join(longer.select("longer", shingle), ["longer", "shingle"], "semi")
-        .groupBy("shorter", "longer", "n_shingles")
+        shingled(texts.where("text_hash != longer"))
+        .join(longer.hint(method), match, "semi")
+        .groupBy("task", "shorter", "longer", "n_shingles")
         .count()
         .where(2 * F.col("count") > F.col("n_shingles"))
     )

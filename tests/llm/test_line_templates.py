@@ -3,6 +3,8 @@
 from collections import defaultdict
 
 from tastegrid.llm import jobs, line_templates
+from tastegrid.llm.documents import keyed
+from tastegrid.plans.scratch import Scratch
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
@@ -84,3 +86,18 @@ def test_no_line_of_five_different_texts_survives_and_little_else_goes(spark):
     rare = {line for line, texts in texts_with.items() if len(texts) < 5} | {""}
     assert left <= rare and len(left) > 0.99 * len(rare)
     assert all(r.text.count("\n") == max(r.n_lines - r.n_dropped_lines - 1, 0) for r in cleaned)
+
+
+def test_texts_are_cut_into_shingles_only_after_their_last_shuffle(spark, no_broadcast, capsys):
+    body = corpus.prose(80, 300)
+    texts = [body, corpus.prose(81), f"{body} {corpus.prose(82, 10)}"]
+    rows = keyed(corpus.table(spark, corpus.numbered(texts)))
+    hashes = dict(rows.select("text", "key.text_hash").collect())
+    near, far, longer = (hashes[text] for text in texts)
+    pairs = spark.createDataFrame([(near, longer), (far, longer)], "shorter long, longer long")
+    with Scratch(spark) as scratch:
+        related = line_templates._related(pairs, rows, scratch).select("shorter", "longer")
+        related.explain()
+        assert_same_rows(related, [(near, longer)])
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and not any("shingle" in line for line in shuffles)
