@@ -3,6 +3,8 @@
 import pytest
 
 from tastegrid.jobs import catalogue
+from tastegrid.model import FactorModel
+from tastegrid.plans import cells, units
 from tastegrid.plans.cells import attach_vectors
 from tastegrid.plans.joins import attach_sides
 from tests.support import assert_same_rows
@@ -37,3 +39,17 @@ def test_no_rating_is_shuffled_together_with_a_vector(spark, supplied, no_broadc
     shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
     carried = ("user_id", "item_id", "features")
     assert shuffles and not [step for step in shuffles if all(name in step for name in carried)]
+
+
+def test_single_precision_vectors_need_fewer_cells(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(units, "UNIT_BYTES", 130 * 100 * 8)
+    monkeypatch.setattr(cells, "cores", lambda _: 1)
+    pairs = spark.range(2000).selectExpr("id % 200 user_id", "id DIV 10 item_id")
+    n_cells = {}
+    for kind in ("float", "double"):
+        vectors = spark.range(200).selectExpr("id", f"array_repeat({kind}(id), 100) features")
+        found = FactorModel(100, vectors, vectors).with_vectors(pairs)
+        right = found.where("user_features[99] = user_id AND item_features[99] = item_id")
+        assert right.count() == 2000
+        n_cells[kind] = found.rdd.getNumPartitions()
+    assert n_cells == {"float": 4, "double": 12}
