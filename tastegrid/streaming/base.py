@@ -32,6 +32,11 @@ def with_max_delay(stream: DataFrame, time_column: str, delay: str) -> DataFrame
     return stream.withColumn(time_column, instant).withWatermark(time_column, delay)
 
 
+def has_max_delay(stream: DataFrame) -> bool:
+    """Whether the stream has a watermark, such as that of :func:`with_max_delay`."""
+    return any("spark.watermarkDelayMs" in field.metadata for field in stream.schema)
+
+
 class StreamJob(ABC):
     """A streaming query together with the tables that it keeps under ``folder``.
 
@@ -90,13 +95,15 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = f"{schema}, batch_id bigint"
         files.make_folder(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch."""
         rows.write.parquet(f"{self._path}/batch_id={batch_id}", mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch_id")
+    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those from ``first`` to ``last``."""
+        rows, number = self._spark.read.schema(self._schema).parquet(self._path), F.col("batch_id")
+        rows = rows if last is None else rows.where(number <= last)
+        return rows.where(number >= first).drop("batch_id")

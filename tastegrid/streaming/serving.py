@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.measures import total
 from tastegrid.model import FactorModel
-from tastegrid.operators.ratings import usable_events
+from tastegrid.operators.ratings import usable_events, usable_ratings
 from tastegrid.operators.scoring import predict_with_status
+from tastegrid.plans.scratch import materialize
 from tastegrid.sources.versions import KeyedTable
-from tastegrid.streaming.base import BatchTable, StreamJob
+from tastegrid.streaming.base import BatchTable, StreamJob, has_max_delay
 
 ONE_DAY = timedelta(hours=24)
 
@@ -74,10 +75,14 @@ class DailyError(StreamJob):
 class PredictionFeedback(StreamJob):
     """Appends each match of a served prediction with a rating of its pair within the next day.
 
-    Either side may be logged arbitrarily late, so both stay in the join's state.
+    Either side may be logged arbitrarily late, so both are kept for good. They are kept as tables,
+    with which each batch is joined in bulk; a state store would take several lookups for every row.
+    Streams with a promised delay are joined in Spark's state instead, where old rows expire.
     """
 
     SCHEMA = "pair_id bigint, event_id bigint, prediction double, score float, residual double"
+    REQUEST = ("pair_id", "user_id", "item_id", "requested_at")
+    EVENT = ("event_id", "user_id", "item_id", "score", "received_at")
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel):
         super().__init__(spark, folder)
@@ -85,22 +90,57 @@ class PredictionFeedback(StreamJob):
         self._matches = BatchTable(spark, f"{folder}/matches", self.SCHEMA)
 
     def transform(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
-        # With the day in the join key, a row is compared with two days of its pair, not all time.
-        requested_at, received_at = F.col("requested_at"), F.col("received_at")
-        served = requests.select(
-            "pair_id", "user_id", "item_id", requested_at, requested_at.cast("date").alias("day")
-        )
-        days = F.array(received_at - ONE_DAY, received_at).cast("array<date>")
-        rated = usable_events(feed.drop("rated_at")).withColumn("day", F.explode(days))
-        return (
-            served.join(rated, ["user_id", "item_id", "day"])
-            .where(received_at.between(requested_at, requested_at + ONE_DAY))
-            .select("pair_id", "event_id", "user_id", "item_id", "score")
-        )
+        requests, feed = requests.select(*self.REQUEST), feed.select(*self.EVENT)
+        if has_max_delay(requests) or has_max_delay(feed):
+            return _followed_by(requests, usable_events(feed))
+        events = usable_ratings(feed).withColumn("is_event", F.lit(True))
+        requests = requests.withColumn("is_event", F.lit(False))
+        return requests.unionByName(events, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if "is_event" in batch.columns:
+            batch = materialize(self._new_matches(batch, batch_id))
         scored = self._model.narrowed_to(batch).residuals(batch)
         self._matches.append(scored.drop("user_id", "item_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read()
+
+    def _new_matches(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keep a batch's requests and events, and find the matches that they complete."""
+        asked = batch.where("NOT is_event").select(*self.REQUEST)
+        rated = batch.where("is_event").select(*self.EVENT)
+        requests = BatchTable(self.spark, f"{self.folder}/requests", asked.schema.toDDL())
+        events = BatchTable(self.spark, f"{self.folder}/events", rated.schema.toDDL())
+        earlier_requests, earlier_events = (log.read(0, batch_id - 1) for log in (requests, events))
+
+        key = ["event_id", "received_at"]
+        seen = earlier_events.where(_near("received_at", rated, "received_at"))
+        events.append(rated.dropDuplicates(key).join(seen, key, "anti"), batch_id)
+        requests.append(asked, batch_id)
+
+        following = events.read(0, batch_id).where(_near("received_at", asked, "requested_at"))
+        waiting = earlier_requests.where(_near("requested_at", rated, "received_at"))
+        new_events = events.read(batch_id, batch_id)
+        return _followed_by(asked, following).union(_followed_by(waiting, new_events))
+
+
+def _near(time: str, rows: DataFrame, their_time: str) -> Column:
+    """True at least where ``time`` is within a day of any of the rows. A scan can skip the rest."""
+    day = F.unix_date(F.col(their_time).cast("date"))
+    first, last = rows.agg(F.min(day) - 2, F.max(day) + 3).first()
+    kind = rows.schema[their_time].dataType
+    return F.col(time).between(*(F.date_from_unix_date(F.lit(n)).cast(kind) for n in (first, last)))
+
+
+def _followed_by(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Each request with each event of its pair within the next day."""
+    # With the day in the join key, a row is compared with two days of its pair, not all time.
+    requested_at, received_at = F.col("requested_at"), F.col("received_at")
+    days = F.array(received_at - ONE_DAY, received_at).cast("array<date>")
+    return (
+        requests.withColumn("day", requested_at.cast("date"))
+        .join(events.withColumn("day", F.explode(days)), ["user_id", "item_id", "day"])
+        .where(received_at.between(requested_at, requested_at + ONE_DAY))
+        .select("pair_id", "event_id", "user_id", "item_id", "score")
+    )

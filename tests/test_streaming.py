@@ -192,3 +192,15 @@ def test_text_files_are_ingested_once(spark, tmp_path):
     assert_same_rows(
         job.quarantine.read(), [("first.tsv", "", "short"), ("second.tsv", "4\t5", "short")]
     )
+
+
+def test_feedback_without_a_promised_delay_needs_no_state_store(spark, supplied, inputs, tmp_path):
+    job, streams = PredictionFeedback(spark, str(tmp_path), inputs.model), []
+    for name in ("score_pairs", "rating_feed"):
+        archive, inbox = TableArchive(inputs.table(name), ""), f"{tmp_path}/{name}"
+        archive.deliver(archive.rows, inbox)
+        streams.append(archive.follow(inbox))
+    query = job.start(*streams)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert_same_rows(job.read(), supplied.sql(backfills.STREAM_PREDICTION_FEEDBACK_SQL))
